@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.changes import current_rows, history_rows, run_changes
+from ..operators.changes import changed_rows, current_rows, detect_changes, history_rows, run_changes
+from ..operators.resolve import match_stored, resolve_matched
 from ..schema import KEY, check_audit_columns, check_feed
 from ..session import snapshot
 from ..sources.stores import HistoryLog, StatusStore
@@ -116,15 +117,17 @@ def reconcile(
         foreign = feed.where(F.col("sponsor_id").isNotNull() & (F.col("sponsor_id") != F.lit(params.sponsor_id)))
         if not foreign.isEmpty():
             raise ForeignSponsorError(f"feed for sponsor {params.sponsor_id!r} holds other sponsors' records")
-    resolved, changes, changed = run_changes(feed, scoped)
-    # Everything the writes need is taken from this one snapshot, made
-    # before the first write changes the state it was computed from.
-    changed = snapshot(changed)
-    counts = snapshot(run_counts(feed, scoped, resolved, changes, changed, params.sponsor_id))
+    # The lookup join runs once; everything the writes need comes from this
+    # snapshot, taken before the first write changes the state it read.
+    matched = snapshot(resolve_matched(match_stored(feed, scoped)))
+    resolved = matched.select(*feed.columns, "status")
+    changes = detect_changes(matched)
+    changed = snapshot(changed_rows(resolved, changes))
+    counts = snapshot(run_counts(resolved, scoped, resolved, changes, changed, params.sponsor_id))
     current = current_rows(changed, params.event_id, params.run_ts())
     history = history_rows(changed)
     history_written = log.append_run(history, params.event_id, params.batch_id, params.run_ts())
-    current_written = store.upsert(current) if not changed.isEmpty() else False
+    current_written = store.upsert(current)
     return RunResult(resolved, changes, current, history, counts, history_written, current_written)
 
 

@@ -1,9 +1,12 @@
 """The two tables a run writes, and the guarded append.
 
 * :class:`StatusStore` is the current-state table: a Parquet folder
-  partitioned by ``sponsor_id`` and a hash bucket of ``platform_id``. Parquet
-  has no upsert, so a run rewrites only the partitions its rows touch, with
-  dynamic partition overwrite; every other partition stays as it is.
+  partitioned by sponsor and a hash bucket of ``platform_id``. Parquet has
+  no upsert, so a run rewrites only the partitions its rows touch, with
+  dynamic partition overwrite; every other partition stays as it is. The
+  sponsor partition value is a copy of ``sponsor_id``, used for pruning
+  only; the id itself stays a data column, so '007' and '' read back
+  exactly as written.
 * :class:`HistoryLog` is the append-only change log, partitioned by run date.
   Each appended row carries the run's event id and roster file id, so a
   retried append can see what its first attempt already wrote.
@@ -20,6 +23,7 @@ from ..operators.changes import pick_winners
 from ..schema import KEY, STATE_COLUMNS, STATE_SCHEMA
 from ..session import snapshot
 
+SPONSOR_PART = "sponsor_part"
 BUCKET = "key_bucket"
 RUN_EVENT = "run_event_id"
 RUN_BATCH = "run_batch_id"
@@ -51,14 +55,27 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType = STATE_SCHEM
 class StatusStore:
     """Current-state table, one row per (sponsor_id, platform_id)."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
         self.spark = spark
         self.path = path
         self.buckets = buckets
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([*STATE_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
+        return T.StructType(
+            [*STATE_SCHEMA.fields, T.StructField(SPONSOR_PART, T.StringType()), T.StructField(BUCKET, T.IntegerType())]
+        )
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*STATE_COLUMNS).withColumns(
+            {SPONSOR_PART: self.sponsor_part(F.col("sponsor_id")), BUCKET: self.bucket()}
+        )
+
+    @staticmethod
+    def sponsor_part(sponsor: F.Column) -> F.Column:
+        """Partition value for a sponsor id; Spark stores '' as the NULL
+        partition, so the two share one folder."""
+        return F.when(sponsor != "", sponsor)
 
     def bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("platform_id"), F.lit(self.buckets)).cast("int")
@@ -73,24 +90,25 @@ class StatusStore:
 
     def scoped(self, sponsor_id: str) -> DataFrame:
         """One sponsor's rows; the filter prunes to that sponsor's folders."""
-        return self._stored().where(F.col("sponsor_id") == F.lit(sponsor_id)).select(*STATE_COLUMNS)
+        part = self.sponsor_part(F.lit(sponsor_id))
+        return (
+            self._stored()
+            .where(F.col(SPONSOR_PART).eqNullSafe(part) & (F.col("sponsor_id") == F.lit(sponsor_id)))
+            .select(*STATE_COLUMNS)
+        )
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
-            rows.repartition("sponsor_id", BUCKET)
+            rows.repartition(SPONSOR_PART, BUCKET)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sponsor_id", BUCKET)
+            .partitionBy(SPONSOR_PART, BUCKET)
             .parquet(self.path)
         )
 
     def initialize(self, rows: DataFrame) -> "StatusStore":
         """Load the table from a snapshot with the 12 state columns."""
-        for name in ("sponsor_id",):
-            bad = rows.where(F.col(name).isNull() | (F.col(name) == "")).limit(1).count()
-            if bad:
-                raise ValueError("current-state rows need a non-empty sponsor_id")
-        self._write(rows.select(*STATE_COLUMNS).withColumn(BUCKET, self.bucket()), "overwrite")
+        self._write(self._with_parts(rows), "overwrite")
         return self
 
     def upsert(self, new_rows: DataFrame) -> bool:
@@ -104,20 +122,27 @@ class StatusStore:
         partitions are checkpointed before the overwrite, so the write never
         reads the files it replaces.
         """
-        winners = snapshot(pick_winners(new_rows.select(*STATE_COLUMNS)).withColumn(BUCKET, self.bucket()))
-        touched = winners.select("sponsor_id", BUCKET).distinct().collect()
+        winners = snapshot(self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS))))
+        touched = [(r[0], r[1]) for r in winners.select(SPONSOR_PART, BUCKET).distinct().collect()]
         if not touched:
             return False
-        if any(s is None or s == "" for s, _ in touched):
-            raise ValueError("cannot write current-state rows with an empty sponsor_id")
-        sponsors = sorted({s for s, _ in touched})
-        buckets = sorted({b for _, b in touched})
-        touched_df = self.spark.createDataFrame(touched, T.StructType(
-            [T.StructField("sponsor_id", T.StringType()), T.StructField(BUCKET, T.IntegerType())]))
+        parts = T.StructType([T.StructField(SPONSOR_PART, T.StringType()), T.StructField(BUCKET, T.IntegerType())])
+        touched_df = self.spark.createDataFrame(touched, parts)
+        any_null = any(s is None for s, _ in touched)
         stored = (
             self._stored()
-            .where(F.col("sponsor_id").isin(sponsors) & F.col(BUCKET).isin(buckets))
-            .join(F.broadcast(touched_df), ["sponsor_id", BUCKET], "left_semi")
+            .where(
+                F.col(SPONSOR_PART).isin(sorted({s for s, _ in touched if s is not None}))
+                | (F.col(SPONSOR_PART).isNull() & F.lit(any_null))
+            )
+            .where(F.col(BUCKET).isin(sorted({b for _, b in touched})))
+            .alias("s")
+            .join(
+                F.broadcast(touched_df.alias("t")),
+                F.col(f"s.{SPONSOR_PART}").eqNullSafe(F.col(f"t.{SPONSOR_PART}"))
+                & (F.col(f"s.{BUCKET}") == F.col(f"t.{BUCKET}")),
+                "left_semi",
+            )
         )
         kept = stored.join(winners.select(*KEY), KEY, "left_anti")
         merged = snapshot(kept.unionByName(winners))
