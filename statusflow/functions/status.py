@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from ..schema import JOB_CREATED_BY, KNOWN_STATUSES, TERMINATED, TERMINATION_VALUES, UNCLAIMED
 
-NULL_STRING = F.lit(None).cast("string")
+
+
+def null_string() -> Column:
+    return F.lit(None).cast("string")
 
 
 def termination_flag(flag: Column) -> Column:
@@ -31,7 +34,7 @@ def resolved_status(flag: Column, matched: Column, stored_status: Column) -> Col
     """
     return (
         F.when(termination_flag(flag), F.lit(TERMINATED))
-        .when(flag.isNull(), NULL_STRING)
+        .when(flag.isNull(), null_string())
         .when(~F.coalesce(matched, F.lit(False)), F.lit(UNCLAIMED))
         .when(stored_status.isin(*KNOWN_STATUSES), stored_status)
     )

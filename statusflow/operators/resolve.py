@@ -53,3 +53,24 @@ def resolved_preview(resolved: DataFrame, n: int = 20) -> DataFrame:
     order = [F.col("platform_id").asc_nulls_first(), F.col("record_no").asc_nulls_first()]
     top = resolved.orderBy(*order).limit(n)
     return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+
+
+def resolve_each_file(feed_with_sponsor: DataFrame, state: DataFrame) -> DataFrame:
+    """Resolve records of many files at once, each against the stored rows
+    of its own file's sponsor, with no writes between files.
+
+    A stored row can only be in a file's scope when the record's sponsor is
+    the file's sponsor, so one left join of the whole feed with the whole
+    state on the key, plus that test, gives every file's lookup in a single
+    shuffle. ``feed_with_sponsor`` carries ``file_sponsor_id``.
+    """
+    stored = state.select(*KEY, F.col("status").alias("_state_status"), F.lit(True).alias("_state_row"))
+    joined = feed_with_sponsor.join(stored, KEY, "left")
+    in_scope = F.coalesce(F.col("_state_row"), F.lit(False)) & (F.col("sponsor_id") == F.col("file_sponsor_id"))
+    matched = joined.withColumns(
+        {
+            MATCHED: in_scope,
+            STORED_STATUS: F.when(in_scope, F.col("_state_status")),
+        }
+    ).drop("_state_status", "_state_row")
+    return resolve_matched(matched)
