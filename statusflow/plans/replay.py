@@ -63,17 +63,39 @@ class Replay:
             return F.lit("all")
         return F.date_format(F.date_trunc(self.period, received_at), "yyyy-MM-dd'T'HH:mm:ss")
 
+    def file_rows(self, feed: DataFrame, feed_runs: DataFrame) -> DataFrame:
+        """Feed records with their file's sponsor, event id and arrival."""
+        check_feed(feed)
+        return with_file_sponsor(feed, feed_runs, ["process_event_id", "received_at"])
+
+    def apply_step(self, step: str, step_rows: DataFrame | None, fail_after_history: bool = False) -> None:
+        """Apply one step's files (``step_rows`` from :meth:`file_rows`),
+        unless the progress record says it is done. ``step_rows`` may be
+        None when the step is known to be staged already."""
+        progress = self._progress()
+        if (step, "done") in progress:
+            return
+        staged = f"{self.work}/staged/{''.join(ch for ch in step if ch.isalnum() or ch in '-_')}"
+        if (step, "staged") not in progress:
+            folded = snapshot(fold_events(file_events(step_rows), self.store.read()), "folded")
+            replay_history(folded, step_rows).write.mode("overwrite").parquet(f"{staged}/history")
+            replay_current(folded).write.mode("overwrite").parquet(f"{staged}/current")
+            self._mark(step, "staged")
+        history = read_back(self.spark, f"{staged}/history", self.log.schema)
+        current = read_back(self.spark, f"{staged}/current")
+        self.log.append_tagged(history)
+        if fail_after_history:
+            raise StepInterrupted(step)
+        self.store.upsert(current.select(*STATE_COLUMNS))
+        self._mark(step, "done")
+
     def run(self, feed: DataFrame, feed_runs: DataFrame, stop_after_steps: int | None = None) -> int:
         """Apply every file of ``feed_runs`` that has records in ``feed``.
         Returns the number of steps completed in this call; with
         ``stop_after_steps`` it stops early, as a stopped job would."""
-        check_feed(feed)
-        runs = feed_runs.select("batch_id", "process_event_id", "received_at").withColumn(
-            "step", self._step_of(F.col("received_at"))
-        )
-        rows = with_file_sponsor(feed, feed_runs, ["process_event_id", "received_at"])
-        rows = rows.join(runs.select("batch_id", "step"), "batch_id", "inner")
-        steps = sorted(r.step for r in runs.select("step").distinct().collect())
+        step_col = self._step_of(F.col("received_at"))
+        rows = self.file_rows(feed, feed_runs).withColumn("step", step_col)
+        steps = sorted(r.step for r in feed_runs.select(step_col.alias("step")).distinct().collect())
         progress = self._progress()
         done = 0
         for step in steps:
@@ -81,22 +103,16 @@ class Replay:
                 continue
             if stop_after_steps is not None and done >= stop_after_steps:
                 break
-            staged = f"{self.work}/staged/{step.replace(':', '')}"
-            if (step, "staged") not in progress:
-                step_rows = rows.where(F.col("step") == step).drop("step")
-                folded = snapshot(fold_events(file_events(step_rows), self.store.read()))
-                replay_history(folded, step_rows).write.mode("overwrite").parquet(f"{staged}/history")
-                replay_current(folded).write.mode("overwrite").parquet(f"{staged}/current")
-                self._mark(step, "staged")
-            history = read_back(self.spark, f"{staged}/history", self.log.schema)
-            current = read_back(self.spark, f"{staged}/current")
-            self.log.append_tagged(history)
-            self.store.upsert(current.select(*STATE_COLUMNS))
-            self._mark(step, "done")
+            self.apply_step(step, rows.where(F.col("step") == step).drop("step"))
             done += 1
         return done
 
 
+class StepInterrupted(RuntimeError):
+    """Raised on purpose after a step's history append, to drill a stop
+    between the two writes."""
+
+
 def _replay_tables(spark: SparkSession, tables_dir: str, feed_runs: DataFrame, period: str | None) -> Replay:
     t = Tables(spark, tables_dir)
     store = StatusStore(spark, scratch_path(spark, "member_status")).initialize(t.member_status())

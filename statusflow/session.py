@@ -34,12 +34,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/statusflow/{name}-{uuid.uuid4().hex}"
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the work folder and read it
+    back, cutting its lineage.
 
     A cached frame is not a snapshot: writing to a table it reads refreshes
-    the cache. A reliable checkpoint keeps the rows as they were, and survives
-    the loss of the executor that computed them.
+    the cache. A written table keeps the rows as they were, survives the
+    loss of the executor that computed them, is computed exactly once (an
+    RDD checkpoint computes its input a second time unless persisted), and
+    reads back columnar, with pruning.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

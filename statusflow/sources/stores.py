@@ -28,6 +28,7 @@ BUCKET = "key_bucket"
 RUN_EVENT = "run_event_id"
 RUN_BATCH = "run_batch_id"
 RUN_DATE = "run_date"
+LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
@@ -53,12 +54,29 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType = STATE_SCHEM
 
 
 class StatusStore:
-    """Current-state table, one row per (sponsor_id, platform_id)."""
+    """Current-state table, one row per (sponsor_id, platform_id).
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    ``buckets`` splits each sponsor's folder by a hash of ``platform_id`` so
+    that an upsert rewrites only the buckets its keys fall in. It is fixed
+    when the table is created and kept in the table's ``_layout`` record;
+    left unset, it is sized from the largest sponsor so that a bucket holds
+    about ``rows_per_bucket`` rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, rows_per_bucket: int = 4_000_000):
         self.spark = spark
-        self.path = path
-        self.buckets = buckets
+        self.path = path.rstrip("/")
+        self.rows_per_bucket = rows_per_bucket
+        self._buckets = buckets
+
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None:
+            layout = read_back(self.spark, f"{self.path}/_layout", LAYOUT_SCHEMA).collect()
+            if not layout:
+                raise ValueError(f"no current-state table at {self.path}")
+            self._buckets = int(layout[0].buckets)
+        return self._buckets
 
     @property
     def schema(self) -> T.StructType:
@@ -107,7 +125,13 @@ class StatusStore:
         )
 
     def initialize(self, rows: DataFrame) -> "StatusStore":
-        """Load the table from a snapshot with the 12 state columns."""
+        """Create the table from a snapshot with the 12 state columns."""
+        if self._buckets is None:
+            largest = rows.groupBy("sponsor_id").count().agg(F.max("count")).collect()[0][0] or 0
+            self._buckets = max(1, -(-largest // self.rows_per_bucket))
+        self.spark.createDataFrame([(self._buckets,)], LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/_layout"
+        )
         self._write(self._with_parts(rows), "overwrite")
         return self
 
@@ -213,7 +237,14 @@ class HistoryLog:
         """Append rows that already carry their run tags (several runs at
         once), leaving out rows those runs already logged."""
         runs = tagged.select(RUN_EVENT, RUN_BATCH, RUN_DATE).distinct()
-        logged = self._stored().join(runs, [RUN_EVENT, RUN_BATCH, RUN_DATE], "left_semi")
+        # Run dates bound the partitions an earlier attempt could have
+        # written; only those are read back.
+        dates = [r[0] for r in runs.select(RUN_DATE).distinct().collect()]
+        logged = (
+            self._stored()
+            .where(F.col(RUN_DATE).isin([d for d in dates if d is not None]))
+            .join(runs, [RUN_EVENT, RUN_BATCH, RUN_DATE], "left_semi")
+        )
         cols = [*STATE_COLUMNS, RUN_EVENT, RUN_BATCH, RUN_DATE]
         missing = snapshot(tagged.select(*cols).exceptAll(logged.select(*cols)))
         return append_rows(missing, self.path, [RUN_DATE])
