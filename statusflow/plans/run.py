@@ -123,7 +123,9 @@ def reconcile(
     resolved = matched.select(*feed.columns, "status")
     changes = detect_changes(matched)
     changed = snapshot(changed_rows(resolved, changes))
-    counts = snapshot(run_counts(resolved, scoped, resolved, changes, changed, params.sponsor_id))
+    # The counts are one row; taken now, they describe the state as read.
+    counted = run_counts(resolved, scoped, resolved, changes, changed, params.sponsor_id)
+    counts = counted.sparkSession.createDataFrame(counted.collect(), counted.schema)
     current = current_rows(changed, params.event_id, params.run_ts())
     history = history_rows(changed)
     history_written = log.append_run(history, params.event_id, params.batch_id, params.run_ts())

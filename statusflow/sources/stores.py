@@ -146,7 +146,7 @@ class StatusStore:
         partitions are checkpointed before the overwrite, so the write never
         reads the files it replaces.
         """
-        winners = snapshot(self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS))))
+        winners = self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS)))
         touched = [(r[0], r[1]) for r in winners.select(SPONSOR_PART, BUCKET).distinct().collect()]
         if not touched:
             return False
@@ -224,7 +224,9 @@ class HistoryLog:
         leaving out rows already logged for that run (a multiset difference,
         so the run's own repeats are kept). Appending the same run twice, or
         after a failed attempt, adds nothing the second time."""
-        missing = snapshot(rows.select(*STATE_COLUMNS).exceptAll(self.logged_for_run(event_id, batch_id, run_ts)))
+        # Appending never replaces files, so the difference can be computed
+        # by the same job that appends to the folder it reads.
+        missing = rows.select(*STATE_COLUMNS).exceptAll(self.logged_for_run(event_id, batch_id, run_ts))
         tagged = missing.select(
             *STATE_COLUMNS,
             F.lit(event_id).alias(RUN_EVENT),
@@ -246,5 +248,5 @@ class HistoryLog:
             .join(runs, [RUN_EVENT, RUN_BATCH, RUN_DATE], "left_semi")
         )
         cols = [*STATE_COLUMNS, RUN_EVENT, RUN_BATCH, RUN_DATE]
-        missing = snapshot(tagged.select(*cols).exceptAll(logged.select(*cols)))
+        missing = tagged.select(*cols).exceptAll(logged.select(*cols))
         return append_rows(missing, self.path, [RUN_DATE])
