@@ -20,8 +20,11 @@ NULL, and on those four states every event acts as one of
 
 So the state before any event is the value of the last constant before it
 (the key's first event counts as one, its output computed exactly from the
-stored state) toggled once per toggle event in between: two running window
-aggregates over the key's events, with no per-row Python.
+stored state) toggled once per toggle event in between. Such "set, then
+toggle k times" functions compose associatively, so the running composite
+is taken with window aggregates within arrival chunks of a key, and the
+chunk composites are chained per key: no per-row Python, and no task holds
+all of a hot key's events.
 """
 
 from __future__ import annotations
@@ -97,52 +100,85 @@ def _first_of(changes: Column) -> Column:
     )
 
 
-def fold_events(events: DataFrame, state: DataFrame) -> DataFrame:
+def _settle(c: Column, k: Column) -> Column:
+    """The state reached by setting ``c`` and then toggling ``k`` times."""
+    flipped = F.when(c == TERMINATED, F.lit(NULL)).otherwise(F.lit(TERMINATED))
+    twice = F.when(c == TERMINATED, F.lit(TERMINATED)).otherwise(F.lit(NULL))
+    return F.when(k == 0, c).when(k % 2 == 1, flipped).otherwise(twice)
+
+
+def _prefixes(df: DataFrame, part: list[str], order: list[str], c: str, k: str, out: str) -> DataFrame:
+    """Running composites of the functions (set ``c`` if not NULL, then
+    toggle ``k`` times) in ``order`` within ``part``: ``{out}_c``/``{out}_k``
+    before each row and ``{out}_ci``/``{out}_ki`` up to and including it.
+
+    Composing f then g gives g when g sets a value, else f with g's toggles
+    added; so a composite is the last value set and the toggles after it.
+    """
+    w = Window.partitionBy(*part).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn(f"{out}_cum", F.sum(k).over(upto))
+    df = df.withColumn(f"{out}_base", F.when(F.col(c).isNotNull(), F.col(f"{out}_cum") - F.col(k)))
+    return df.withColumns(
+        {
+            f"{out}_c": F.last(c, ignorenulls=True).over(before),
+            f"{out}_k": F.col(f"{out}_cum") - F.col(k)
+            - F.coalesce(F.last(f"{out}_base", ignorenulls=True).over(before), F.lit(0)),
+            f"{out}_ci": F.last(c, ignorenulls=True).over(upto),
+            f"{out}_ki": F.col(f"{out}_cum")
+            - F.coalesce(F.last(f"{out}_base", ignorenulls=True).over(upto), F.lit(0)),
+        }
+    ).drop(f"{out}_cum", f"{out}_base")
+
+
+def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "day") -> DataFrame:
     """Each event with its key's state code before and after it, its change
     set (codes) and whether it writes. Events of a key are ordered by the
-    file's arrival time, ties by file id."""
+    file's arrival time, ties by file id.
+
+    A key's events are cut into chunks by arrival ``chunk`` ('day', 'hour',
+    ...), so a key that appears in a great many files is spread over many
+    tasks: running composites are taken within each chunk, chunk composites
+    are chained per key (one row per chunk), and each event then combines
+    the state entering its chunk with the composite before it in the chunk.
+    ``chunk=None`` keeps each key's events in one window partition.
+    """
     stored = state.select(*KEY, F.col("status").alias("stored_status"), F.lit(True).alias("stored"))
-    ev = events.join(stored, KEY, "left").withColumn(
-        "s0", state_code(F.col("stored_status"), F.coalesce(F.col("stored"), F.lit(False)))
+    first = events.groupBy(*KEY).agg(F.min(F.struct(*ORDER)).alias("first"))
+    per_key = first.join(stored, KEY, "left").select(
+        *KEY, "first", state_code(F.col("stored_status"), F.coalesce(F.col("stored"), F.lit(False))).alias("s0")
     )
     in_scope = F.col("sponsor_id") == F.col("file_sponsor_id")
     t, n, o = F.col("has_t"), F.col("has_n"), F.col("has_o")
-    ev = ev.withColumn("in_scope", in_scope)
-    w = Window.partitionBy(*KEY).orderBy(*ORDER)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-
-    first_changes = _change_set(F.col("s0"), in_scope, t, n, o)
-    first_after = F.coalesce(_first_of(first_changes), F.col("s0"))
-    # On settled states: the constant an event sets, or NULL for the
-    # identity and toggle events.
+    is_first = F.struct(*ORDER) == F.col("first")
+    chunk_col = F.date_trunc(chunk, F.col("received_at")) if chunk else F.timestamp_seconds(F.lit(0))
+    ev = events.join(per_key, KEY, "inner").withColumns(
+        {"in_scope": in_scope, "is_first": is_first, "chunk": chunk_col}
+    )
+    first_after = F.coalesce(_first_of(_change_set(F.col("s0"), in_scope, t, n, o)), F.col("s0"))
+    # On settled states every event sets a constant, leaves the state alone
+    # or toggles it; a key's first event sets the state its rules give.
     const = (
-        F.when(~in_scope, F.when(t, F.lit(TERMINATED)).when(o, F.lit(UNCLAIMED)).otherwise(F.lit(NULL)))
+        F.when(is_first, first_after)
+        .when(~in_scope, F.when(t, F.lit(TERMINATED)).when(o, F.lit(UNCLAIMED)).otherwise(F.lit(NULL)))
         .when(t & ~n, F.lit(TERMINATED))
         .when(~t & n, F.lit(NULL))
     )
-    toggle = (in_scope & t & n).cast("int")
-    ev = ev.withColumns(
-        {
-            "idx": F.row_number().over(w),
-            "toggles": F.sum(toggle).over(upto),
-        }
-    )
-    reset = F.when(F.col("idx") == 1, first_after).otherwise(const)
-    ev = ev.withColumns({"reset": reset, "reset_toggles": F.when(reset.isNotNull(), F.col("toggles"))})
-    ev = ev.withColumns(
-        {
-            "v": F.last("reset", ignorenulls=True).over(before),
-            "k": F.col("toggles") - toggle - F.last("reset_toggles", ignorenulls=True).over(before),
-        }
-    )
-    flipped = F.when(F.col("v") == TERMINATED, F.lit(NULL)).otherwise(F.lit(TERMINATED))
-    settled = (
-        F.when(F.col("k") == 0, F.col("v"))
-        .when(F.col("k") % 2 == 1, flipped)
-        .otherwise(F.when(F.col("v") == TERMINATED, F.lit(TERMINATED)).otherwise(F.lit(NULL)))
+    toggle = F.when(~is_first & in_scope & t & n, 1).otherwise(0)
+    ev = ev.withColumns({"fc": const, "fk": toggle})
+    if chunk:
+        ev = ev.repartition(*KEY, "chunk")
+    ev = _prefixes(ev, [*KEY, "chunk"], ORDER, "fc", "fk", "local")
+    chunks = ev.groupBy(*KEY, "chunk").agg(F.max(F.struct(*ORDER, "local_ci", "local_ki")).alias("end"))
+    chunks = chunks.select(*KEY, "chunk", F.col("end.local_ci").alias("cc"), F.col("end.local_ki").alias("ck"))
+    chunks = _prefixes(chunks, KEY, ["chunk"], "cc", "ck", "enter").select(*KEY, "chunk", "enter_c", "enter_k")
+    ev = ev.join(chunks, [*KEY, "chunk"], "inner")
+    from_chunk = F.col("local_c").isNotNull()
+    settled = F.when(from_chunk, _settle(F.col("local_c"), F.col("local_k"))).otherwise(
+        _settle(F.col("enter_c"), F.col("enter_k") + F.col("local_k"))
     )
-    ev = ev.withColumn("st", F.when(F.col("idx") == 1, F.col("s0")).otherwise(settled))
+    ev = ev.withColumn("st", F.when(F.col("is_first"), F.col("s0")).otherwise(settled))
     changes = _change_set(F.col("st"), in_scope, t, n, o)
     return ev.withColumns({"changes": changes}).withColumns(
         {
