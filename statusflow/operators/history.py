@@ -31,18 +31,53 @@ def timeline_order() -> list[Column]:
     ]
 
 
-def timeline(history: DataFrame) -> DataFrame:
+def timeline_sort_key() -> Column:
+    """A struct whose ascending order is the timeline order."""
+    return F.struct(
+        F.col("transaction_date").alias("ts"),
+        F.col("status").isNull().alias("status_null"),
+        F.col("status").alias("status_key"),
+        *[F.col(c).alias(f"tie_{c}") for c in TIE_COLUMNS],
+    )
+
+
+def timeline(history: DataFrame, chunk: str | None = "month") -> DataFrame:
     """Each key's dated, distinct history rows numbered in time order, with
-    the status of the row before each one."""
+    the status of the row before each one.
+
+    Rows are numbered within (key, ``chunk`` of transaction_date) windows;
+    per-chunk row counts and last statuses, one row per chunk, are chained
+    per key to give each chunk its starting number and the status before
+    it. A key with a very long history is thus spread over many tasks.
+    """
     dated = dedupe(history).where(F.col("transaction_date").isNotNull())
-    w = Window.partitionBy(*KEY).orderBy(*timeline_order())
-    return dated.select(
+    chunk_col = F.date_trunc(chunk, F.col("transaction_date")) if chunk else F.timestamp_seconds(F.lit(0))
+    rows = dated.withColumn("chunk", chunk_col)
+    if chunk:
+        rows = rows.repartition(*KEY, "chunk")
+    local = Window.partitionBy(*KEY, "chunk").orderBy(*timeline_order())
+    rows = rows.withColumns(
+        {"local_seq": F.row_number().over(local), "local_prev": F.lag("status").over(local)}
+    )
+    chunks = rows.groupBy(*KEY, "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.struct(timeline_sort_key().alias("k"), F.col("status").alias("last"))).alias("end"),
+    )
+    by_key = Window.partitionBy(*KEY).orderBy("chunk")
+    chunks = chunks.select(
+        *KEY,
+        "chunk",
+        F.coalesce(F.sum("n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lag("end.last").over(by_key).alias("prev_chunk_status"),
+    )
+    joined = rows.join(chunks, [*KEY, "chunk"], "inner")
+    return joined.select(
         *KEY,
-        F.row_number().over(w).alias("seq"),
+        (F.col("offset") + F.col("local_seq")).cast("int").alias("seq"),
         "transaction_date",
         "status",
         "event_id",
-        F.lag("status").over(w).alias("prev_status"),
+        F.when(F.col("local_seq") == 1, F.col("prev_chunk_status")).otherwise(F.col("local_prev")).alias("prev_status"),
     )
 
 

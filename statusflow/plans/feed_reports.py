@@ -90,33 +90,49 @@ def feed_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per roster file, files without records included, counting
     the defects that change what a run writes.
 
-    Record indicators are summed per file in one aggregate; repeats come
-    from distinct record numbers (copies share ``(batch_id, record_no)``),
-    and conflicting keys from :func:`conflicting_keys`, aggregated per file
-    before the join back.
+    Records are summed per (file, record sponsor) before anything is joined,
+    so even a file holding a large share of all records reaches the join
+    with ``feed_runs`` as a handful of rows; the file's sponsor then decides
+    which of those rows are foreign. Repeats come from distinct record
+    numbers (copies share ``(batch_id, record_no)``) and conflicting keys
+    from :func:`conflicting_keys`, each aggregated per file.
     """
     t = Tables(spark, tables_dir)
     runs = t.feed_runs()
-    rows = with_file_sponsor(t.member_feed(), runs)
+    feed = t.member_feed()
 
     def n(cond) -> F.Column:
         return F.sum(F.when(cond, 1).otherwise(0))
 
-    per_file = rows.groupBy("batch_id").agg(
+    per_sponsor = feed.groupBy("batch_id", "sponsor_id").agg(
         F.count(F.lit(1)).alias("records"),
-        (F.count(F.lit(1)) - F.count_distinct("record_no")).alias("repeated"),
         n(null_key()).alias("null_key"),
         n(empty_key()).alias("empty_key"),
-        n(is_foreign(F.col("sponsor_id"), F.col("file_sponsor_id"))).alias("foreign"),
         n(F.col("is_terminated").isNull()).alias("null_flags"),
         n(odd_flag(F.col("is_terminated"))).alias("odd_flags"),
     )
-    conflicts = conflicting_keys(t.member_feed()).groupBy("batch_id").agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    file_sponsor = runs.select("batch_id", F.col("sponsor_id").alias("file_sponsor_id"))
+    per_file = (
+        per_sponsor.join(file_sponsor, "batch_id", "inner")
+        .groupBy("batch_id")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("null_key").alias("null_key"),
+            F.sum("empty_key").alias("empty_key"),
+            F.sum(F.when(is_foreign(F.col("sponsor_id"), F.col("file_sponsor_id")), F.col("records"))).alias("foreign"),
+            F.sum("null_flags").alias("null_flags"),
+            F.sum("odd_flags").alias("odd_flags"),
+        )
+    )
+    distinct_records = feed.groupBy("batch_id").agg(F.count_distinct("record_no").alias("distinct_records"))
+    conflicts = conflicting_keys(feed).groupBy("batch_id").agg(F.count(F.lit(1)).alias("conflicting_keys"))
     counts = ["records", "repeated", "null_key", "empty_key", "foreign", "conflicting_keys", "null_flags", "odd_flags"]
     return (
         runs.select("batch_id", "sponsor_id")
         .join(per_file, "batch_id", "left")
+        .join(distinct_records, "batch_id", "left")
         .join(conflicts, "batch_id", "left")
+        .withColumn("repeated", F.col("records") - F.col("distinct_records"))
         .select("batch_id", "sponsor_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
 
