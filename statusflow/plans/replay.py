@@ -146,3 +146,29 @@ def reconcile_latest_per_sponsor(spark: SparkSession, tables_dir: str) -> DataFr
     replay = _replay_tables(spark, tables_dir, runs, None)
     replay.run(t.member_feed(), runs)
     return replay.store.read()
+
+
+def concurrent_sponsor_runs(spark: SparkSession, tables_dir: str, sponsor_id: str | None = None) -> DataFrame:
+    """Two runs submitted for one sponsor at the same time.
+
+    Parquet folders have no transactions, so two writers rewriting the same
+    sponsor partitions could interleave their reads and writes. Runs that
+    arrive together are therefore not written side by side: they are applied
+    as one replay step, in arrival order, which leaves the table exactly as
+    running them one after the other would. The test case is the two most
+    recent files of a sponsor (by default that of the latest file).
+    """
+    t = Tables(spark, tables_dir)
+    runs = t.feed_runs()
+    if sponsor_id is None:
+        sponsor_id = runs.orderBy(F.col("received_at").desc(), F.col("batch_id").desc()).first().sponsor_id
+    pair = (
+        runs.where(F.col("sponsor_id") == F.lit(sponsor_id))
+        .orderBy(F.col("received_at").desc(), F.col("batch_id").desc())
+        .limit(2)
+        .select("batch_id")
+    )
+    submitted = runs.join(pair, "batch_id", "left_semi")
+    replay = _replay_tables(spark, tables_dir, submitted, None)
+    replay.run(t.member_feed(), submitted)
+    return replay.store.read()

@@ -113,3 +113,16 @@ def test_replay_on_odd_rows(spark, data_root):
     want_store, want_log = _one_run_at_a_time(spark, t, runs)
     assert spark_rows(store.read()) == spark_rows(want_store.read())
     assert spark_rows(_appended(spark, log)) == spark_rows(_appended(spark, want_log))
+
+
+def test_concurrent_runs_equal_serial_runs(spark, data_root):
+    from statusflow.plans.replay import concurrent_sponsor_runs
+
+    d = f"{data_root}/sf0.001"
+    t = Tables(spark, d)
+    got = concurrent_sponsor_runs(spark, d)
+    sponsor = t.feed_runs().orderBy(F.col("received_at").desc(), F.col("batch_id").desc()).first().sponsor_id
+    pair = t.feed_runs().where(F.col("sponsor_id") == sponsor).orderBy(
+        F.col("received_at").desc(), F.col("batch_id").desc()).limit(2)
+    want_store, _ = _one_run_at_a_time(spark, t, pair)
+    assert spark_rows(got) == spark_rows(want_store.read())
