@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schema import JOB_CREATED_BY, KEY, KNOWN_STATUSES, STATE_COLUMNS, TERMINATION_VALUES
+from ..schema import JOB_CREATED_BY, KEY, STATE_COLUMNS, TERMINATION_VALUES
 
 # State codes: the key has no stored row, or its status is claimed,
 # unclaimed, terminated, NULL, or some other text.
@@ -238,4 +238,4 @@ def replay_current(folded: DataFrame) -> DataFrame:
     return last.select(*[F.col(c) if c in KEY else stamp[c].alias(c) for c in STATE_COLUMNS])
 
 
-__all__ = ["KNOWN_STATUSES", "file_events", "fold_events", "replay_current", "replay_history"]
+__all__ = ["file_events", "fold_events", "replay_current", "replay_history"]

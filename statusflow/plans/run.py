@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.changes import changed_rows, current_rows, detect_changes, history_rows, run_changes
 from ..operators.resolve import match_stored, resolve_matched
-from ..schema import KEY, check_audit_columns, check_feed
+from ..schema import check_audit_columns, check_feed
 from ..session import snapshot
 from ..sources.stores import HistoryLog, StatusStore
 from ..sources.tables import RunParameters, check_parameters, run_parameters
@@ -149,5 +149,3 @@ def reconcile_batch(
     feed = check_feed(member_feed).where(F.col("batch_id") == F.lit(batch_id).cast("bigint"))
     return reconcile(feed, store, log, params, on_foreign_sponsor)
 
-
-__all__ = ["KEY", "RunResult", "plan_run", "reconcile", "reconcile_batch", "run_counts"]

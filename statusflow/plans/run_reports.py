@@ -18,18 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.changes import (
-    CHANGED_ROW_COLUMNS,
-    changed_rows as pair_changes,
-    current_rows as stamp_current_rows,
-    detect_changes as changed_triples,
-    history_rows as feed_history_rows,
-    merge_current,
-    run_changes,
-)
+from ..operators.changes import CHANGED_ROW_COLUMNS, merge_current, run_changes
 from ..operators.diff import snapshot_diff as diff_snapshots
 from ..operators.resolve import MATCHED, STORED_STATUS, match_stored as lookup_stored
-from ..operators.resolve import resolve_matched, resolved_preview as preview
+from ..operators.resolve import resolved_preview as preview
 from ..schema import BLANKED_AUDIT_COLUMNS, FEED_COLUMNS, KEY, STATE_COLUMNS
 from ..session import scratch_path
 from ..sources.stores import HistoryLog, StatusStore, append_rows as guarded_append, read_back

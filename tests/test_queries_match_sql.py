@@ -10,7 +10,7 @@ import pytest
 
 from statusflow.plans import drills, feed_reports, history_reports, run_reports, state_reports
 
-from .oracle import duck, rows, spark_rows
+from .oracle import duck, rows
 
 QUERIES = {
     "load_status_table": (state_reports.load_status_table, state_reports.LOAD_STATUS_TABLE_SQL),
