@@ -116,7 +116,7 @@ class StepInterrupted(RuntimeError):
 def _replay_tables(spark: SparkSession, tables_dir: str, feed_runs: DataFrame, period: str | None) -> Replay:
     t = Tables(spark, tables_dir)
     store = StatusStore(spark, scratch_path(spark, "member_status")).initialize(t.member_status())
-    log = HistoryLog(spark, scratch_path(spark, "status_history")).initialize(t.status_history())
+    log = HistoryLog(spark, scratch_path(spark, "status_history"), earlier=t.status_history())
     return Replay(spark, store, log, scratch_path(spark, "replay"), period)
 
 

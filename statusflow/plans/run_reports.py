@@ -50,8 +50,8 @@ class RunInputs:
         return StatusStore(self.spark, scratch_path(self.spark, "member_status")).initialize(self.state)
 
     def history_log(self) -> HistoryLog:
-        """A fresh copy of the history log to append to."""
-        return HistoryLog(self.spark, scratch_path(self.spark, "status_history")).initialize(self.tables.status_history())
+        """A new history log over the given history, to append to."""
+        return HistoryLog(self.spark, scratch_path(self.spark, "status_history"), earlier=self.tables.status_history())
 
     def stores(self) -> tuple[StatusStore, HistoryLog]:
         return self.state_store(), self.history_log()

@@ -175,11 +175,17 @@ class StatusStore:
 
 
 class HistoryLog:
-    """Append-only change log with the 12 state columns plus run tags."""
+    """Append-only change log with the 12 state columns plus run tags.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``earlier`` is history logged before this folder existed, read as it is
+    (never copied or rewritten); the log is that history followed by every
+    run appended here.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self.earlier = earlier
 
     @property
     def schema(self) -> T.StructType:
@@ -196,7 +202,14 @@ class HistoryLog:
         return read_back(self.spark, self.path, self.schema)
 
     def read(self) -> DataFrame:
-        return self._stored().select(*STATE_COLUMNS)
+        logged = self._stored().select(*STATE_COLUMNS)
+        if self.earlier is not None:
+            logged = self.earlier.select(*STATE_COLUMNS).unionByName(logged)
+        return logged
+
+    def appended(self) -> DataFrame:
+        """Rows appended by runs, with their run tags."""
+        return self._stored().where(F.col(RUN_EVENT).isNotNull())
 
     def initialize(self, rows: DataFrame) -> "HistoryLog":
         """Load earlier history, untagged, as the start of the log."""
