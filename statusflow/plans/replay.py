@@ -76,14 +76,18 @@ class Replay:
         if (step, "done") in progress:
             return
         staged = f"{self.work}/staged/{''.join(ch for ch in step if ch.isalnum() or ch in '-_')}"
-        if (step, "staged") not in progress:
+        # History is appended only after a step is recorded as staged, so a
+        # step staged by an earlier attempt is the only kind that may have
+        # appended some of its rows already.
+        resumed = (step, "staged") in progress
+        if not resumed:
             folded = snapshot(fold_events(file_events(step_rows), self.store.read()), "folded")
             replay_history(folded, step_rows).write.mode("overwrite").parquet(f"{staged}/history")
             replay_current(folded).write.mode("overwrite").parquet(f"{staged}/current")
             self._mark(step, "staged")
         history = read_back(self.spark, f"{staged}/history", self.log.schema)
         current = read_back(self.spark, f"{staged}/current")
-        self.log.append_tagged(history)
+        self.log.append_tagged(history, check_logged=resumed)
         if fail_after_history:
             raise StepInterrupted(step)
         self.store.upsert(current.select(*STATE_COLUMNS))

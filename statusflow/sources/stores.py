@@ -248,9 +248,13 @@ class HistoryLog:
         )
         return append_rows(tagged, self.path, [RUN_DATE])
 
-    def append_tagged(self, tagged: DataFrame) -> bool:
+    def append_tagged(self, tagged: DataFrame, check_logged: bool = True) -> bool:
         """Append rows that already carry their run tags (several runs at
-        once), leaving out rows those runs already logged."""
+        once), leaving out rows those runs already logged. A caller that
+        knows no attempt of these runs can have appended anything yet may
+        skip that check."""
+        if not check_logged:
+            return append_rows(tagged, self.path, [RUN_DATE])
         runs = tagged.select(RUN_EVENT, RUN_BATCH, RUN_DATE).distinct()
         # Run dates bound the partitions an earlier attempt could have
         # written; only those are read back.
