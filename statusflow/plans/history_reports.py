@@ -98,3 +98,41 @@ SELECT platform_id, sponsor_id, status, event_id, transaction_date FROM (
   FROM status_history
   WHERE transaction_date IS NOT NULL AND transaction_date <= TIMESTAMPTZ '2024-01-01 00:00:00+00'
 ) WHERE rn = 1"""
+
+
+def current_vs_history_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit: stored current rows whose status differs (NULLs equal) from the
+    latest logged status of the same key, and keys logged in history that
+    have no current row. Each side is reduced to one row per key before the
+    full outer join on the key."""
+    t = Tables(spark, tables_dir)
+    latest = H.latest_per_key(t.status_history()).select(
+        "platform_id", "sponsor_id", F.col("status").alias("logged_status"), F.lit(True).alias("in_history")
+    )
+    current = t.member_status().select(
+        "platform_id", "sponsor_id", F.col("status").alias("current_status"), F.lit(True).alias("in_current")
+    )
+    joined = current.join(latest, ["platform_id", "sponsor_id"], "full_outer")
+    in_current = F.coalesce(F.col("in_current"), F.lit(False))
+    in_history = F.coalesce(F.col("in_history"), F.lit(False))
+    drift = (
+        F.when(~in_current, F.lit("not_current"))
+        .when(~in_history, F.lit(None))
+        .when(~F.col("current_status").eqNullSafe(F.col("logged_status")), F.lit("status_differs"))
+    )
+    return joined.select("platform_id", "sponsor_id", "current_status", "logged_status", drift.alias("drift")).where(
+        F.col("drift").isNotNull()
+    )
+
+
+CURRENT_VS_HISTORY_DRIFT_SQL = f"""
+WITH latest AS (
+  SELECT platform_id, sponsor_id, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform_id, sponsor_id ORDER BY {_LATEST_ORDER_SQL}) AS rn
+    FROM status_history) WHERE rn = 1
+)
+SELECT coalesce(m.platform_id, l.platform_id) AS platform_id, coalesce(m.sponsor_id, l.sponsor_id) AS sponsor_id,
+       m.status AS current_status, l.status AS logged_status,
+       CASE WHEN m.platform_id IS NULL THEN 'not_current' ELSE 'status_differs' END AS drift
+FROM member_status m FULL OUTER JOIN latest l ON m.platform_id = l.platform_id AND m.sponsor_id = l.sponsor_id
+WHERE m.platform_id IS NULL OR (l.platform_id IS NOT NULL AND m.status IS DISTINCT FROM l.status)"""

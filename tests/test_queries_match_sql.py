@@ -63,6 +63,7 @@ QUERIES = {
         history_reports.REBUILD_CURRENT_FROM_HISTORY_SQL,
     ),
     "status_as_of": (history_reports.status_as_of, history_reports.STATUS_AS_OF_SQL),
+    "current_vs_history_drift": (history_reports.current_vs_history_drift, history_reports.CURRENT_VS_HISTORY_DRIFT_SQL),
 }
 
 # Queries that copy and rewrite whole tables run on the smallest scale only.

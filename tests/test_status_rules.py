@@ -148,3 +148,17 @@ def test_boolean_flag_reads_like_text(spark, case):
     feed = spark.createDataFrame([("p02", "SP1", True), ("p03", "SP1", False)], "platform_id string, sponsor_id string, is_terminated boolean")
     got = {r.platform_id: r.status for r in resolve_status(feed, stored).collect()}
     assert got == {"p02": "terminated", "p03": "unclaimed"}
+
+
+def test_month_buckets_follow_utc_not_the_session_zone(spark):
+    from statusflow.operators.history import terminations_by_month
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 2024-05-01 01:00 UTC is still April in Los Angeles.
+        df = spark.createDataFrame([("p", "s", "terminated")], "platform_id string, sponsor_id string, status string")
+        df = df.withColumn("transaction_date", F.timestamp_micros(F.lit(1714525200000000)))
+        assert [r.month for r in terminations_by_month(df).collect()] == [dt.date(2024, 5, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
