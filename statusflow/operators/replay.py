@@ -62,10 +62,9 @@ def file_events(rows: DataFrame) -> DataFrame:
     flag = F.col("is_terminated").cast("string")
     term = flag.isin(*TERMINATION_VALUES)
     keyed = rows.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull())
-    return keyed.groupBy("batch_id", *KEY).agg(
-        F.first("file_sponsor_id").alias("file_sponsor_id"),
-        F.first("process_event_id").alias("process_event_id"),
-        F.first("received_at").alias("received_at"),
+    # The file's sponsor, event id and arrival depend on batch_id alone, so
+    # grouping by them too costs nothing and carries them through.
+    return keyed.groupBy("batch_id", *KEY, "file_sponsor_id", "process_event_id", "received_at").agg(
         F.max(F.coalesce(term, F.lit(False))).alias("has_t"),
         F.max(flag.isNull()).alias("has_n"),
         F.max(F.coalesce(~term, F.lit(False))).alias("has_o"),

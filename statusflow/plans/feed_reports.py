@@ -358,7 +358,9 @@ def members_absent_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored members no roster file mentions; the job leaves them as they
     are rather than terminating them."""
     t = Tables(spark, tables_dir)
-    feed_keys = t.member_feed().select(*KEY).where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull())
+    feed_keys = (
+        t.member_feed().select(*KEY).where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull()).distinct()
+    )
     return t.member_status().select(*KEY, "status").join(feed_keys, KEY, "left_anti")
 
 
@@ -395,14 +397,21 @@ def run_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster file, what a run would write if applied alone to the
     stored state: changes by new status, new keys and current rows.
 
-    Resolved records are folded to one row per (file, key, status) before
-    anything else, so each later step works on change-sized data: a key's
-    change count m and record count n give its n x m current rows.
+    Records of one file and key whose flags fall in the same class
+    (termination, NULL, anything else) resolve alike, so the feed is first
+    counted per (file, key, flag class) on the map side; a key repeated in
+    a huge file reaches the state join as at most three rows per file.
+    A key's change count m and record count n give its n x m current rows.
     """
     t = Tables(spark, tables_dir)
-    resolved = _resolved_all(t)
+    flag = F.col("is_terminated")
+    flag_class = F.when(termination_flag(flag), F.lit("true")).when(flag.isNotNull(), F.lit("false"))
+    classes = t.member_feed().groupBy("batch_id", *KEY, flag_class.alias("is_terminated")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    resolved = resolve_each_file(with_file_sponsor(classes, t.feed_runs()), t.member_status())
     per_status = resolved.groupBy("batch_id", *KEY, "status").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("n").alias("n"),
         F.max(is_change(F.col(MATCHED), F.col("status"), F.col(STORED_STATUS)).cast("int")).alias("change"),
         F.max(F.col(MATCHED).cast("int")).alias("matched"),
     )
