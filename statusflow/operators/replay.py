@@ -72,31 +72,38 @@ def file_events(rows: DataFrame) -> DataFrame:
     )
 
 
-def _change_set(st: Column, in_scope: Column, t: Column, n: Column, o: Column) -> Column:
-    """The statuses (as codes) a run writes for a key in state ``st``."""
-    def opt(cond: Column, code: str) -> Column:
-        return F.when(cond, F.lit(code))
-
-    fresh = ~in_scope | (st == ABSENT)
-    carried = st.isin(CLAIMED, UNCLAIMED, TERMINATED)
-    resolved = (
-        F.when(fresh, F.array(opt(t, TERMINATED), opt(n, NULL), opt(o, UNCLAIMED)))
-        .when(carried, F.array(opt(t, TERMINATED), opt(n, NULL), F.when(o, st)))
-        .otherwise(F.array(opt(t, TERMINATED), opt(n | o, NULL)))
-    )
-    present = F.array_distinct(F.filter(resolved, lambda x: x.isNotNull()))
-    stored = F.when(fresh | (st == OTHER), F.lit(None)).otherwise(st)
-    return F.filter(present, lambda x: stored.isNull() | (x != stored))
+def _change_flags(st: Column, in_scope: Column, t: Column, n: Column, o: Column) -> tuple[Column, Column, Column]:
+    """Which statuses (terminated, unclaimed, NULL) a run writes for a key
+    in state ``st``, from the rules:
+
+    * a key outside the run's scope, or with no stored row, gets every
+      status its records resolve to: terminated (T), NULL (N), unclaimed (O);
+    * a carried status (claimed, unclaimed, terminated) is never rewritten:
+      T writes terminated unless already terminated, N writes NULL;
+    * a stored NULL is rewritten only by T;
+    * any other stored text is replaced: T by terminated, N or O by NULL.
+    """
+    seen = in_scope & (st != ABSENT)
+    to_t = t & ~(seen & (st == TERMINATED))
+    to_u = o & ~seen
+    to_z = (n & ~(seen & (st == NULL))) | (seen & (st == OTHER) & o)
+    return to_t, to_u, to_z
 
 
-def _first_of(changes: Column) -> Column:
-    """The status a current-state row gets: the first change by status
-    order with NULL last (terminated, then unclaimed, then NULL)."""
-    return (
-        F.when(F.array_contains(changes, TERMINATED), F.lit(TERMINATED))
-        .when(F.array_contains(changes, UNCLAIMED), F.lit(UNCLAIMED))
-        .when(F.size(changes) > 0, F.lit(NULL))
-    )
+def _after(st: Column, flags: tuple[Column, Column, Column]) -> Column:
+    """The state a run leaves: the first written status in status order
+    (terminated, unclaimed, then NULL), or the state unchanged."""
+    to_t, to_u, to_z = flags
+    return F.when(to_t, F.lit(TERMINATED)).when(to_u, F.lit(UNCLAIMED)).when(to_z, F.lit(NULL)).otherwise(st)
+
+
+def _codes(flags: tuple[Column, Column, Column]) -> Column:
+    """The written statuses as an array of codes."""
+    def one(flag: Column, code: str) -> Column:
+        return F.when(flag, F.array(F.lit(code))).otherwise(F.array().cast("array<string>"))
+
+    to_t, to_u, to_z = flags
+    return F.concat(one(to_t, TERMINATED), one(to_u, UNCLAIMED), one(to_z, NULL))
 
 
 def _settle(c: Column, k: Column) -> Column:
@@ -131,7 +138,7 @@ def _prefixes(df: DataFrame, part: list[str], order: list[str], c: str, k: str,
     ).drop(f"{out}_cum", f"{out}_base")
 
 
-def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "day") -> DataFrame:
+def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "month") -> DataFrame:
     """Each event with its key's state code before and after it, its change
     set (codes) and whether it writes. Events of a key are ordered by the
     file's arrival time, ties by file id.
@@ -155,7 +162,7 @@ def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "day")
     ev = events.join(per_key, KEY, "inner").withColumns(
         {"in_scope": in_scope, "is_first": is_first, "chunk": chunk_col}
     )
-    first_after = F.coalesce(_first_of(_change_set(F.col("s0"), in_scope, t, n, o)), F.col("s0"))
+    first_after = _after(F.col("s0"), _change_flags(F.col("s0"), in_scope, t, n, o))
     # On settled states every event sets a constant, leaves the state alone
     # or toggles it; a key's first event sets the state its rules give.
     const = (
@@ -169,20 +176,22 @@ def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "day")
     if chunk:
         ev = ev.repartition(*KEY, "chunk")
     ev = _prefixes(ev, [*KEY, "chunk"], ORDER, "fc", "fk", "local")
-    chunks = ev.groupBy(*KEY, "chunk").agg(F.max(F.struct(*ORDER, "local_ci", "local_ki")).alias("end"))
-    chunks = chunks.select(*KEY, "chunk", F.col("end.local_ci").alias("cc"), F.col("end.local_ki").alias("ck"))
-    chunks = _prefixes(chunks, KEY, ["chunk"], "cc", "ck", "enter").select(*KEY, "chunk", "enter_c", "enter_k")
-    ev = ev.join(chunks, [*KEY, "chunk"], "inner")
-    from_chunk = F.col("local_c").isNotNull()
-    settled = F.when(from_chunk, _settle(F.col("local_c"), F.col("local_k"))).otherwise(
-        _settle(F.col("enter_c"), F.col("enter_k") + F.col("local_k"))
-    )
+    if chunk:
+        chunks = ev.groupBy(*KEY, "chunk").agg(F.max(F.struct(*ORDER, "local_ci", "local_ki")).alias("end"))
+        chunks = chunks.select(*KEY, "chunk", F.col("end.local_ci").alias("cc"), F.col("end.local_ki").alias("ck"))
+        chunks = _prefixes(chunks, KEY, ["chunk"], "cc", "ck", "enter").select(*KEY, "chunk", "enter_c", "enter_k")
+        ev = ev.join(chunks, [*KEY, "chunk"], "inner")
+        entering = _settle(F.col("enter_c"), F.col("enter_k") + F.col("local_k"))
+    else:
+        entering = F.lit(None).cast("string")
+    settled = F.when(F.col("local_c").isNotNull(), _settle(F.col("local_c"), F.col("local_k"))).otherwise(entering)
     ev = ev.withColumn("st", F.when(F.col("is_first"), F.col("s0")).otherwise(settled))
-    changes = _change_set(F.col("st"), in_scope, t, n, o)
-    return ev.withColumns({"changes": changes}).withColumns(
+    flags = _change_flags(F.col("st"), in_scope, t, n, o)
+    return ev.withColumns(
         {
-            "writes": F.size("changes") > 0,
-            "after": F.coalesce(_first_of(F.col("changes")), F.col("st")),
+            "changes": _codes(flags),
+            "writes": flags[0] | flags[1] | flags[2],
+            "after": _after(F.col("st"), flags),
         }
     )
 
