@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import JOB_CREATED_BY, KEY, STATE_COLUMNS, TERMINATION_VALUES
+from ..sources.stores import RUN_BATCH, RUN_DATE, RUN_EVENT, run_month
 
 # State codes: the key has no stored row, or its status is claimed,
 # unclaimed, terminated, NULL, or some other text.
@@ -217,9 +218,9 @@ def replay_history(folded: DataFrame, rows: DataFrame) -> DataFrame:
     joined = recs.join(writes, ["batch_id", *KEY], "inner").withColumn("status", status_of(F.col("code")))
     return joined.select(
         *STATE_COLUMNS,
-        F.col("process_event_id").alias("run_event_id"),
-        F.col("batch_id").alias("run_batch_id"),
-        F.to_date(run_time(F.col("received_at"))).alias("run_date"),
+        F.col("process_event_id").alias(RUN_EVENT),
+        F.col("batch_id").alias(RUN_BATCH),
+        run_month(run_time(F.col("received_at"))).alias(RUN_DATE),
     )
 
 

@@ -7,7 +7,8 @@
   sponsor partition value is a copy of ``sponsor_id``, used for pruning
   only; the id itself stays a data column, so '007' and '' read back
   exactly as written.
-* :class:`HistoryLog` is the append-only change log, partitioned by run date.
+* :class:`HistoryLog` is the append-only change log, partitioned by the
+  month of the run.
   Each appended row carries the run's event id and roster file id, so a
   retried append can see what its first attempt already wrote.
 """
@@ -27,7 +28,7 @@ SPONSOR_PART = "sponsor_part"
 BUCKET = "key_bucket"
 RUN_EVENT = "run_event_id"
 RUN_BATCH = "run_batch_id"
-RUN_DATE = "run_date"
+RUN_DATE = "run_month"
 LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 
@@ -174,6 +175,11 @@ class StatusStore:
         return True
 
 
+def run_month(run_ts: F.Column) -> F.Column:
+    """The history partition of a run: the first day of its month."""
+    return F.trunc(F.to_date(run_ts), "month")
+
+
 class HistoryLog:
     """Append-only change log with the 12 state columns plus run tags.
 
@@ -226,7 +232,7 @@ class HistoryLog:
         """Rows an earlier attempt of the same run already appended."""
         return (
             self._stored()
-            .where(F.col(RUN_DATE) == F.to_date(run_ts))
+            .where(F.col(RUN_DATE) == run_month(run_ts))
             .where(F.col(RUN_EVENT) == F.lit(event_id))
             .where(F.col(RUN_BATCH).eqNullSafe(F.lit(batch_id).cast("bigint")))
             .select(*STATE_COLUMNS)
@@ -244,7 +250,7 @@ class HistoryLog:
             *STATE_COLUMNS,
             F.lit(event_id).alias(RUN_EVENT),
             F.lit(batch_id).cast("bigint").alias(RUN_BATCH),
-            F.to_date(run_ts).alias(RUN_DATE),
+            run_month(run_ts).alias(RUN_DATE),
         )
         return append_rows(tagged, self.path, [RUN_DATE])
 
@@ -253,6 +259,8 @@ class HistoryLog:
         once), leaving out rows those runs already logged. A caller that
         knows no attempt of these runs can have appended anything yet may
         skip that check."""
+        # Spread by run so each task writes few month folders.
+        tagged = tagged.repartition(RUN_DATE, RUN_BATCH)
         if not check_logged:
             return append_rows(tagged, self.path, [RUN_DATE])
         runs = tagged.select(RUN_EVENT, RUN_BATCH, RUN_DATE).distinct()
