@@ -148,6 +148,8 @@ class StatusStore:
         reads the files it replaces.
         """
         winners = self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS)))
+        # The touched partition list is bounded by sponsors x buckets, not by
+        # the data, so it may come to the driver and be broadcast.
         touched = [(r[0], r[1]) for r in winners.select(SPONSOR_PART, BUCKET).distinct().collect()]
         if not touched:
             return False
