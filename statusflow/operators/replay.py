@@ -152,17 +152,22 @@ def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "month"
     ``chunk=None`` keeps each key's events in one window partition.
     """
     stored = state.select(*KEY, F.col("status").alias("stored_status"), F.lit(True).alias("stored"))
-    first = events.groupBy(*KEY).agg(F.min(F.struct(*ORDER)).alias("first"))
+    chunk_col = F.date_trunc(chunk, F.col("received_at")) if chunk else F.timestamp_seconds(F.lit(0))
+    events = events.withColumn("chunk", chunk_col)
+    # A key's first event is the first of its earliest chunk; the earliest
+    # chunk is a plain min, aggregated on the map side.
+    first = events.groupBy(*KEY).agg(F.min("chunk").alias("first_chunk"))
     per_key = first.join(stored, KEY, "left").select(
-        *KEY, "first", state_code(F.col("stored_status"), F.coalesce(F.col("stored"), F.lit(False))).alias("s0")
+        *KEY, "first_chunk", state_code(F.col("stored_status"), F.coalesce(F.col("stored"), F.lit(False))).alias("s0")
     )
     in_scope = F.col("sponsor_id") == F.col("file_sponsor_id")
     t, n, o = F.col("has_t"), F.col("has_n"), F.col("has_o")
-    is_first = F.struct(*ORDER) == F.col("first")
-    chunk_col = F.date_trunc(chunk, F.col("received_at")) if chunk else F.timestamp_seconds(F.lit(0))
-    ev = events.join(per_key, KEY, "inner").withColumns(
-        {"in_scope": in_scope, "is_first": is_first, "chunk": chunk_col}
-    )
+    ev = events.join(per_key, KEY, "inner").withColumn("in_scope", in_scope)
+    if chunk:
+        ev = ev.repartition(*KEY, "chunk")
+    local = Window.partitionBy(*KEY, "chunk").orderBy(*ORDER)
+    ev = ev.withColumn("is_first", (F.col("chunk") == F.col("first_chunk")) & (F.row_number().over(local) == 1))
+    is_first = F.col("is_first")
     first_after = _after(F.col("s0"), _change_flags(F.col("s0"), in_scope, t, n, o))
     # On settled states every event sets a constant, leaves the state alone
     # or toggles it; a key's first event sets the state its rules give.
@@ -174,12 +179,12 @@ def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "month"
     )
     toggle = F.when(~is_first & in_scope & t & n, 1).otherwise(0)
     ev = ev.withColumns({"fc": const, "fk": toggle})
-    if chunk:
-        ev = ev.repartition(*KEY, "chunk")
     ev = _prefixes(ev, [*KEY, "chunk"], ORDER, "fc", "fk", "local")
     if chunk:
-        chunks = ev.groupBy(*KEY, "chunk").agg(F.max(F.struct(*ORDER, "local_ci", "local_ki")).alias("end"))
-        chunks = chunks.select(*KEY, "chunk", F.col("end.local_ci").alias("cc"), F.col("end.local_ki").alias("ck"))
+        # A chunk's composite is the running composite at its last event.
+        whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ev = ev.withColumns({"cc": F.last("local_ci").over(whole), "ck": F.last("local_ki").over(whole)})
+        chunks = ev.select(*KEY, "chunk", "cc", "ck").distinct()
         chunks = _prefixes(chunks, KEY, ["chunk"], "cc", "ck", "enter").select(*KEY, "chunk", "enter_c", "enter_k")
         ev = ev.join(chunks, [*KEY, "chunk"], "inner")
         entering = _settle(F.col("enter_c"), F.col("enter_k") + F.col("local_k"))
