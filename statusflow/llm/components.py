@@ -1,0 +1,46 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statusflow.session import snapshot
+
+
+def _hook(edges: DataFrame, upward: bool) -> DataFrame:
+    """Link each node's larger neighbours (``upward``), or the node and its
+    smaller neighbours, to the smallest node among them and itself."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both if upward else both.filter("b < a")
+    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    moved = near.join(least, "a")
+    if upward:
+        linked = moved.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        linked = moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            least.select("a", F.col("m").alias("b"))
+        )
+    return linked.filter("a <> b").distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (the smallest node it can reach) of every
+    node of ``edges``, a table of node pairs ``a``, ``b``.
+
+    Alternates linking larger and smaller neighbours to the smallest one until
+    every component is a star. A node with very many neighbours is combined
+    before it is shuffled; the number of passes grows with the logarithm of
+    the longest path. Repeated edges and edges of a node to itself do no harm.
+    """
+    now = snapshot(edges.select("a", "b").filter("a <> b").distinct(), "edges")
+    mark = None
+    while True:
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == mark or not state[0]:
+            break
+        mark = state
+        now = snapshot(_hook(_hook(now, upward=True), upward=False), "edges")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        now.select("b", "b").distinct()
+    )
