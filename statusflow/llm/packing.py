@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from statusflow.session import snapshot
+
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -82,20 +84,24 @@ def pack(
     spark = docs.sparkSession
     places = ("n_tokens", "bucket_bound", "batch_id", "slot", "over_budget")
     rows = docs.drop(*places).withColumn("n_tokens", F.coalesce(length, F.lit(0)).cast("long"))
-    # Packed lengths are at least 1: an empty text still takes a place.
-    padded = rounded_length(F.greatest(F.col("n_tokens"), F.lit(1)))
-    histogram = rows.groupBy(padded.alias("padded")).agg(F.count("*").alias("n")).toPandas().sort_values("padded")
-    bounds = optimal_bounds(histogram["padded"].to_numpy(), histogram["n"].to_numpy(), buckets)
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bound = F.lit(None).cast("long")
-    for b in reversed(bounds):
-        bound = F.when(padded <= b, F.lit(b).cast("long")).otherwise(bound)
     # A bucket may hold most rows, so rows are numbered in slices of a bucket
     # by a hash of the id, each slice starting where those before it end.
-    rows = rows.withColumn("bucket_bound", bound).withColumn(
-        "slot", F.pmod(F.xxhash64(id_col), F.lit(slices)).cast("long")
-    )
-    sizes = rows.groupBy("bucket_bound", "slot").agg(F.count("*").alias("n"))
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64(id_col), F.lit(slices)).cast("long"))
+    # Packed lengths are at least 1: an empty text still takes a place.
+    padded = rounded_length(F.greatest(F.col("n_tokens"), F.lit(1)))
+    counted = snapshot(rows.groupBy(padded.alias("padded"), "slot").agg(F.count("*").alias("n")), "lengths")
+    histogram = counted.groupBy("padded").agg(F.sum("n").alias("n")).toPandas().sort_values("padded")
+    bounds = optimal_bounds(histogram["padded"].to_numpy(), histogram["n"].to_numpy(), buckets) or [1]
+
+    def bound_of(size: Column) -> Column:
+        bound = F.lit(bounds[-1]).cast("long")
+        for b in reversed(bounds[:-1]):
+            bound = F.when(size <= b, F.lit(b).cast("long")).otherwise(bound)
+        return bound
+
+    rows = rows.withColumn("bucket_bound", bound_of(F.col("n_tokens")))
+    sizes = counted.groupBy(bound_of(F.col("padded")).alias("bucket_bound"), "slot").agg(F.sum("n").alias("n"))
     before = Window.partitionBy("bucket_bound").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket_bound", "slot", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("batch_id"))
     within = Window.partitionBy("bucket_bound", "slot").orderBy(id_col, "n_tokens")

@@ -16,6 +16,7 @@ from statusflow.llm.quality import judge_quality
 from statusflow.llm.secrets import BASE_KINDS, joined, scan_secrets
 from statusflow.llm.tables import read
 from statusflow.llm.tokens import token_counts
+from statusflow.session import snapshot
 
 MODEL = "piece_bpe_32k.model"
 
@@ -27,8 +28,8 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bucket, batch and slot of each document."""
-    docs = read(spark, tables_dir, "documents")
-    return pack(docs, word_count()).select("doc_id", "n_tokens", "bucket_bound", "batch_id", "slot", "over_budget")
+    lengths = read(spark, tables_dir, "documents").select("doc_id", word_count().alias("length"))
+    return pack(snapshot(lengths, "word-counts"), F.col("length")).select("doc_id", "n_tokens", "bucket_bound", "batch_id", "slot", "over_budget")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
