@@ -62,6 +62,28 @@ def word_parity(line: Column) -> Column:
     )
 
 
+def without_shared_ends(left: Column, right: Column) -> Column:
+    """Struct of ``left`` and ``right`` without the start and the end they
+    have in common, which no least edit touches. Steps of halving size take
+    off an end of any length under 2**21 characters; more is merely kept."""
+    steps = F.array(*[F.lit(1 << k) for k in range(20, -1, -1)])
+
+    def shorter(state: Column, n: Column, front: bool) -> Column:
+        x, y = state["left"], state["right"]
+        if front:
+            same = F.substring(x, F.lit(1), n) == F.substring(y, F.lit(1), n)
+            cut = [F.substring(s, n + 1, F.length(s)) for s in (x, y)]
+        else:
+            same = F.right(x, n) == F.right(y, n)
+            cut = [F.left(s, F.length(s) - n) for s in (x, y)]
+        fits = F.least(F.length(x), F.length(y)) >= n
+        return F.when(fits & same, F.struct(cut[0].alias("left"), cut[1].alias("right"))).otherwise(state)
+
+    start = F.struct(left.alias("left"), right.alias("right"))
+    ahead = F.aggregate(steps, start, lambda state, n: shorter(state, n, True))
+    return F.aggregate(steps, ahead, lambda state, n: shorter(state, n, False))
+
+
 def within_edits(left: Column, right: Column, edits: int) -> Column:
     """Whether two strings are at most ``edits`` insertions, deletions and
     substitutions apart.
@@ -71,40 +93,43 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     step reads a character of ``right`` and moves all diagonals at once.
     """
     width = 2 * edits + 1
-    chars, others = F.split(left, ""), F.split(right, "")
-    zero, full = F.lit(0), F.lit((1 << width) - 1)
-
-    def close(bits: Column) -> Column:
-        return bits.bitwiseAND(full)
-
-    def up(bits: Column) -> Column:
-        return F.shiftleft(bits, 1)
-
-    # Before reading anything, d errors can drop up to d characters of left.
+    full = F.lit((1 << width) - 1)
+    # Before reading anything, d errors can leave out up to d characters of left.
     start = F.struct(
-        F.lit(0).alias("at"), *[F.lit(sum(1 << (edits + j) for j in range(d + 1))).alias(f"r{d}") for d in range(edits + 1)]
+        F.split(left, "").alias("chars"),
+        F.lit(0).alias("at"),
+        F.array(*[F.lit(sum(1 << (edits + j) for j in range(d + 1))) for d in range(edits + 1)]).alias("errors"),
     )
 
     def step(state: Column, char: Column) -> Column:
-        same = zero
+        same = F.lit(0)
         for b in range(width):
-            place = state["at"] + b - edits + 1
-            hit = (place >= 1) & (F.get(chars, place - 1) == char)
-            same = same.bitwiseOR(F.when(hit, F.lit(1 << b)).otherwise(zero))
-        new: list[Column] = []
-        for d in range(edits + 1):
-            bits = state[f"r{d}"].bitwiseAND(same)
-            if d:
-                old = state[f"r{d - 1}"]
-                # a changed character, one only in right, one only in left
-                bits = bits.bitwiseOR(old).bitwiseOR(F.shiftright(old, 1)).bitwiseOR(up(new[d - 1]))
-            new.append(close(bits))
-        return F.struct((state["at"] + 1).alias("at"), *[bits.alias(f"r{d}") for d, bits in enumerate(new)])
-
-    end = F.length(left) - F.length(right) + edits  # the diagonal that uses up both
-    last = F.aggregate(others, start, step, lambda s: s[f"r{edits}"])
-    return (F.abs(F.length(left) - F.length(right)) <= edits) & (
-        F.call_function("shiftright", last, F.greatest(end, zero)).bitwiseAND(1) == 1
+            place = state["at"] + b - edits
+            hit = (place >= 0) & (F.get(state["chars"], place) == char)
+            same = same.bitwiseOR(F.when(hit, F.lit(1 << b)).otherwise(F.lit(0)))
+
+        def errors(same: Column) -> Column:
+            new = [state["errors"][0].bitwiseAND(same)]
+            for d in range(1, edits + 1):
+                old = state["errors"][d - 1]
+                # no edit, a changed character, one only in right, one only in left
+                bits = state["errors"][d].bitwiseAND(same).bitwiseOR(old).bitwiseOR(F.shiftright(old, 1))
+                new.append(bits.bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(full))
+            return F.array(*new)
+
+        return F.struct(
+            state["chars"].alias("chars"),
+            (state["at"] + 1).alias("at"),
+            F.transform(F.array(same), errors)[0].alias("errors"),  # same is computed once
+        )
+
+    apart = F.length(left) - F.length(right)
+    last = F.aggregate(F.split(right, ""), start, step, lambda s: s["errors"][edits])
+    end = F.greatest(apart + edits, F.lit(0))  # the diagonal that uses up both
+    reached = F.call_function("shiftright", last, end).bitwiseAND(1) == 1
+    # An empty string splits into one empty character, so it is judged by length.
+    return F.when(F.least(F.length(left), F.length(right)) == 0, F.abs(apart) <= edits).otherwise(
+        (F.abs(apart) <= edits) & reached
     )
 
 
@@ -134,7 +159,8 @@ def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     texts = snapshot(lines.join(wanted, "line_id", "left_semi").select("line_id", "line"), "line-texts")
     left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("left"))
     right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("right"))
-    return pairs.join(left, "a").join(right, "b").filter(within_edits(F.col("left"), F.col("right"), edits)).select("a", "b")
+    rest = pairs.join(left, "a").join(right, "b").select("a", "b", without_shared_ends(F.col("left"), F.col("right")).alias("rest"))
+    return rest.filter(within_edits(F.col("rest.left"), F.col("rest.right"), edits)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, edits: int) -> DataFrame:
