@@ -25,18 +25,17 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 COUNTS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_capitals", "n_marks", "n_digits", "n_distinct", "n_lines",
+    "n_capitals", "n_marks", "n_digits", "n_lines",
 ]
 
 #: Name -> numerator and denominator of each statistic that rules may use.
+#: None of them shifts with the length or the language of a clean text.
 RATIOS = {
     "symbols_per_char": ("n_symbols", "word_chars"),
     "capitals_per_char": ("n_capitals", "word_chars"),
     "marks_per_char": ("n_marks", "word_chars"),
     "digits_per_char": ("n_digits", "word_chars"),
-    "chars_per_word": ("word_chars", "n_words"),
     "repeated_words": ("n_repeat_words", "n_words"),
-    "distinct_words": ("n_distinct", "n_words"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
 }
 
@@ -58,7 +57,7 @@ def text_counts(text: bytes) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
         len(words), chars, int(seen[list(SYMBOLS)].sum()), len(lines) - len(set(lines)), repeated,
-        int(seen[65:91].sum()), int(seen[33] + seen[63]), int(seen[48:58].sum()), len(np.unique(words)), len(lines),
+        int(seen[65:91].sum()), int(seen[33] + seen[63]), int(seen[48:58].sum()), len(lines),
     )
 
 
@@ -130,8 +129,9 @@ def learn_rules(
     """Rules that reject ``bad`` rows, in order; each a list of thresholds.
 
     ``stats`` has a value per row for each name in ``RATIOS``. Every third row
-    is held out for pruning. Learning stops when the next rule is right on
-    less than ``precision`` of the held-out rows it covers, or covers none.
+    is held out for pruning. A rule that is right on less than ``precision``
+    of the held-out rows it covers, or covers none, is dropped, and the rows
+    it covers are left to no other rule. ``most`` rules are tried.
     """
     rules: list[list[Test]] = []
     left = np.ones(len(bad), dtype=bool)
@@ -140,7 +140,9 @@ def learn_rules(
     def part(rows: np.ndarray) -> dict[str, np.ndarray]:
         return {name: column[rows] for name, column in stats.items()}
 
-    while len(rules) < most and (left & bad & ~held_out).any():
+    for _ in range(most):
+        if not (left & bad & ~held_out).any():
+            break
         rule = _grow(part(left & ~held_out), bad[left & ~held_out], steps)
         check, truth = part(left & held_out), bad[left & held_out]
 
@@ -153,9 +155,8 @@ def learn_rules(
             break
         rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=worth)
         hit = _covered(rule, check)
-        if not hit.any() or truth[hit].mean() < precision:
-            break
-        rules.append(rule)
+        if hit.any() and truth[hit].mean() >= precision:
+            rules.append(rule)
         left &= ~_covered(rule, stats)
     return rules
 
