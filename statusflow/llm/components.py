@@ -24,6 +24,13 @@ def _hook(edges: DataFrame, upward: bool) -> DataFrame:
     return linked.filter("a <> b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one edge, to a node that is no ``a`` itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return nodes.filter("up > 1 or (up = 1 and n > 1)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node it can reach) of every
     node of ``edges``, a table of node pairs ``a``, ``b``.
@@ -34,12 +41,7 @@ def components(edges: DataFrame) -> DataFrame:
     the longest path. Repeated edges and edges of a node to itself do no harm.
     """
     now = snapshot(edges.select("a", "b").filter("a <> b").distinct(), "edges")
-    mark = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == mark or not state[0]:
-            break
-        mark = state
+    while not _all_stars(now):
         now = snapshot(_hook(_hook(now, upward=True), upward=False), "edges")
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select("b", "b").distinct()

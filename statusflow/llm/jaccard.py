@@ -27,7 +27,8 @@ from statusflow.session import snapshot
 
 BAND_STEP = 1.5  # each size band reaches this many times as far as the last
 SMALL_SET = 128  # sets up to this size enumerate subsets of parts
-WORDS_OF_BITS = 8  # 64-bit words of the parity sketch
+WORDS_OF_BITS = 16  # 64-bit words of the parity sketch
+BLOCK_SHINGLES = 300_000  # shingles of a block of sets that are compared with each other
 
 
 class Band:
@@ -87,8 +88,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 def set_id(shingles: np.ndarray) -> int:
     """An id of the whole set, equal for equal sets."""
-    total = np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)[-1:]
-    return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
+    return int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -161,42 +161,103 @@ def _merged(make, rows: int = 50_000):
 
 
 def stored_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``set_id``, ``size``, ``shingles`` and parity sketch of each row."""
+    """``set_id``, ``size``, ``shingles``, ``part`` (those in the first eighth
+    of the hash range) and parity sketch of each row."""
     bits = [f"b{i}" for i in range(WORDS_OF_BITS)]
 
     def store(batches):
         schema = pa.schema(
-            [("set_id", pa.int64()), ("size", pa.int64()), ("shingles", pa.list_(pa.int64()))]
+            [("set_id", pa.int64()), ("size", pa.int64()), ("shingles", pa.list_(pa.int64())), ("part", pa.list_(pa.int64()))]
             + [(b, pa.int64()) for b in bits]
         )
         rows = (
-            (set_id(s), len(s), s.view(np.int64), *parity_sketch(s)) for _, s in _texts(batches, width) if len(s)
+            (set_id(s), len(s), s.view(np.int64), s[: np.searchsorted(s, np.uint64(1 << 61))].view(np.int64), *parity_sketch(s))
+            for _, s in _texts(batches, width)
+            if len(s)
         )
         yield from _batches(rows, schema, 500)
 
-    return docs.mapInArrow(store, "set_id long, size long, shingles array<long>, " + ", ".join(f"{b} long" for b in bits))
+    return docs.mapInArrow(store, "set_id long, size long, shingles array<long>, part array<long>, " + ", ".join(f"{b} long" for b in bits))
 
 
-def _can_link(percent: int) -> Column:
+def _apart(words: int = WORDS_OF_BITS) -> Column:
+    """Number of bits in which the first words of the sketches of x and y differ."""
+    return sum((F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(words)), F.lit(0))
+
+
+def _can_link(percent: int, words: int = WORDS_OF_BITS) -> Column:
     """Whether sizes and sketches of sets x and y leave a link possible."""
-    apart = sum((F.bit_count(F.col(f"x.b{i}").bitwiseXOR(F.col(f"y.b{i}"))) for i in range(WORDS_OF_BITS)), F.lit(0))
-    return apart * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    return _apart(words) * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, column: str, percent: int) -> DataFrame:
+    """Those pairs of set ids that differ in few enough shingles of a column."""
+    ends = small_side(snapshot(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "ends"))
+    near = sets.select("set_id", "size", column).join(ends, "set_id", "left_semi")
+    x, y = near.alias("x"), near.alias("y")
+    apart = F.size(f"x.{column}") + F.size(f"y.{column}") - 2 * F.size(F.array_intersect(f"x.{column}", f"y.{column}"))
+    return (
+        pairs.join(x, F.col("a") == F.col("x.set_id"))
+        .join(y, F.col("b") == F.col("y.set_id"))
+        .filter(apart * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent))
+        .select("a", "b")
+    )
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` of set ids whose sets are similar enough."""
-    small = sets.drop("shingles")
-    likely = (
-        pairs.join(small.alias("x"), F.col("a") == F.col("x.set_id"))
-        .join(small.alias("y"), F.col("b") == F.col("y.set_id"))
-        .filter(_can_link(percent))
-        .select("a", "b")
+    """Those pairs ``a``, ``b`` of set ids whose sets are similar enough. Most
+    others already differ too much in a part of their shingles, so whole sets
+    travel for few pairs."""
+    return _similar(snapshot(_similar(pairs, sets, "part", percent), "likely"), sets, "shingles", percent)
+
+
+def spanning_links(sets: list[np.ndarray], right: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join what similar pairs join, none needless. Pairs are made
+    of a set not marked ``right`` and one that is, or if none is, of any two."""
+    sizes = np.array([len(s) for s in sets])
+    left = np.flatnonzero(~right)
+    values, owner = np.concatenate([sets[i] for i in left]), np.repeat(left, sizes[left])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    group, links = np.arange(len(sets)), []
+    for j in np.flatnonzero(right) if right.any() else left:
+        low = np.searchsorted(values, sets[j], "left")
+        n = np.searchsorted(values, sets[j], "right") - low
+        found = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        both = np.bincount(found, minlength=len(sets))
+        for i in np.flatnonzero((both * (100 + percent) >= percent * (sizes + sizes[j])) & (group != group[j])):
+            if group[i] != group[j]:
+                group[group == group[i]] = group[j]
+                links.append((int(i), int(j)))
+    return links
+
+
+def links_in_clusters(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Links between all sets of each cluster (``node``, ``component``).
+
+    A cluster is dealt into blocks of bounded size, and every two blocks are
+    compared in a task of their own, which returns spanning links only.
+    """
+    placed = sets.select("set_id", "size", "shingles").join(small_side(clusters), F.col("set_id") == F.col("node"))
+    sizes = placed.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = placed.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = dealt.select("component", "block", "set_id", "shingles", other.alias("other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("set_id").to_numpy()
+        lists = table.column("shingles").combine_chunks()
+        found = [x.values.to_numpy() for x in lists]
+        right = (table.column("block").to_numpy() > table.column("low").to_numpy())
+        links = spanning_links(found, right, percent)
+        return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
+
+    return (
+        pairs.withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .groupBy("component", "low", "high")
+        .applyInArrow(compare, "a long, b long")
     )
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - both
-    return snapshot(likely, "likely").join(left, "a").join(right, "b").filter(both * 100 >= union * percent).select("a", "b")
 
 
 def similar_groups(
@@ -225,40 +286,53 @@ def similar_groups(
         .filter("set_id <> before and set_id <> first"),
         "shared",
     )
-    near = shared.select(F.col("first").alias("a"), F.col("set_id").alias("b")).union(
-        shared.select(F.col("before").alias("a"), F.col("set_id").alias("b"))
-    )
-    near = snapshot(near.distinct(), "pairs")
-    wanted = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
+    pairs = shared.select(F.explode(F.array("first", "before")).alias("a"), F.col("set_id").alias("b")).distinct()
+    wanted = shared.select(F.explode(F.array("set_id", "first")).alias("set_id")).distinct()
     wanted = snapshot(first.join(wanted, "set_id", "left_semi").select("id"), "wanted")
-    sets = snapshot(stored_sets(rows.join(small_side(wanted), "id", "left_semi"), width).dropDuplicates(["set_id"]), "sets")
-    links = snapshot(verified(near, sets, percent), "links")
-    groups = snapshot(components(links), "groups")
-
-    # What is left to compare: sets that share a signature but are not yet in
-    # one component. Sketches rule out nearly all of them inside the join.
-    members = shared.select("signature", "set_id").union(shared.select("signature", F.col("first").alias("set_id")).distinct())
-    placed = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "signature", "set_id", F.coalesce("component", "set_id").alias("component")
-    )
-    open_ = (
-        placed.groupBy("signature")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .filter("low <> high and n > 2")
-        .select("signature")
-    )
-    rest = snapshot(placed.join(open_, "signature", "left_semi").join(sets.drop("shingles"), "set_id"), "rest")
-    x, y = rest.alias("x"), rest.alias("y")
+    sets = snapshot(stored_sets(rows.join(small_side(wanted), "id", "left_semi"), width), "sets")
+    sketches = sets.drop("shingles")
+    x, y = sketches.alias("x"), sketches.alias("y")
+    pairs = snapshot(
+        pairs.join(x, F.col("a") == F.col("x.set_id"))
+        .join(y, F.col("b") == F.col("y.set_id"))
+        .select(
+            "a", "b", _can_link(percent).alias("likely"),
+            # Roughly: half of their shingles in common, as far as bits can tell.
+            (_apart() <= F.least((F.col("x.size") + F.col("y.size")) * 0.35, F.lit(20 * WORDS_OF_BITS))).alias("alike"),
+        )
+        .filter("likely or alike"),
+        "pairs",
+    )
+
+    # Versions of one text may be very many, and most share signatures. They
+    # are put in clusters, and a cluster is compared block by block.
+    clusters = snapshot(components(pairs.filter("alike")), "clusters")
+    links = links_in_clusters(sets, clusters, percent)
+
+    # Sets of different clusters: those named beside each other above (all, if
+    # at most three share a signature), and the rest of larger signatures.
+    cluster = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    ends = [cluster.select(F.col("set_id").alias(c), F.col("cluster").alias(f"{c}_cluster")) for c in "ab"]
+    named = pairs.filter("likely").join(ends[0], "a", "left").join(ends[1], "b", "left")
+    named = named.filter("a_cluster is null or b_cluster is null or a_cluster <> b_cluster").select("a", "b")
+    large = shared.groupBy("signature").agg(F.min("first").alias("first"), F.count("*").alias("n")).filter("n > 2")
+    members = shared.select("signature", "set_id").join(large.select("signature"), "signature", "left_semi")
+    members = members.union(large.select("signature", "first")).join(cluster, "set_id", "left")
+    members = members.withColumn("cluster", F.coalesce("cluster", "set_id"))
+    mixed = members.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter("low <> high")
+    # Half of each sketch is enough here and halves what is shuffled.
+    half = small_side(sketches.select("set_id", "size", *[f"b{i}" for i in range(WORDS_OF_BITS // 2)]), 200_000)
+    members = snapshot(members.join(mixed.select("signature"), "signature", "left_semi"), "members").join(half, "set_id")
+    x, y = members.alias("x"), members.alias("y")
     across = x.join(
         y,
         (F.col("x.signature") == F.col("y.signature"))
         & (F.col("x.set_id") < F.col("y.set_id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & _can_link(percent),
-    )
-    across = across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    more = verified(across, sets, percent)
-    groups = components(links.union(more))
+        & (F.col("x.cluster") != F.col("y.cluster"))
+        & _can_link(percent, WORDS_OF_BITS // 2),
+    ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+    across = named.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(across).distinct()
+    groups = components(links.union(verified(snapshot(across, "across"), sets, percent)))
 
     lowest = (
         first.join(groups, F.col("set_id") == F.col("node"))

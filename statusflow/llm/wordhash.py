@@ -82,4 +82,5 @@ def shingles(words: np.ndarray, width: int = 5) -> np.ndarray:
 
 def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     """The sorted distinct shingles of a text with letters A-Z lowered."""
-    return np.unique(shingles(word_hashes(text or b"", lower=True), width))
+    found = np.sort(shingles(word_hashes(text or b"", lower=True), width))
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
