@@ -94,9 +94,9 @@ RULES = [
 #: Every known sentence holds one of these; texts without any are not split.
 CUES = r"(?i)licen[sc]e|permission|redistribution|software|all rights reserved"
 
-#: A sentence ends at . ! ? ; or : before white space, or with its line or
-#: comment mark; "4.0" does not end one.
-SENTENCE_END = r"(?<=[.!?;:])\s+|[\r\n]+"
+#: A sentence ends at . ! ? ; or : before white space, or with its
+#: line; "4.0" and "Identifier:" do not end one.
+SENTENCE_END = r"(?<=[.!?;:])(?<!Identifier:)\s+|[\r\n]+"
 
 
 def sentence_ids(text: Column) -> Column:
