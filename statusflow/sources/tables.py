@@ -54,7 +54,18 @@ class Tables:
     root: str
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.root, name), TABLE_SCHEMAS.get(name))
+        """A table with its declared schema. A declared schema would fill in
+        columns a file lacks and hide others, so the file's own columns are
+        checked first."""
+        path, schema = table_path(self.root, name), TABLE_SCHEMAS.get(name)
+        if schema is not None:
+            own = read_table(self.spark, path)
+            if name == "member_feed":
+                check_feed(own)  # a column missing here stays missing for later checks
+                schema = T.StructType([f for f in schema.fields if f.name in own.columns])
+            elif missing := [f.name for f in schema.fields if f.name not in own.columns]:
+                raise ValueError(f"table {name} lacks column(s): {', '.join(missing)}")
+        return read_table(self.spark, path, schema)
 
     def member_status(self) -> DataFrame:
         return self.read("member_status").select(*STATE_COLUMNS)

@@ -9,7 +9,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from statusflow.schema import FEED_SCHEMA, STATE_SCHEMA, FeedSchemaError
+from statusflow.schema import FEED_SCHEMA, STATE_SCHEMA, FeedSchemaError, check_audit_columns
+from statusflow.session import scratch_path
 from statusflow.sources.tables import Tables, filtered_scan, load_feed_batch, sponsor_scope
 
 TS = dt.datetime(2024, 1, 1)
@@ -53,3 +54,13 @@ def test_feed_checks_name_the_columns(spark, data_root):
     with pytest.raises(FeedSchemaError, match="status"):
         load_feed_batch(feed.withColumn("status", F.lit(None)), 1)
     assert load_feed_batch(feed, -1).count() == 0
+
+
+@pytest.mark.parametrize("change", ["lacks is_terminated", "has status", "lacks cw_user_uuid"])
+def test_feed_files_are_checked_by_their_own_columns(spark, data_root, change):
+    feed = Tables(spark, f"{data_root}/sf0.001").member_feed().limit(20)
+    verb, column = change.split()
+    folder = scratch_path(spark, "feed")
+    (feed.withColumn(column, F.lit("claimed")) if verb == "has" else feed.drop(column)).write.parquet(f"{folder}/member_feed.parquet")
+    with pytest.raises(FeedSchemaError, match=column):
+        check_audit_columns(Tables(spark, folder).member_feed())
