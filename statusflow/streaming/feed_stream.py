@@ -16,6 +16,8 @@ files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,9 +39,22 @@ def read_landed(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
+class UnregisteredFileError(RuntimeError):
+    """Records landed before their file was registered."""
+
+
+def all_registered(batch: DataFrame, feed_runs: DataFrame) -> DataFrame:
+    """``feed_runs``, after checking that it names every file of the batch.
+    Failing leaves the micro-batch to be tried again; no record is lost."""
+    missing = batch.select("batch_id").distinct().join(feed_runs, "batch_id", "left_anti").limit(5).collect()
+    if missing:
+        raise UnregisteredFileError(f"files not registered yet: {[r[0] for r in missing]}")
+    return feed_runs
+
+
 def start_reconcile_stream(
     stream: DataFrame,
-    feed_runs: DataFrame,
+    feed_runs: Callable[[], DataFrame],
     replay: Replay,
     checkpoint: str,
     available_now: bool = True,
@@ -47,10 +62,12 @@ def start_reconcile_stream(
 ) -> StreamingQuery:
     """Reconcile landed files as they arrive. Each micro-batch is a replay
     step named after its epoch id. ``fail_after_history_in_epoch`` stops the
-    query right after that epoch's history append, to drill a restart."""
+    query right after that epoch's history append, to drill a restart.
+    ``feed_runs`` is called for each micro-batch, so that files registered
+    after the start are known."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = replay.file_rows(batch, feed_runs)
+        rows = replay.file_rows(batch, all_registered(batch, feed_runs()))
         replay.apply_step(
             f"epoch-{epoch_id:012d}", rows, fail_after_history=(epoch_id == fail_after_history_in_epoch)
         )
@@ -97,14 +114,20 @@ def quarantine_reason(file_sponsor: F.Column) -> F.Column:
 
 
 def start_quarantine(
-    stream: DataFrame, feed_runs: DataFrame, quarantine: str, accepted: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    feed_runs: Callable[[], DataFrame],
+    quarantine: str,
+    accepted: str,
+    checkpoint: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Split landed records into quarantined and accepted tables. Each
     micro-batch overwrites its own ``epoch_id`` partition of both, so a
-    re-run micro-batch replaces rather than repeats its rows."""
+    re-run micro-batch replaces rather than repeats its rows. ``feed_runs``
+    is called for each micro-batch."""
 
     def split(batch: DataFrame, epoch_id: int) -> None:
-        rows = with_file_sponsor(batch, feed_runs).withColumn("reason", quarantine_reason(F.col("file_sponsor_id")))
+        rows = with_file_sponsor(batch, all_registered(batch, feed_runs())).withColumn("reason", quarantine_reason(F.col("file_sponsor_id")))
         rows = rows.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).persist()
         try:
             bad = rows.where(F.col("reason").isNotNull()).select("batch_id", "record_no", *KEY, "reason", EPOCH)
