@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..operators.feed_checks import with_file_sponsor
 from ..operators.replay import file_events, fold_events, replay_current, replay_history
-from ..schema import STATE_COLUMNS, check_feed
+from ..schema import STATE_COLUMNS, STATE_SCHEMA, check_feed
 from ..session import scratch_path, snapshot
 from ..sources.stores import HistoryLog, StatusStore, read_back
 from ..sources.tables import Tables
@@ -85,8 +85,8 @@ class Replay:
             replay_history(folded, step_rows).write.mode("overwrite").parquet(f"{staged}/history")
             replay_current(folded).write.mode("overwrite").parquet(f"{staged}/current")
             self._mark(step, "staged")
-        history = read_back(self.spark, f"{staged}/history", self.log.schema)
-        current = read_back(self.spark, f"{staged}/current")
+        history = self.spark.read.schema(self.log.schema).parquet(f"{staged}/history")
+        current = self.spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/current")
         self.log.append_tagged(history, check_logged=resumed)
         if fail_after_history:
             raise StepInterrupted(step)

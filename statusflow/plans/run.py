@@ -117,6 +117,10 @@ def reconcile(
         foreign = feed.where(F.col("sponsor_id").isNotNull() & (F.col("sponsor_id") != F.lit(params.sponsor_id)))
         if not foreign.isEmpty():
             raise ForeignSponsorError(f"feed for sponsor {params.sponsor_id!r} holds other sponsors' records")
+    if feed.isEmpty():  # nothing to look up, snapshot or write
+        resolved, changes, changed, current, history = plan_run(feed, scoped, params)
+        counts = run_counts(feed, scoped, resolved, changes, changed, params.sponsor_id)
+        return RunResult(resolved, changes, current, history, counts, False, False)
     # The lookup join runs once; everything the writes need comes from this
     # snapshot, taken before the first write changes the state it read.
     matched = snapshot(resolve_matched(match_stored(feed, scoped)))

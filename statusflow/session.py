@@ -22,6 +22,8 @@ def work_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="statusflow-")
         spark.conf.set(CHECKPOINT_CONF, base)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -22,13 +22,14 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators.changes import pick_winners
 from ..schema import KEY, STATE_COLUMNS, STATE_SCHEMA
-from ..session import snapshot
+from ..session import scratch_path, snapshot
 
 SPONSOR_PART = "sponsor_part"
 BUCKET = "key_bucket"
 RUN_EVENT = "run_event_id"
 RUN_BATCH = "run_batch_id"
 RUN_DATE = "run_month"
+OVERWRITE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("done", T.BooleanType())])
 LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 
@@ -100,7 +101,8 @@ class StatusStore:
         return F.pmod(F.xxhash64("platform_id"), F.lit(self.buckets)).cast("int")
 
     def _stored(self) -> DataFrame:
-        return read_back(self.spark, self.path, self.schema)
+        # A wrong path must fail: as an empty table it would make every member new.
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The whole table, 12 columns in stored order. Identifiers are read
@@ -147,7 +149,8 @@ class StatusStore:
         partitions are checkpointed before the overwrite, so the write never
         reads the files it replaces.
         """
-        winners = self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS)))
+        self._finish_overwrite()
+        winners = snapshot(self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS))), "winners")
         # The touched partition list is bounded by sponsors x buckets, not by
         # the data, so it may come to the driver and be broadcast.
         touched = [(r[0], r[1]) for r in winners.select(SPONSOR_PART, BUCKET).distinct().collect()]
@@ -172,14 +175,30 @@ class StatusStore:
             )
         )
         kept = stored.join(winners.select(*KEY), KEY, "left_anti")
-        merged = snapshot(kept.unionByName(winners))
-        self._write(merged, "overwrite")
+        path = scratch_path(self.spark, "merged")
+        kept.unionByName(winners).write.parquet(path)
+        self._log_overwrite(path, done=False)
+        self._finish_overwrite()
         return True
 
+    def _log_overwrite(self, path: str, done: bool) -> None:
+        entry = self.spark.createDataFrame([(path, done)], OVERWRITE_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_overwrites")
+
+    def _finish_overwrite(self) -> None:
+        """Write merged partitions that were logged but not yet put in place.
+        An overwrite removes a partition before the new one stands, so a stop
+        in between is repaired from the merged rows at the next upsert."""
+        log = read_back(self.spark, f"{self.path}/_overwrites", OVERWRITE_SCHEMA)
+        for row in log.groupBy("path").agg(F.max("done").alias("done")).where(~F.col("done")).collect():
+            self._write(self.spark.read.parquet(row["path"]), "overwrite")
+            self._log_overwrite(row["path"], done=True)
+
 
 def run_month(run_ts: F.Column) -> F.Column:
-    """The history partition of a run: the first day of its month."""
-    return F.trunc(F.to_date(run_ts), "month")
+    """The history partition of a run: the first day of its month in UTC,
+    whatever the session's time zone."""
+    return F.trunc(F.to_date(F.to_utc_timestamp(run_ts, F.current_timezone())), "month")
 
 
 class HistoryLog:
@@ -230,11 +249,12 @@ class HistoryLog:
         tagged.write.mode("overwrite").partitionBy(RUN_DATE).parquet(self.path)
         return self
 
-    def logged_for_run(self, event_id: str, batch_id: int | None, run_ts: F.Column) -> DataFrame:
-        """Rows an earlier attempt of the same run already appended."""
+    def logged_for_run(self, event_id: str, batch_id: int | None) -> DataFrame:
+        """Rows an earlier attempt of the same run already appended. A retry
+        may run in another month, so every month is searched; row-group
+        statistics skip what other runs wrote."""
         return (
             self._stored()
-            .where(F.col(RUN_DATE) == run_month(run_ts))
             .where(F.col(RUN_EVENT) == F.lit(event_id))
             .where(F.col(RUN_BATCH).eqNullSafe(F.lit(batch_id).cast("bigint")))
             .select(*STATE_COLUMNS)
@@ -247,7 +267,7 @@ class HistoryLog:
         after a failed attempt, adds nothing the second time."""
         # Appending never replaces files, so the difference can be computed
         # by the same job that appends to the folder it reads.
-        missing = rows.select(*STATE_COLUMNS).exceptAll(self.logged_for_run(event_id, batch_id, run_ts))
+        missing = rows.select(*STATE_COLUMNS).exceptAll(self.logged_for_run(event_id, batch_id))
         tagged = missing.select(
             *STATE_COLUMNS,
             F.lit(event_id).alias(RUN_EVENT),

@@ -124,3 +124,46 @@ def test_two_runs_of_a_clean_file_change_nothing_the_second_time(spark, data_roo
     second = reconcile(clean, store, log, params)
     assert second.counts.collect()[0].changes == 0
     assert set(STATE_COLUMNS) <= set(store.read().columns)
+
+
+def test_history_retry_in_another_month_and_zone_adds_nothing(spark):
+    log = HistoryLog(spark, scratch_path(spark, "history"))
+    rows = _state(spark, [("p1", "S", "m", "claimed"), ("p2", "S", "m", None)])
+    first = F.timestamp_micros(F.lit(to_micros(dt.datetime(2024, 1, 31, 23, 30))))
+    assert log.append_run(rows, "e1", 1, first) is True
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert log.append_run(rows, "e1", 1, first) is False
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert log.append_run(rows, "e1", 1, F.timestamp_micros(F.lit(to_micros(dt.datetime(2024, 2, 1, 1))))) is False
+    assert log.read().count() == 2
+
+
+def test_missing_state_table_fails_before_history_is_written(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    batch_id = t.feed_runs().first()["batch_id"]
+    log = HistoryLog(spark, scratch_path(spark, "history"))
+    store = StatusStore(spark, scratch_path(spark, "never-made"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        reconcile(t.feed_batch(batch_id), store, log, run_parameters(t.feed_runs(), batch_id))
+    assert log.read().count() == 0
+
+
+def test_upsert_recovers_from_a_stop_inside_the_overwrite(spark, monkeypatch):
+    stored = _state(spark, [("p1", "S", "m1", "claimed"), ("p2", "S", "m2", "claimed"), ("p3", "T", "m3", "claimed")])
+    store = StatusStore(spark, scratch_path(spark, "state"), buckets=1).initialize(stored)
+    change = _state(spark, [("p1", "S", "m1", "terminated")])
+    write = StatusStore._write
+
+    def stops_half_way(self, rows, mode):
+        write(self, rows.limit(0).union(rows.where("platform_id = 'p1'")), mode)  # p2 is gone for now
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(StatusStore, "_write", stops_half_way)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store.upsert(change)
+    monkeypatch.setattr(StatusStore, "_write", write)
+    StatusStore(spark, store.path).upsert(change)
+    assert {(r.platform_id, r.status) for r in store.read().collect()} == {("p1", "terminated"), ("p2", "claimed"), ("p3", "claimed")}
