@@ -8,7 +8,9 @@ DuckDB SQL over the tables registered as views under their own names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.status import termination_flag
@@ -29,6 +31,62 @@ DAY_MICROS = 86_400 * 1_000_000
 LATE_AFTER_DAYS = 30  # a record more than this many days older than its file is late
 
 
+def near_miss_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster keys that a run takes for new enrolments although a stored
+    member has the same key but for blanks at its ends or the case of A-Z.
+
+    One row per pair of a feed key and a stored row like it, with the number
+    of different records that carry the feed key. Keys with an empty part are
+    like no other.
+    """
+    t = Tables(spark, tables_dir)
+
+    def plain(name: str) -> Column:
+        return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+
+    state = t.member_status().where("platform_id is not null and sponsor_id is not null")
+    new = (
+        t.member_feed()
+        .where("platform_id is not null and sponsor_id is not null")
+        .select(*KEY, "batch_id", "record_no")
+        .distinct()
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("records"))
+        .join(state.select(*KEY), KEY, "left_anti")
+        .withColumns({"plain_platform": plain("platform_id"), "plain_sponsor": plain("sponsor_id")})
+        .where("plain_platform <> '' and plain_sponsor <> ''")
+    )
+    stored = state.select(
+        plain("platform_id").alias("plain_platform"),
+        plain("sponsor_id").alias("plain_sponsor"),
+        F.col("platform_id").alias("stored_platform_id"),
+        F.col("sponsor_id").alias("stored_sponsor_id"),
+        F.col("status").alias("stored_status"),
+    )
+    return new.join(stored, ["plain_platform", "plain_sponsor"]).select(
+        *KEY, "stored_platform_id", "stored_sponsor_id", "stored_status", "records"
+    )
+
+
+# Lower-casing by lower() would also change letters outside A-Z.
+NEAR_MISS_ENROLMENTS_SQL = """
+WITH new AS (
+  SELECT platform_id, sponsor_id, count(DISTINCT (batch_id, record_no)) AS records
+  FROM member_feed f
+  WHERE platform_id IS NOT NULL AND sponsor_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM member_status m WHERE m.platform_id = f.platform_id AND m.sponsor_id = f.sponsor_id)
+  GROUP BY 1, 2
+)
+SELECT n.platform_id, n.sponsor_id, m.platform_id AS stored_platform_id, m.sponsor_id AS stored_sponsor_id,
+       m.status AS stored_status, n.records
+FROM new n JOIN member_status m
+  ON translate(trim(n.platform_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+   = translate(trim(m.platform_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+ AND translate(trim(n.sponsor_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+   = translate(trim(m.sponsor_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+WHERE trim(n.platform_id, ' ') <> '' AND trim(n.sponsor_id, ' ') <> ''"""
+
+
 def foreign_sponsor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose sponsor differs from the sponsor their file was
     submitted for; a run would write them into another sponsor's state."""

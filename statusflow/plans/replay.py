@@ -19,16 +19,21 @@ untouched. Both writes are idempotent, so repeating them adds nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.status import termination_flag
+from ..operators.changes import merge_current
 from ..operators.feed_checks import with_file_sponsor
 from ..operators.replay import file_events, fold_events, replay_current, replay_history
-from ..schema import STATE_COLUMNS, STATE_SCHEMA, check_feed
+from ..schema import KEY, STATE_COLUMNS, STATE_SCHEMA, check_feed
 from ..session import scratch_path, snapshot
-from ..sources.stores import HistoryLog, StatusStore, read_back
+from ..sources.stores import RUN_BATCH, HistoryLog, StatusStore, read_back
 from ..sources.tables import Tables
+from .run import reconcile_batch
 
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("phase", T.StringType())]
@@ -72,6 +77,10 @@ class Replay:
         """Apply one step's files (``step_rows`` from :meth:`file_rows`),
         unless the progress record says it is done. ``step_rows`` may be
         None when the step is known to be staged already."""
+        with self.store.claim():
+            self._apply_claimed(step, step_rows, fail_after_history)
+
+    def _apply_claimed(self, step: str, step_rows: DataFrame | None, fail_after_history: bool) -> None:
         progress = self._progress()
         if (step, "done") in progress:
             return
@@ -117,24 +126,94 @@ class StepInterrupted(RuntimeError):
     between the two writes."""
 
 
-def _replay_tables(spark: SparkSession, tables_dir: str, feed_runs: DataFrame, period: str | None) -> Replay:
+def open_replay(spark: SparkSession, tables_dir: str, period: str | None = None, work: str | None = None) -> Replay:
+    """A replay on tables that continue the stored ones. Both tables and the
+    progress record live in ``work`` (a new folder if None); naming the same
+    folder again goes on where the last call stopped."""
     t = Tables(spark, tables_dir)
-    store = StatusStore(spark, scratch_path(spark, "member_status")).initialize(t.member_status())
-    log = HistoryLog(spark, scratch_path(spark, "status_history"), earlier=t.status_history())
-    return Replay(spark, store, log, scratch_path(spark, "replay"), period)
+    work = (work or scratch_path(spark, "replay")).rstrip("/")
+    store = StatusStore(spark, f"{work}/member_status", earlier=t.member_status())
+    log = HistoryLog(spark, f"{work}/status_history", earlier=t.status_history())
+    replay = Replay(spark, store, log, work, period)
+    if ("tables", "done") not in replay._progress():
+        store.continue_from(t.member_status())
+        replay._mark("tables", "done")
+    return replay
+
 
+def reconcile_all_batches(
+    spark: SparkSession,
+    tables_dir: str,
+    period: str | None = None,
+    work: str | None = None,
+    stop_after_steps: int | None = None,
+) -> DataFrame:
+    """Apply every roster file in arrival order to a continuation of the
+    stored tables and return the current-state table it leaves.
 
-def reconcile_all_batches(spark: SparkSession, tables_dir: str, period: str | None = None) -> DataFrame:
-    """Apply every roster file in arrival order to a copy of the stored
-    tables and return the final current-state table. ``period`` splits the
-    files into resumable steps by arrival period ('month', 'week', ...);
-    ``None`` applies them all in one step."""
+    ``period`` splits the files into steps by arrival period ('month',
+    'week', ...); ``None`` applies them all in one step. With ``work``, a
+    later call with the same folder and period skips the finished steps.
+    ``stop_after_steps`` ends the call early.
+    """
     t = Tables(spark, tables_dir)
-    replay = _replay_tables(spark, tables_dir, t.feed_runs(), period)
-    replay.run(t.member_feed(), t.feed_runs())
+    replay = open_replay(spark, tables_dir, period, work)
+    replay.run(t.member_feed(), t.feed_runs(), stop_after_steps)
     return replay.store.read()
 
 
+def replay_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history rows that applying every roster file in arrival order
+    appends, each with its file's id, to audit a replay run by run. Nothing
+    is written to either table."""
+    t = Tables(spark, tables_dir)
+    rows = with_file_sponsor(t.member_feed(), t.feed_runs(), ["process_event_id", "received_at"])
+    history = replay_history(snapshot(fold_events(file_events(rows), t.member_status()), "folded"), rows)
+    return history.select(F.col(RUN_BATCH).alias("batch_id"), *STATE_COLUMNS)
+
+
+def most_terminating_file(feed: DataFrame, feed_runs: DataFrame) -> int:
+    """The file that flags the most records as terminated (ties to the
+    smallest id): the likeliest one to have been sent by mistake."""
+    flagged = feed.where(termination_flag(F.col("is_terminated"))).groupBy("batch_id").count()
+    ranked = feed_runs.select("batch_id").join(flagged, "batch_id", "left").fillna(0, "count")
+    return ranked.orderBy(F.col("count").desc(), "batch_id").first().batch_id
+
+
+def withdraw_roster_file(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Members whose status changes when a roster file is undone.
+
+    Terminations are sticky, so no later file can reinstate a member that a
+    faulty file terminated. All other files are applied again without it and
+    without its re-sends (files of the same event), to new tables that hold
+    the corrected state and log. Listed are keys whose status then differs or
+    whose row is gone. The default file is :func:`most_terminating_file`.
+    """
+    t = Tables(spark, tables_dir)
+    feed, runs = t.member_feed(), t.feed_runs()
+    if batch_id is None:
+        batch_id = most_terminating_file(feed, runs)
+    event = runs.where(F.col("batch_id") == batch_id).first().process_event_id
+    withdrawn = (F.col("batch_id") == batch_id) | F.col("process_event_id").eqNullSafe(F.lit(event)) & F.lit(event is not None)
+    corrected = open_replay(spark, tables_dir)
+    corrected.run(feed, runs.where(~withdrawn))
+
+    rows = corrected.file_rows(feed, runs)
+    written = replay_current(snapshot(fold_events(file_events(rows), t.member_status()), "folded"))
+    before = merge_current(t.member_status(), written).select(*KEY, F.col("status").alias("status_before"))
+    after = corrected.store.read().select(
+        *[F.col(k).alias(f"after_{k}") for k in KEY], F.col("status").alias("status_after"), F.lit(True).alias("present")
+    )
+    same_key = F.col("platform_id").eqNullSafe(F.col("after_platform_id")) & F.col("sponsor_id").eqNullSafe(
+        F.col("after_sponsor_id")
+    )
+    return (
+        before.join(after, same_key, "left")
+        .where(F.col("present").isNull() | ~F.col("status_before").eqNullSafe(F.col("status_after")))
+        .select(*KEY, "status_before", "status_after", F.col("present").isNull().alias("removed"))
+    )
+
+
 def latest_file_per_sponsor(feed_runs: DataFrame) -> DataFrame:
     """Each sponsor's most recently received file, ties to the larger id:
     a max over a struct, combined on the map side."""
@@ -147,20 +226,18 @@ def reconcile_latest_per_sponsor(spark: SparkSession, tables_dir: str) -> DataFr
     arrival order to a copy of the stored tables, in one step."""
     t = Tables(spark, tables_dir)
     runs = latest_file_per_sponsor(t.feed_runs())
-    replay = _replay_tables(spark, tables_dir, runs, None)
+    replay = open_replay(spark, tables_dir)
     replay.run(t.member_feed(), runs)
     return replay.store.read()
 
 
 def concurrent_sponsor_runs(spark: SparkSession, tables_dir: str, sponsor_id: str | None = None) -> DataFrame:
-    """Two runs submitted for one sponsor at the same time.
-
-    Parquet folders have no transactions, so two writers rewriting the same
-    sponsor partitions could interleave their reads and writes. Runs that
-    arrive together are therefore not written side by side: they are applied
-    as one replay step, in arrival order, which leaves the table exactly as
-    running them one after the other would. The test case is the two most
-    recent files of a sponsor (by default that of the latest file).
+    """Run two reconciliations for one sponsor at the same time: those of its
+    two most recent files (by default for the sponsor of the latest file).
+
+    Each run claims the table before it reads the state, so the second one to
+    come waits, and the table is left as running them one after the other in
+    either order would leave it.
     """
     t = Tables(spark, tables_dir)
     runs = t.feed_runs()
@@ -171,8 +248,13 @@ def concurrent_sponsor_runs(spark: SparkSession, tables_dir: str, sponsor_id: st
         .orderBy(F.col("received_at").desc(), F.col("batch_id").desc())
         .limit(2)
         .select("batch_id")
+        .collect()
     )
-    submitted = runs.join(pair, "batch_id", "left_semi")
-    replay = _replay_tables(spark, tables_dir, submitted, None)
-    replay.run(t.member_feed(), submitted)
-    return replay.store.read()
+    tables = open_replay(spark, tables_dir)
+
+    def one_run(batch_id: int) -> None:
+        reconcile_batch(spark, runs, t.member_feed(), tables.store, tables.log, batch_id)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(one_run, [r.batch_id for r in pair]))
+    return tables.store.read()

@@ -108,10 +108,18 @@ def reconcile(
     Records of another sponsor are resolved against this sponsor's state, as
     the job always has, and replace that sponsor's stored row; pass
     ``on_foreign_sponsor="fail"`` to refuse such a feed before any write.
+    Runs on one table that overlap take turns.
     """
     check_parameters(params.sponsor_id, params.event_id)
     check_feed(feed)
     check_audit_columns(feed)
+    with store.claim():
+        return _reconcile_claimed(feed, store, log, params, on_foreign_sponsor)
+
+
+def _reconcile_claimed(
+    feed: DataFrame, store: StatusStore, log: HistoryLog, params: RunParameters, on_foreign_sponsor: str
+) -> RunResult:
     scoped = store.scoped(params.sponsor_id)
     if on_foreign_sponsor == "fail":
         foreign = feed.where(F.col("sponsor_id").isNotNull() & (F.col("sponsor_id") != F.lit(params.sponsor_id)))

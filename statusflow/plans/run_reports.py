@@ -46,8 +46,8 @@ class RunInputs:
         return plan_run(self.feed, self.scoped, self.params)
 
     def state_store(self) -> StatusStore:
-        """A fresh copy of the current-state table to write into."""
-        return StatusStore(self.spark, scratch_path(self.spark, "member_status")).initialize(self.state)
+        """A new current-state table that continues the given one."""
+        return StatusStore(self.spark, scratch_path(self.spark, "member_status")).continue_from(self.state)
 
     def history_log(self) -> HistoryLog:
         """A new history log over the given history, to append to."""

@@ -15,6 +15,13 @@
 
 from __future__ import annotations
 
+import threading
+import time
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +62,45 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType = STATE_SCHEM
         return spark.createDataFrame([], schema)
 
 
+_THREAD_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
+@contextmanager
+def table_claim(spark: SparkSession, table: str, wait_seconds: float) -> Iterator[None]:
+    """Hold the only right to change a table folder.
+
+    Threads of one application wait for a lock, other applications for the
+    claim file, which is created only if absent. A job that was killed leaves
+    its file behind; later jobs then fail after ``wait_seconds``, naming it.
+    """
+    deadline = time.monotonic() + wait_seconds
+    lock = _THREAD_LOCKS[table]
+    if not lock.acquire(timeout=wait_seconds):
+        raise TimeoutError(f"another run still holds {table}")
+    try:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/_claim")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        while not _created(fs, path):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"another run still holds {table}; if none is alive, remove {path}")
+            time.sleep(0.5)
+        try:
+            yield
+        finally:
+            fs.delete(path, False)
+    finally:
+        lock.release()
+
+
+def _created(fs, path) -> bool:
+    try:
+        return fs.createNewFile(path)
+    except Py4JJavaError:
+        if fs.exists(path):  # another application was faster
+            return False
+        raise
+
+
 class StatusStore:
     """Current-state table, one row per (sponsor_id, platform_id).
 
@@ -63,13 +109,32 @@ class StatusStore:
     when the table is created and kept in the table's ``_layout`` record;
     left unset, it is sized from the largest sponsor so that a bucket holds
     about ``rows_per_bucket`` rows.
+
+    ``earlier`` is a state kept elsewhere that this table continues. It is
+    read in place; only partitions that an upsert touches are written here,
+    and from then on read from here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, rows_per_bucket: int = 4_000_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: int | None = None,
+        rows_per_bucket: int = 4_000_000,
+        earlier: DataFrame | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.rows_per_bucket = rows_per_bucket
         self._buckets = buckets
+        self.earlier = earlier
+
+    def claim(self, wait_seconds: float = 3600) -> AbstractContextManager[None]:
+        """The right to change this table. A run holds it from reading the
+        state to its last write, so runs that overlap take turns. It covers
+        all sponsors, as a roster file may hold records of another one."""
+        self._stored()  # fails if there is no table, which a claim would create
+        return table_claim(self.spark, self.path, wait_seconds)
 
     @property
     def buckets(self) -> int:
@@ -102,7 +167,12 @@ class StatusStore:
 
     def _stored(self) -> DataFrame:
         # A wrong path must fail: as an empty table it would make every member new.
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        if self.earlier is None:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        own = read_back(self.spark, self.path, self.schema)
+        moved = own.select(F.col(SPONSOR_PART).alias("moved_part"), F.col(BUCKET).alias("moved_bucket")).distinct()
+        same = F.col(SPONSOR_PART).eqNullSafe(F.col("moved_part")) & (F.col(BUCKET) == F.col("moved_bucket"))
+        return self._with_parts(self.earlier).join(moved, same, "left_anti").unionByName(own)
 
     def read(self) -> DataFrame:
         """The whole table, 12 columns in stored order. Identifiers are read
@@ -129,14 +199,24 @@ class StatusStore:
 
     def initialize(self, rows: DataFrame) -> "StatusStore":
         """Create the table from a snapshot with the 12 state columns."""
+        self._lay_out(rows)
+        self._write(self._with_parts(rows), "overwrite")
+        return self
+
+    def continue_from(self, rows: DataFrame) -> "StatusStore":
+        """Create the table as the continuation of a state kept elsewhere,
+        without copying it."""
+        self._lay_out(rows)
+        self.earlier = rows
+        return self
+
+    def _lay_out(self, rows: DataFrame) -> None:
         if self._buckets is None:
             largest = rows.groupBy("sponsor_id").count().agg(F.max("count")).collect()[0][0] or 0
             self._buckets = max(1, -(-largest // self.rows_per_bucket))
         self.spark.createDataFrame([(self._buckets,)], LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.path}/_layout"
         )
-        self._write(self._with_parts(rows), "overwrite")
-        return self
 
     def upsert(self, new_rows: DataFrame) -> bool:
         """Give each key of ``new_rows`` exactly one new row (see

@@ -42,6 +42,7 @@ QUERIES = {
     "termination_flag": (feed_reports.termination_flag_column, feed_reports.TERMINATION_FLAG_SQL),
     "termination_flag_values": (feed_reports.termination_flag_values, feed_reports.TERMINATION_FLAG_VALUES_SQL),
     "foreign_sponsor_rows": (feed_reports.foreign_sponsor_rows, feed_reports.FOREIGN_SPONSOR_ROWS_SQL),
+    "near_miss_enrolments": (feed_reports.near_miss_enrolments, feed_reports.NEAR_MISS_ENROLMENTS_SQL),
     "conflicting_feed_keys": (feed_reports.conflicting_feed_keys, feed_reports.CONFLICTING_FEED_KEYS_SQL),
     "feed_batch_quality": (feed_reports.feed_batch_quality, feed_reports.FEED_BATCH_QUALITY_SQL),
     "repeated_deliveries": (feed_reports.repeated_deliveries, feed_reports.REPEATED_DELIVERIES_SQL),

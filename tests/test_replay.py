@@ -4,11 +4,23 @@ losing work."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
-from statusflow.plans.replay import Replay, StepInterrupted, latest_file_per_sponsor
+from statusflow.plans.replay import (
+    Replay,
+    StepInterrupted,
+    concurrent_sponsor_runs,
+    latest_file_per_sponsor,
+    most_terminating_file,
+    reconcile_all_batches,
+    replay_history_rows,
+    withdraw_roster_file,
+)
 from statusflow.plans.run import reconcile
+from statusflow.schema import STATE_COLUMNS
 from statusflow.session import scratch_path
 from statusflow.sources.stores import RUN_EVENT, HistoryLog, StatusStore, read_back
 from statusflow.sources.tables import Tables, run_parameters
@@ -116,13 +128,61 @@ def test_replay_on_odd_rows(spark, data_root):
 
 
 def test_concurrent_runs_equal_serial_runs(spark, data_root):
-    from statusflow.plans.replay import concurrent_sponsor_runs
-
     d = f"{data_root}/sf0.001"
     t = Tables(spark, d)
-    got = concurrent_sponsor_runs(spark, d)
-    sponsor = t.feed_runs().orderBy(F.col("received_at").desc(), F.col("batch_id").desc()).first().sponsor_id
-    pair = t.feed_runs().where(F.col("sponsor_id") == sponsor).orderBy(
-        F.col("received_at").desc(), F.col("batch_id").desc()).limit(2)
-    want_store, _ = _one_run_at_a_time(spark, t, pair)
-    assert spark_rows(got) == spark_rows(want_store.read())
+    got = spark_rows(concurrent_sponsor_runs(spark, d))
+    latest = t.feed_runs().orderBy(F.col("received_at").desc(), F.col("batch_id").desc())
+    sponsor = latest.first().sponsor_id
+    pair = [r.batch_id for r in latest.where(F.col("sponsor_id") == sponsor).limit(2).collect()]
+    serial = []
+    for order in (pair, pair[::-1]):
+        store, log = _stores(spark, t)
+        for batch_id in order:
+            reconcile(t.feed_batch(batch_id), store, log, run_parameters(t.feed_runs(), batch_id))
+        serial.append(spark_rows(store.read()))
+    assert got in serial
+
+
+def test_second_claim_waits_for_the_first(spark, tables):
+    store, _ = _stores(spark, tables)
+    with store.claim():
+        with ThreadPoolExecutor(1) as pool, pytest.raises(TimeoutError):
+            pool.submit(lambda: store.claim(0.2).__enter__()).result()
+    with store.claim(0.2):
+        pass
+
+
+def test_public_replay_resumes_in_its_work_folder(spark, data_root, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    work = scratch_path(spark, "resumed")
+    whole = spark_rows(reconcile_all_batches(spark, d))
+    partly = spark_rows(reconcile_all_batches(spark, d, "quarter", work, stop_after_steps=1))
+    assert partly != whole
+    assert spark_rows(reconcile_all_batches(spark, d, "quarter", work)) == whole
+    monkeypatch.setattr(Replay, "apply_step", None)  # a finished step must not be applied again
+    assert spark_rows(reconcile_all_batches(spark, d, "quarter", work)) == whole
+
+
+def test_history_rows_are_those_the_replay_appends(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    work = scratch_path(spark, "logged")
+    reconcile_all_batches(spark, d, work=work)
+    log = HistoryLog(spark, f"{work}/status_history")
+    logged = log.appended().select(F.col("run_batch_id").alias("batch_id"), *STATE_COLUMNS)
+    assert spark_rows(replay_history_rows(spark, d)) == spark_rows(logged)
+
+
+def test_withdrawn_file_leaves_the_state_of_a_replay_without_it(spark, data_root, tables):
+    d = f"{data_root}/sf0.001"
+    runs, feed = tables.feed_runs(), tables.member_feed()
+    batch_id = most_terminating_file(feed, runs)
+    event = runs.where(F.col("batch_id") == batch_id).first().process_event_id
+    store, log = _stores(spark, tables)
+    Replay(spark, store, log, scratch_path(spark, "without"), None).run(feed, runs.where(F.col("process_event_id") != event))
+    before, after = (
+        {(r.platform_id, r.sponsor_id): r.status for r in df.collect()}
+        for df in (reconcile_all_batches(spark, d), store.read())
+    )
+    want = {(*k, s, after.get(k), k not in after) for k, s in before.items() if k not in after or after[k] != s}
+    got = [tuple(r) for r in withdraw_roster_file(spark, d).collect()]
+    assert len(got) == len(want) and set(got) == want and want
