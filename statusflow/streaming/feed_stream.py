@@ -20,12 +20,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.feed_checks import is_foreign, with_file_sponsor
 from ..operators.resolve import resolve_each_file
 from ..plans.replay import Replay
 from ..schema import FEED_SCHEMA, KEY
+from ..sources.stores import append_rows, read_back
 
 EPOCH = "epoch_id"
 
@@ -52,6 +54,35 @@ def all_registered(batch: DataFrame, feed_runs: DataFrame) -> DataFrame:
     return feed_runs
 
 
+class FileOrderError(RuntimeError):
+    """A micro-batch holds a file that should have been applied earlier."""
+
+
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("step", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def check_arrival_order(replay: Replay, step: str, files: DataFrame) -> None:
+    """Refuse files that arrived before, or are the same as, the last file of
+    an earlier micro-batch: the state they should have met is gone. The last
+    file of this micro-batch is then recorded under its step."""
+    spark = replay.spark
+    path = f"{replay.work}/arrivals"
+    arrival = F.struct("received_at", "batch_id")
+    earlier = read_back(spark, path, ARRIVALS_SCHEMA).where(F.col("step") != step)
+    last = earlier.agg(F.max(arrival).alias("last"))
+    late = files.crossJoin(F.broadcast(last)).where(arrival <= F.col("last")).select("batch_id").limit(5).collect()
+    if late:
+        raise FileOrderError(f"files landed after later ones were applied, or in parts: {[r[0] for r in late]}")
+    ends = files.agg(F.max(arrival).alias("last")).where("last is not null")
+    append_rows(ends.select(F.lit(step).alias("step"), "last.received_at", "last.batch_id"), path)
+
+
 def start_reconcile_stream(
     stream: DataFrame,
     feed_runs: Callable[[], DataFrame],
@@ -64,13 +95,16 @@ def start_reconcile_stream(
     step named after its epoch id. ``fail_after_history_in_epoch`` stops the
     query right after that epoch's history append, to drill a restart.
     ``feed_runs`` is called for each micro-batch, so that files registered
-    after the start are known."""
+    after the start are known. Files must land whole and in arrival order; how
+    micro-batches group them then makes no difference, and a micro-batch that
+    breaks the order fails before it writes (:class:`FileOrderError`)."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = replay.file_rows(batch, all_registered(batch, feed_runs()))
-        replay.apply_step(
-            f"epoch-{epoch_id:012d}", rows, fail_after_history=(epoch_id == fail_after_history_in_epoch)
-        )
+        step = f"epoch-{epoch_id:012d}"
+        runs = all_registered(batch, feed_runs())
+        check_arrival_order(replay, step, runs.join(batch.select("batch_id").distinct(), "batch_id", "left_semi"))
+        rows = replay.file_rows(batch, runs)
+        replay.apply_step(step, rows, fail_after_history=(epoch_id == fail_after_history_in_epoch))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
