@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statusflow.llm.tables import hashed_sample
+
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre search section "
@@ -206,7 +208,7 @@ def extract_main_text(pages: DataFrame, labelled: DataFrame, html_col: str = "ht
     feed. NULL, empty and wholly unrelated pages give an empty text; repeated
     rows are read one by one.
     """
-    sample = labelled.select("html", "labels").orderBy(F.xxhash64("html")).limit(sample_pages).collect()
+    sample = hashed_sample(labelled.select("html", "labels"), "html", sample_pages).collect()
     model = train((r["html"], r["labels"]) for r in sample)
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
     rows = pages.select(*kept, F.col(html_col).alias("text"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statusflow.llm.tables import small_side
+from statusflow.llm.tables import hashed_sample, small_side
 from statusflow.llm.wordhash import SPACE, shingles, word_hashes
 from statusflow.session import snapshot
 
@@ -193,9 +193,7 @@ def judge_quality(
     stats = snapshot(text_statistics(docs, id_col, text_col), "text-statistics")
     known = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, (F.col(label_col) == 0).alias("bad"))
     sample = (
-        stats.join(known, id_col)
-        .orderBy(F.xxhash64(id_col), id_col)
-        .limit(sample_rows)
+        hashed_sample(stats.join(known, id_col), id_col, sample_rows)
         .select("bad", *[ratio(name).alias(name) for name in RATIOS])
         .toPandas()
     )

@@ -20,6 +20,7 @@ from statusflow.llm.packing import optimal_bounds, pack, word_count
 from statusflow.llm.quality import judge_quality, keep_good, learn_rules, text_counts
 from statusflow.llm.quotes import link_conversations
 from statusflow.llm.secrets import joined, scan_secrets
+from statusflow.llm.tables import hashed_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string"
@@ -247,3 +248,12 @@ def test_main_text_of_unseen_pages(spark):
     pages = spark.createDataFrame([(i, h, "x") for i, (h, *_) in enumerate(unseen)] + [(98, None, "x"), (99, "", "x")], "page_id long, html string, text string")
     got = {r.page_id: r.text for r in extract_main_text(pages, labelled).collect()}
     assert got == {i: text for i, (*_, text) in enumerate(unseen)} | {98: "", 99: ""}
+
+
+def test_a_hashed_sample_is_the_same_however_rows_are_spread(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    lowest = {r[0] for r in rows.orderBy(F.xxhash64("doc_id")).limit(700).collect()}
+    for parts in (1, 40):
+        assert {r[0] for r in hashed_sample(rows.repartition(parts), "doc_id", 700).collect()} == lowest
+    assert hashed_sample(rows.limit(5), "doc_id", 700).count() == 5
+    assert hashed_sample(rows.limit(0), "doc_id", 700).count() == 0
