@@ -19,42 +19,64 @@ MARKS = r"^(?:[ \t]?>)+[ \t]?"
 INTRODUCTION = r"(?i)(?:\bwrote|\bschrieb.*|\ba écrit|\bescribió)\s*:\s*$"
 
 
-def _level(line: Column) -> Column:
-    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
+def _plain(text: Column) -> Column:
+    """A text in lower case without its quote marks and white space."""
+    return F.lower(F.translate(text, "> \t\n\x0b\f\r", ""))
 
 
 def _key(text: Column) -> Column:
-    """Hash of a text without its quote marks and white space; NULL if blank."""
-    plain = F.lower(F.regexp_replace(text, r"[>\s]+", ""))
-    return F.when(plain != "", F.xxhash64(plain))
+    """Hash of a plain text; NULL if blank."""
+    return F.when(_plain(text) != "", F.xxhash64(_plain(text)))
+
+
+def _lines(text: Column) -> Column:
+    """Quote ``level`` and ``line`` without its marks, for each line of a text."""
+    cut = F.transform(
+        F.split(F.translate(F.coalesce(text, F.lit("")), "\r", ""), "\n"),
+        lambda line: F.struct(line.alias("whole"), F.regexp_replace(line, MARKS, "").alias("line")),
+    )
+
+    def level(x: Column) -> Column:
+        marks = x["whole"].substr(F.lit(1), F.length(x["whole"]) - F.length(x["line"]))
+        return F.length(F.translate(marks, " \t", ""))
+
+    return F.transform(cut, lambda x: F.struct(level(x).alias("level"), x["line"].alias("line")))
 
 
 def parsed(messages: DataFrame, id_col: str, time_col: str, text_col: str) -> DataFrame:
     """``id``, ``at``, the message's own ``text``, the keys it can be quoted
     by, and the keys of what it quotes, best first."""
-    lines = F.transform(
-        F.split(F.regexp_replace(F.coalesce(text_col, F.lit("")), "\r", ""), "\n"),
-        lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, MARKS, "").alias("line")),
+    rows = messages.select(
+        F.col(id_col).alias("id"), F.col(time_col).alias("at"), F.col(text_col).alias("whole"), _lines(F.col(text_col)).alias("lines")
     )
-    rows = messages.select(F.col(id_col).alias("id"), F.col(time_col).alias("at"), F.col(text_col).alias("whole"), lines.alias("lines"))
 
     def pick(keep) -> Column:
         return F.transform(F.filter("lines", keep), lambda x: x["line"])
 
-    quoting = F.exists("lines", lambda x: x["level"] > 0)
-    own = pick(lambda x: (x["level"] == 0) & ~(quoting & x["line"].rlike(INTRODUCTION)))
-    direct = pick(lambda x: (x["level"] == 1) & ~x["line"].rlike(INTRODUCTION))
-    longest = F.array_max(F.transform(direct, lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"]
-    return rows.select(
+    unquoted = pick(lambda x: x["level"] == 0)
+    answer = pick(lambda x: (x["level"] == 0) & ~x["line"].rlike(INTRODUCTION))
+    parts = rows.select(
         "id",
         "at",
-        F.trim(F.array_join(own, "\n")).alias("text"),
+        "whole",
+        F.when(F.exists("lines", lambda x: x["level"] > 0), answer).otherwise(unquoted).alias("own"),
+        pick(lambda x: (x["level"] == 1) & ~x["line"].rlike(INTRODUCTION)).alias("direct"),
+        F.array_join(pick(lambda x: x["level"] > 0), "\n").alias("below"),
+    )
+    longest = F.array_max(F.transform("direct", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"]
+    own_lines = F.filter(F.transform("own", _plain), lambda s: s != "")
+    return parts.select(
+        "id",
+        "at",
+        F.trim(F.array_join("own", "\n")).alias("text"),
         F.array_compact(
-            F.array_distinct(F.concat(F.array(_key(F.col("whole")), _key(F.array_join(own, "\n"))), F.transform(own, _key)))
+            F.array_distinct(
+                F.concat(F.array(_key(F.col("whole")), _key(F.array_join("own", "\n"))), F.transform(own_lines, lambda s: F.xxhash64(s)))
+            )
         ).alias("keys"),
         F.array(
-            _key(F.array_join(pick(lambda x: x["level"] > 0), "\n")),  # all of it, with what it quoted
-            _key(F.array_join(direct, "\n")),  # what its author wrote
+            _key(F.col("below")),  # all of it, with what it quoted
+            _key(F.array_join("direct", "\n")),  # what its author wrote
             _key(longest),  # a part of that
         ).alias("quoted"),
     )
@@ -86,19 +108,22 @@ def quoted_messages(messages: DataFrame, slice_seconds: int) -> DataFrame:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """``id``, ``parent``, ``root`` and ``depth``: each pass doubles the
-    number of links followed."""
-    now = snapshot(links.withColumn("root", F.coalesce("parent", "id")).withColumn("depth", F.col("parent").isNotNull().cast("int")), "replies")
-    while True:
-        above = now.filter("parent is not null").select(F.col("id").alias("up"), F.col("root").alias("top"), F.col("depth").alias("more"))
-        if above.join(now.select("root"), F.col("up") == F.col("root"), "left_semi").isEmpty():
-            return now
-        now = snapshot(
-            now.join(above, F.col("root") == F.col("up"), "left").select(
-                "id", "parent", F.coalesce("top", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-            ),
-            "replies",
+    """``id``, ``parent``, ``root`` and ``depth``: each pass doubles the number
+    of links followed, and takes only messages that have not met their root."""
+    first = F.col("parent").isNull()
+    now = links.select("id", "parent", F.coalesce("parent", "id").alias("root"), (~first).cast("int").alias("depth"), first.alias("done"))
+    now = snapshot(now, "replies")
+    done, left = now.filter("done"), now.filter("not done")
+    while not left.isEmpty():
+        above = done.union(left).select(
+            F.col("id").alias("up"), F.col("root").alias("top"), F.col("depth").alias("more"), F.col("done").alias("met")
+        )
+        moved = left.join(above, F.col("root") == F.col("up")).select(
+            "id", "parent", F.col("top").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("met").alias("done")
         )
+        moved = snapshot(moved, "replies")
+        done, left = done.union(moved.filter("done")), moved.filter("not done")
+    return done.drop("done")
 
 
 def link_conversations(
