@@ -214,6 +214,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def spanning_links(sets: list[np.ndarray], right: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join what similar pairs join, none needless. Pairs are made
     of a set not marked ``right`` and one that is, or if none is, of any two."""
+    if right.all():  # the other block is empty
+        return []
     sizes = np.array([len(s) for s in sets])
     left = np.flatnonzero(~right)
     values, owner = np.concatenate([sets[i] for i in left]), np.repeat(left, sizes[left])

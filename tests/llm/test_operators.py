@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statusflow.llm import jaccard
 from statusflow.llm.contamination import find_leaks
 from statusflow.llm.jaccard import signatures, similar_groups
 from statusflow.llm.licences import scan_licences
@@ -79,6 +80,17 @@ def test_similar_sets_share_a_signature():
         assert left == right or found[0] & found[1]
 
 
+def test_near_copies_link_when_a_block_stays_empty(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 150)  # each pair is dealt into two blocks
+    rng = random.Random(10)
+    rows = []
+    for i in range(0, 24, 2):
+        text = sentence(rng, 120)
+        rows += [(i, text, "a"), (i + 1, text + " more", "a")]
+    got = {r.doc_id: r.component_id for r in similar_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: i - i % 2 for i in range(24)}
+
+
 def test_quality_counts_and_rules(spark, texts):
     for _, text, _ in texts:
         text = (text or "") + "\nsame line\nsame line\n \n"
