@@ -28,6 +28,15 @@ SENTENCES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-later",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-later",
     "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version": "lgpl21-later",
+    # the same notices where ; or : sets their parts off as sentences
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-terms",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl-terms",
+    "either version 2 of the license or at your option any later version": "version2-later",
+    "either version 3 of the license or at your option any later version": "version3-later",
+    "either version 2 1 of the license or at your option any later version": "version21-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl2-later",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl3-later",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version": "lgpl21-later",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2-notice",
     "this is free and unencumbered software released into the public domain": "unlicense-notice",
     # statements that name a licence
@@ -68,8 +77,11 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache2-notice", "apache2-compliance"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version2-later"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version3-later"]),
     ("LGPL-2.1-or-later", ["lgpl21-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version21-later"]),
     ("MPL-2.0", ["mpl2-notice"]),
     ("Unlicense", ["unlicense-notice"]),
     ("GPL-3.0", ["name-gpl3"]),
@@ -95,8 +107,8 @@ RULES = [
 CUES = r"(?i)licen[sc]e|permission|redistribution|software|all rights reserved"
 
 #: A sentence ends at . ! ? ; or : before white space, or with its
-#: line; "4.0" and "Identifier:" do not end one.
-SENTENCE_END = r"(?<=[.!?;:])(?<!Identifier:)\s+|[\r\n]+"
+#: line; "4.0", "v." and "Identifier:" do not end one.
+SENTENCE_END = r"(?<=[.!?;:])(?<!Identifier:)(?<!\bv\.)\s+|[\r\n]+"
 
 
 def sentence_ids(text: Column) -> Column:

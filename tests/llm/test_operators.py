@@ -221,6 +221,50 @@ def test_licences_by_sentences_and_rules(spark):
     assert got == {1: ["CC-BY-NC-4.0"], 2: ["UNKNOWN"], 3: [], 4: [], 5: ["MIT"]}
 
 
+def test_every_licence_is_found_by_its_notice(spark):
+    gnu = "{} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    bsd2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    bsd3 = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    notices = [
+        ("GPL-2.0-or-later", gnu.format("This program", ";", "", ";", "2")),
+        ("GPL-3.0-or-later", gnu.format("This program", ":", "", ",", "3")),
+        ("GPL-3.0-or-later", gnu.format("Example", ";", "", ";", "3")),
+        ("LGPL-2.1-or-later", gnu.format("This library", ";", "Lesser ", ";", "2.1")),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+        ("MIT", mit),
+        ("BSD-2-Clause", bsd2),
+        ("BSD-3-Clause", bsd2 + bsd3),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ]
+    notices += [(name, "# " + text.replace("\n", "\n# ")) for name, text in notices]
+    docs = spark.createDataFrame([(i, text, "a") for i, (_, text) in enumerate(notices)], DOCS)
+    got = {r.doc_id: r.licences for r in scan_licences(docs).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(notices)}
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [
         ("a", 0, "Shall we meet on Monday?\nOr later?"),
