@@ -106,28 +106,46 @@ RULES = [
 #: Every known sentence holds one of these; texts without any are not split.
 CUES = r"(?i)licen[sc]e|permission|redistribution|software|all rights reserved"
 
-#: A sentence ends at . ! ? ; or : before white space, or with its
-#: line; "4.0", "v." and "Identifier:" do not end one.
-SENTENCE_END = r"(?<=[.!?;:])(?<!Identifier:)(?<!\bv\.)\s+|[\r\n]+"
+#: A sentence ends at . ! ? ; or : before white space; "4.0", "v." and
+#: "Identifier:" do not end one.
+SENTENCE_END = r"(?<=[.!?;:])(?<!Identifier:)(?<!\bv\.)\s+"
+
+
+def _normal(sentence: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9+]+", " "))
+
+
+def _in_lines(text: Column) -> Column:
+    """Known sentences that make up whole lines of a text, one or several.
+    Headings have no full stop, so what follows them is part of ``text``."""
+    sentences = F.array(*[F.lit(s) for s in SENTENCES])
+    none = F.array().cast("array<string>")
+
+    def with_ended(state: Column) -> Column:
+        ended = F.filter(state["begun"], lambda s: s.isin(list(SENTENCES)))
+        last = F.get(state["found"], F.size(state["found"]) - 1)
+        # One that goes on from the last one found takes its place.
+        longer = F.coalesce(F.startswith(F.get(ended, F.lit(0)), F.concat(last, F.lit(" "))), F.lit(False))
+        before = F.when(longer, F.slice(state["found"], F.lit(1), F.size(state["found"]) - 1)).otherwise(state["found"])
+        return F.when(F.size(ended) > 0, F.concat(before, F.slice(ended, 1, 1))).otherwise(state["found"])
+
+    def read(state: Column, line: Column) -> Column:
+        runs = F.transform(F.concat(state["begun"], F.array(F.lit(""))), lambda s: F.trim(F.concat(s, F.lit(" "), line)))
+        begun = F.filter(runs, lambda run: F.exists(sentences, lambda s: F.startswith(s, run)))
+        return F.struct(begun.alias("begun"), with_ended(state).alias("found"))
+
+    lines = F.filter(F.transform(F.split(text, r"[\r\n]+"), _normal), lambda s: s != "")
+    return F.aggregate(lines, F.struct(none.alias("begun"), none.alias("found")), read, with_ended)
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in text order."""
-    normal = F.transform(
-        F.split(text, SENTENCE_END), lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9+]+", " "))
-    )
-    # A sentence set over several lines is also tried with its lines joined.
-    joined = F.transform(
-        F.split(F.regexp_replace(text, r"[\r\n]+", " "), SENTENCE_END),
-        lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9+]+", " ")),
-    )
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-
-    def found(sentences: Column) -> Column:
-        return F.transform(F.filter(sentences, lambda s: s.isin(list(SENTENCES))), lambda s: F.element_at(known, s))
-
-    by_line, by_text = found(normal), found(joined)
-    ids = F.when(F.size(by_text) > F.size(by_line), by_text).otherwise(by_line)
+    likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUES))
+    found = F.flatten(
+        F.transform(likely, lambda s: F.when(_normal(s).isin(list(SENTENCES)), F.array(_normal(s))).otherwise(_in_lines(s)))
+    )
+    ids = F.transform(found, lambda s: F.element_at(known, s))
     return F.when(text.rlike(CUES), ids).otherwise(F.array().cast("array<string>"))
 
 

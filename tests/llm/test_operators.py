@@ -265,6 +265,25 @@ modification, are permitted provided that the following conditions are met:
     assert got == {i: [name] for i, (name, _) in enumerate(notices)}
 
 
+def test_headings_and_wrapped_notices_are_both_found(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation
+and/or other materials provided with the distribution."""
+    apache = 'Licensed under the Apache License, Version 2.0\n(the "License"); you may not use this file\nexcept in compliance with the License.'
+    rows = [
+        (1, "SPDX-License-Identifier: MIT\n" + bsd, "a"),
+        (2, "Released under the MIT License\n\n" + bsd, "a"),
+        (3, "Example\n" + apache + "\nAll rights reserved", "a"),
+    ]
+    got = {r.doc_id: (r.sentences, r.licences) for r in scan_licences(spark.createDataFrame(rows, DOCS)).collect()}
+    both = (["name-mit", "bsd-grant", "bsd-source", "bsd-binary"], ["BSD-2-Clause", "MIT"])
+    assert got == {1: both, 2: both, 3: (["apache2-notice", "apache2-compliance", "reserved"], ["Apache-2.0", "ALL-RIGHTS-RESERVED"])}
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [
         ("a", 0, "Shall we meet on Monday?\nOr later?"),
