@@ -60,10 +60,23 @@ def parsed(messages: DataFrame, id_col: str, time_col: str, text_col: str) -> Da
         "at",
         "whole",
         F.when(F.exists("lines", lambda x: x["level"] > 0), answer).otherwise(unquoted).alias("own"),
-        pick(lambda x: (x["level"] == 1) & ~x["line"].rlike(INTRODUCTION)).alias("direct"),
-        F.array_join(pick(lambda x: x["level"] > 0), "\n").alias("below"),
+        "lines",
     )
-    longest = F.array_max(F.transform("direct", lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"]
+    levels = F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda x: x["level"]), lambda n: n > 0)))
+
+    def passage(level: Column) -> Column:
+        below = F.filter("lines", lambda x: x["level"] >= level)
+        direct = F.filter(below, lambda x: (x["level"] == level) & ~x["line"].rlike(INTRODUCTION))
+        return F.struct(*[F.transform(x, lambda y: y["line"]).alias(name) for x, name in ((below, "below"), (direct, "direct"))])
+
+    def passage_keys(x: Column) -> Column:
+        longest = F.array_max(F.transform(x["direct"], lambda s: F.struct(F.length(s).alias("n"), s.alias("s"))))["s"]
+        return F.array(
+            _key(F.array_join(x["below"], "\n")),  # all of it, with what it quoted
+            _key(F.array_join(x["direct"], "\n")),  # what its author wrote
+            _key(longest),  # a part of that
+        )
+
     own_lines = F.filter(F.transform("own", _plain), lambda s: s != "")
     return parts.select(
         "id",
@@ -74,11 +87,7 @@ def parsed(messages: DataFrame, id_col: str, time_col: str, text_col: str) -> Da
                 F.concat(F.array(_key(F.col("whole")), _key(F.array_join("own", "\n"))), F.transform(own_lines, lambda s: F.xxhash64(s)))
             )
         ).alias("keys"),
-        F.array(
-            _key(F.col("below")),  # all of it, with what it quoted
-            _key(F.array_join("direct", "\n")),  # what its author wrote
-            _key(longest),  # a part of that
-        ).alias("quoted"),
+        F.flatten(F.transform(F.transform(levels, passage), passage_keys)).alias("quoted"),
     )
 
 
@@ -138,8 +147,9 @@ def link_conversations(
     it answers), ``depth`` (number of messages above it) and its own ``text``.
 
     A message answers the latest earlier one that holds what it quotes: its
-    whole text, else what its author wrote, else one line of that. Messages
-    that quote nothing known start a conversation. NULL texts count as empty;
+    whole text, else what its author wrote, else one line of that; if no such
+    message is known, the same holds for the next deeper quote. Messages that
+    quote nothing known start a conversation. NULL texts count as empty;
     of rows that share an id one is kept; rows without an id or time are left
     out, as they have no place in an order. Other columns are ignored.
     """

@@ -306,6 +306,19 @@ def test_replies_follow_what_they_quote(spark):
     }
 
 
+def test_deeper_quotes_link_where_the_answered_message_is_missing(spark):
+    # made up for the test
+    rows = [
+        ("a", 0, "Shall we meet on Monday?"),
+        ("b", 10, "> > Shall we meet on Monday?\n> Monday is fine.\nGood."),
+        ("c", 20, "> Ann wrote:\n> > Shall we meet on Monday?\nI am late."),
+        ("d", 30, "> > > Shall we meet on Monday?\n> > Never kept.\n> Good.\nSee you."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id string, at long, text string").withColumn("sent_at", F.timestamp_seconds("at"))
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in link_conversations(messages).collect()}
+    assert got == {"a": ("a", None), "b": ("a", "a"), "c": ("a", "a"), "d": ("a", "b")}
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(8)
 
