@@ -11,7 +11,7 @@ from statusflow.llm.contamination import find_leaks
 from statusflow.llm.jaccard import similar_groups
 from statusflow.llm.licences import scan_licences
 from statusflow.llm.line_dedup import drop_repeated_lines
-from statusflow.llm.packing import pack, word_count
+from statusflow.llm.packing import pack
 from statusflow.llm.quality import judge_quality
 from statusflow.llm.secrets import BASE_KINDS, joined, scan_secrets
 from statusflow.llm.tables import read
@@ -21,15 +21,23 @@ from statusflow.session import snapshot
 MODEL = "piece_bpe_32k.model"
 
 
+def vocabulary(tokenizers: str | None = None) -> bytes:
+    """The tokenizer model. ``tokenizers`` is the folder of vocabulary files
+    (default: the environment variable TOKENIZER_DIR)."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
+        return file.read()
+
+
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document names or grants."""
     return scan_licences(read(spark, tables_dir, "documents"))
 
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bucket, batch and slot of each document."""
-    lengths = read(spark, tables_dir, "documents").select("doc_id", word_count().alias("length"))
-    return pack(snapshot(lengths, "word-counts"), F.col("length")).select("doc_id", "n_tokens", "bucket_bound", "batch_id", "slot", "over_budget")
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Bucket, batch and slot of each document by its exact token count."""
+    counts = token_counts(read(spark, tables_dir, "documents"), vocabulary(tokenizers))
+    lengths = snapshot(counts.select("doc_id", F.col("n_tokens").alias("length")), "token-counts")
+    return pack(lengths, F.col("length")).select("doc_id", "n_tokens", "bucket_bound", "batch_id", "slot", "over_budget")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,11 +46,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Exact token count of each document. ``tokenizers`` is the folder of
-    vocabulary files (default: the environment variable TOKENIZER_DIR)."""
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
-        model = file.read()
-    return token_counts(read(spark, tables_dir, "documents"), model)
+    """Exact token count of each document."""
+    return token_counts(read(spark, tables_dir, "documents"), vocabulary(tokenizers))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

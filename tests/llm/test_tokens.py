@@ -25,3 +25,22 @@ def test_counts_equal_the_library(spark):
     library = SentencePieceProcessor(model_proto=model)
     want = {(i, len((t or "").encode()), n := len(library.encode(t or "")), n > 4096) for i, t in enumerate(texts)}
     assert {tuple(r) for r in token_counts(rows, model).collect()} == want
+
+
+@pytest.mark.skipif(not os.path.isfile(MODEL), reason="TOKENIZER_DIR names no vocabulary files")
+def test_batches_are_filled_by_tokens(spark, tmp_path):
+    from corpus_pipeline import packing
+    from statusflow.llm.queries import document_tokens, packed_documents
+
+    texts = ["語" * 70_000, "several words of a text", "", None, "several words of a text"]
+    rows = [(min(i, 3), t) for i, t in enumerate(texts)]  # the last two share an id
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = sorted((r.doc_id, r.n_tokens) for r in document_tokens(spark, str(tmp_path)).collect())
+    assert want[0][1] > 65_536
+    packed = packing(spark, docs, str(tmp_path))
+    assert packed.columns[:2] == docs.columns
+    for got in (packed, packed_documents(spark, str(tmp_path))):
+        found = got.collect()
+        assert sorted((r.doc_id, r.n_tokens) for r in found) == want
+        assert [r.doc_id for r in found if r.over_budget] == [0]
