@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statusflow.llm.tables import small_side
 from statusflow.session import snapshot
 
-MIN_CHARS = 30  # shorter lines recur by chance and are always kept
+MIN_CHARS = 30  # shorter lines recur by chance, and go only together with a neighbour
 
 
 def segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
@@ -139,6 +139,25 @@ def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.filter(F.length("line") >= MIN_CHARS)
 
 
+def repeated_short_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``place`` of short lines that stood beside the same line
+    before. Blank lines are passed over."""
+    lines = F.transform(F.split(docs[text_col], "\n"), lambda line, i: F.struct(i.alias("place"), line.alias("line")))
+    rows = docs.select(docs[id_col].alias("id"), F.filter(lines, lambda x: x["line"].rlike(r"\S")).alias("lines"))
+    after = F.transform("lines", lambda x, i: F.struct(x.alias("x"), F.get("lines", i + 1).alias("y")))
+    both = rows.select("id", F.explode(after).alias("two")).select("id", "two.x", "two.y")
+    both = both.filter(F.col("y").isNotNull() & (F.least(F.length("x.line"), F.length("y.line")) < MIN_CHARS)).select(
+        "id",
+        F.col("x.place").alias("at"),
+        F.xxhash64("x.line", F.lit("\n"), "y.line").alias("key"),
+        F.transform(F.filter(F.array("x", "y"), lambda x: F.length(x["line"]) < MIN_CHARS), lambda x: x["place"]).alias("places"),
+    )
+    both = snapshot(both, "neighbours")
+    first = both.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = small_side(snapshot(first.select("key", "first"), "repeated-neighbours"))
+    return both.join(first, "key").filter("id <> first.id or at <> first.at").select("id", F.explode("places").alias("place"))
+
+
 def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """Ids ``a``, ``b`` of different lines within ``edits`` of each other.
     ``lines``: ``line_id``, ``line``, ``length``, ``words`` (word parity)."""
@@ -192,6 +211,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, edits: int) -> D
         .join(small_side(gone), "line_id")
         .filter("near or id <> first_id or place <> first_place")
     )
+    hits = hits.select("id", "place").union(repeated_short_lines(docs, id_col, text_col))
     return hits.groupBy("id").agg(F.collect_set("place").alias("places"))
 
 
@@ -201,7 +221,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A line of at least ``MIN_CHARS`` characters goes if a line at most
     ``edits`` edits away, or equal, comes earlier: in a row with a smaller id,
-    or higher up in the same text. Shorter lines stay. Rows that share an id
+    or higher up in the same text. A shorter line goes if it and the line before
+    or after it, blank ones aside, stand together earlier. Rows that share an id
     count as one document, so a repeated row loses no line to its copy. NULL
     texts stay NULL, with no lines; a text may end up empty. Rows without an
     id are compared with nothing and stay as they are.

@@ -171,6 +171,13 @@ def test_repeated_lines_go_after_the_first(spark):
     assert len(got) == 6
 
 
+def test_copied_passages_go_with_their_short_lines(spark):
+    passage = "Title\n\na line that is long enough to be compared by itself\nyes\nno"
+    rows = [(1, passage, "a"), (2, passage, "a"), (3, "yes\nown words of text three, which no other has\nno", "a")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (passage, 0), 2: ("", 4), 3: (rows[2][1], 0)}
+
+
 def test_leaks_found_whole_and_edited(spark):
     rng = random.Random(7)
     items = [(i, sentence(rng, 25)) for i in range(5)]
