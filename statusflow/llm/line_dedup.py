@@ -1,11 +1,10 @@
 """Repeated and nearly repeated lines of a corpus, removed after the first.
 
-Lines within an edit distance are found by segments: a line cut into one
-segment more than the edits allowed keeps a segment whole in any line within
-that distance. Segments are indexed with their line's length; other lines
-probe with the few substrings that can match them, and pairs that meet are
-verified by a banded bit-parallel edit distance. All of it is DataFrame
-expressions.
+The edits allowed grow with a line's length. Lines within them are found by
+blocks: a line cut into one block more than the edits allowed keeps a block
+whole in any line within that distance. The blocks of each line are indexed;
+other lines probe with the substrings that can match them, and pairs that
+meet are verified by their edit distance. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,40 +15,78 @@ from pyspark.sql import functions as F
 from statusflow.llm.tables import small_side
 from statusflow.session import snapshot
 
+CHARS_PER_EDIT = 20  # a line may differ by one edit in so many characters
 MIN_CHARS = 30  # shorter lines recur by chance, and go only together with a neighbour
 
 
-def segment(length: Column, number: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment, counted from 0, of a line of
-    ``length`` characters cut into ``parts``, the longer ones last."""
-    base = F.floor(length / parts).cast("int")
-    short = parts - length % parts  # so many segments have the smaller size
-    start = base * number + F.greatest(F.lit(number) - short, F.lit(0)) + 1
-    return start.cast("int"), F.when(short <= number, base + 1).otherwise(base)
+def allowed_edits(length: Column, edits: int, chars_per_edit: int | None) -> Column:
+    """One edit in so many characters, but at least ``edits``."""
+    return F.greatest(F.lit(edits), F.floor(length / chars_per_edit).cast("int")) if chars_per_edit else F.lit(edits)
 
 
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of a line's own segments."""
-    keys = []
-    for i in range(edits + 1):
-        start, size = segment(length, i, edits + 1)
-        keys.append(F.xxhash64(F.lit(i), length, F.substring(line, start, size)))
-    return F.array(*keys)
+def length_class(length: Column, edits: int, chars_per_edit: int | None) -> Column:
+    """Struct of the smallest length (``low``) of the class a length is in, the
+    most ``edits`` allowed there, and the ``size`` of its blocks. A class is at
+    least as wide as its edits, so lines that near are in it or the next."""
+    step = F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(length)) - 4, F.lit((edits - 1).bit_length())))
+    low = (length - length % step).cast("int")
+    most = allowed_edits(low + step - 1, edits, chars_per_edit)
+    size = F.greatest(F.floor(low / (most + 1)).cast("int"), F.lit(1))
+    return F.struct(low.alias("low"), most.alias("edits"), size.alias("size"))
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the substrings that can equal a segment of a line as long or
-    up to ``edits`` characters shorter, within ``edits`` edits."""
-    keys = []
-    for less in range(edits + 1):
-        other = (length - less).cast("int")
-        for i in range(edits + 1):
-            start, size = segment(other, i, edits + 1)
-            # Edits before the segment shift it by at most i, edits after it
-            # leave at most edits - i for the rest of the difference in length.
-            for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                keys.append(F.xxhash64(F.lit(i), other, F.substring(line, start + shift, size)))
-    return F.array(*keys)
+def block_keys(line: Column, kind: Column, probe: bool) -> Column:
+    """Keys of a line's own blocks in a length class, or of all substrings
+    that can equal a block of a line within the edits of that class.
+
+    Half of the blocks are counted from the start of the line and half from
+    its end, as one of the halves has at most half of the edits. There some
+    block is whole that has as many edits before it as blocks, and so is
+    shifted by no more than its number.
+    """
+
+    def half(text: Column, side: int, kind: Column) -> Column:
+        last = F.floor((kind["edits"] - 1 + side) / 2).cast("int")
+        # With very many blocks the ranges of their shifts overlap: then each
+        # substring counts once, for any block.
+        many = kind["edits"] > 32
+
+        def piece(i: Column) -> Column:
+            near = F.when(many, F.least(i, F.floor(kind["size"] / 2).cast("int"))).otherwise(i)
+            down, up = (near, F.when(i == last, i).otherwise(near)) if probe else (F.lit(0), F.lit(0))
+            return F.struct(
+                F.when(many, -1).otherwise(i).alias("block"),
+                (down + up).alias("shifts"),
+                F.substring(text, i * kind["size"] + 1 - down, kind["size"] + down + up).alias("text"),
+            )
+
+        def keys(x: Column) -> Column:
+            return F.transform(
+                F.sequence(F.lit(0), x["shifts"]),
+                lambda j: F.xxhash64(kind["low"], F.lit(side), x["block"], F.substring(x["text"], j + 1, kind["size"])),
+            )
+
+        return F.flatten(F.transform(F.transform(F.sequence(F.lit(0), last), piece), keys))
+
+    ends = F.array(F.struct(line.alias("ahead"), F.reverse(line).alias("back"), kind.alias("kind")))  # computed once
+    return F.transform(ends, lambda x: F.concat(half(x["ahead"], 0, x["kind"]), half(x["back"], 1, x["kind"])))[0]
+
+
+def index_keys(line: Column, length: Column, edits: int, chars_per_edit: int | None = None) -> Column:
+    """Keys of a line's own blocks."""
+    return block_keys(line, length_class(length, edits, chars_per_edit), False)
+
+
+def probe_keys(line: Column, length: Column, edits: int, chars_per_edit: int | None = None) -> Column:
+    """Keys of the substrings that can equal a block of a line as long or
+    shorter, within the edits allowed for that line."""
+    own = length_class(length, edits, chars_per_edit)
+    shorter = own["low"] - 1  # the longest line of the class below
+    below = F.when(
+        (shorter > 0) & (length - shorter <= allowed_edits(shorter, edits, chars_per_edit)),
+        block_keys(line, length_class(F.greatest(shorter, F.lit(1)), edits, chars_per_edit), True),
+    ).otherwise(F.array().cast("array<bigint>"))
+    return F.concat(block_keys(line, own, True), below)
 
 
 def word_parity(line: Column) -> Column:
@@ -84,53 +121,11 @@ def without_shared_ends(left: Column, right: Column) -> Column:
     return F.aggregate(steps, ahead, lambda state, n: shorter(state, n, False))
 
 
-def within_edits(left: Column, right: Column, edits: int) -> Column:
+def within_edits(left: Column, right: Column, edits: Column | int) -> Column:
     """Whether two strings are at most ``edits`` insertions, deletions and
-    substitutions apart.
-
-    For each number of errors, a word of bits says on which diagonals of the
-    band a prefix of ``left`` matches the part of ``right`` read so far. One
-    step reads a character of ``right`` and moves all diagonals at once.
-    """
-    width = 2 * edits + 1
-    full = F.lit((1 << width) - 1)
-    # Before reading anything, d errors can leave out up to d characters of left.
-    start = F.struct(
-        F.split(left, "").alias("chars"),
-        F.lit(0).alias("at"),
-        F.array(*[F.lit(sum(1 << (edits + j) for j in range(d + 1))) for d in range(edits + 1)]).alias("errors"),
-    )
-
-    def step(state: Column, char: Column) -> Column:
-        same = F.lit(0)
-        for b in range(width):
-            place = state["at"] + b - edits
-            hit = (place >= 0) & (F.get(state["chars"], place) == char)
-            same = same.bitwiseOR(F.when(hit, F.lit(1 << b)).otherwise(F.lit(0)))
-
-        def errors(same: Column) -> Column:
-            new = [state["errors"][0].bitwiseAND(same)]
-            for d in range(1, edits + 1):
-                old = state["errors"][d - 1]
-                # no edit, a changed character, one only in right, one only in left
-                bits = state["errors"][d].bitwiseAND(same).bitwiseOR(old).bitwiseOR(F.shiftright(old, 1))
-                new.append(bits.bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(full))
-            return F.array(*new)
-
-        return F.struct(
-            state["chars"].alias("chars"),
-            (state["at"] + 1).alias("at"),
-            F.transform(F.array(same), errors)[0].alias("errors"),  # same is computed once
-        )
-
-    apart = F.length(left) - F.length(right)
-    last = F.aggregate(F.split(right, ""), start, step, lambda s: s["errors"][edits])
-    end = F.greatest(apart + edits, F.lit(0))  # the diagonal that uses up both
-    reached = F.call_function("shiftright", last, end).bitwiseAND(1) == 1
-    # An empty string splits into one empty character, so it is judged by length.
-    return F.when(F.least(F.length(left), F.length(right)) == 0, F.abs(apart) <= edits).otherwise(
-        (F.abs(apart) <= edits) & reached
-    )
+    substitutions apart."""
+    limit = F.lit(edits) if isinstance(edits, int) else edits
+    return F.call_function("levenshtein", left, right, limit) >= 0
 
 
 def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -158,28 +153,31 @@ def repeated_short_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFra
     return both.join(first, "key").filter("id <> first.id or at <> first.at").select("id", F.explode("places").alias("place"))
 
 
-def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Ids ``a``, ``b`` of different lines within ``edits`` of each other.
+def near_pairs(lines: DataFrame, edits: int, chars_per_edit: int | None = None) -> DataFrame:
+    """Ids ``a``, ``b`` of different lines within ``edits`` of each other, or
+    one edit in ``chars_per_edit`` characters of the shorter if that is more.
     ``lines``: ``line_id``, ``line``, ``length``, ``words`` (word parity)."""
-    own = lines.select("line_id", "words", F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("key"))
-    probes = lines.select(
-        "line_id", "words", F.explode(F.array_distinct(probe_keys(F.col("line"), F.col("length"), edits))).alias("key")
-    )
+    limits = edits, chars_per_edit
+    lines = lines.withColumn("most", allowed_edits(F.col("length"), *limits))
+    own = lines.select("line_id", "words", "most", F.explode(index_keys(F.col("line"), F.col("length"), *limits)).alias("key"))
+    probes = lines.select("line_id", "words", F.explode(F.array_distinct(probe_keys(F.col("line"), F.col("length"), *limits))).alias("key"))
     x, y = own.alias("x"), probes.alias("y")
     met = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.line_id") != F.col("y.line_id"))
-        & (F.bit_count(F.col("x.words").bitwiseXOR(F.col("y.words"))) <= 3 * edits),
+        & (F.bit_count(F.col("x.words").bitwiseXOR(F.col("y.words"))) <= 3 * F.col("x.most")),
     )
     low, high = F.least("x.line_id", "y.line_id"), F.greatest("x.line_id", "y.line_id")
     pairs = snapshot(met.select(low.alias("a"), high.alias("b")).distinct(), "line-pairs")
     wanted = small_side(snapshot(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids"))
-    texts = snapshot(lines.join(wanted, "line_id", "left_semi").select("line_id", "line"), "line-texts")
-    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("left"))
-    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("right"))
-    rest = pairs.join(left, "a").join(right, "b").select("a", "b", without_shared_ends(F.col("left"), F.col("right")).alias("rest"))
-    return rest.filter(within_edits(F.col("rest.left"), F.col("rest.right"), edits)).select("a", "b")
+    texts = snapshot(lines.join(wanted, "line_id", "left_semi").select("line_id", "line", "most"), "line-texts")
+    left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("left"), F.col("most").alias("left_most"))
+    right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("right"), F.col("most").alias("right_most"))
+    rest = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.least("left_most", "right_most").alias("most"), without_shared_ends(F.col("left"), F.col("right")).alias("rest")
+    )
+    return rest.filter(within_edits(F.col("rest.left"), F.col("rest.right"), F.col("most"))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, edits: int) -> DataFrame:
@@ -196,7 +194,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, edits: int) -> D
         "lines",
     )
     # A line goes if one within the distance comes earlier in the corpus.
-    pairs = near_pairs(lines, edits)
+    pairs = near_pairs(lines, edits, CHARS_PER_EDIT)
     order = lines.select("line_id", F.struct("first_id", "first_place").alias("at"))
     ends = pairs.join(order.select(F.col("line_id").alias("a"), F.col("at").alias("left")), "a").join(
         order.select(F.col("line_id").alias("b"), F.col("at").alias("right")), "b"
@@ -219,8 +217,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with later copies and near copies of lines taken out of the
     text, and the columns ``n_lines`` and ``n_removed`` added (or replaced).
 
-    A line of at least ``MIN_CHARS`` characters goes if a line at most
-    ``edits`` edits away, or equal, comes earlier: in a row with a smaller id,
+    A line of at least ``MIN_CHARS`` characters goes if an equal or similar one
+    (at most one edit in ``CHARS_PER_EDIT`` characters of the shorter, or
+    ``edits`` if that is more) comes earlier: in a row with a smaller id,
     or higher up in the same text. A shorter line goes if it and the line before
     or after it, blank ones aside, stand together earlier. Rows that share an id
     count as one document, so a repeated row loses no line to its copy. NULL

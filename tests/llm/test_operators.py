@@ -156,6 +156,26 @@ def test_near_lines_are_all_found(spark):
         assert want and {tuple(r) for r in near_pairs(rows, edits).collect()} == want
 
 
+def test_edits_grow_with_the_length_of_lines(spark):
+    rng = random.Random(11)
+    lines = set()
+    for words in [5, 7, 10, 11, 20, 21, 40, 90, 150, 260] * 3:
+        base = sentence(rng, words)
+        for _ in range(4):
+            line = base
+            for _ in range(rng.randrange(len(base) // 24 + 2)):
+                at = rng.randrange(len(line))
+                line = line[:at] + rng.choice(["", "q", "é"]) + line[at + rng.randrange(2) :]
+            lines.add(line)
+    rows = spark.createDataFrame(list(enumerate(sorted(lines))), "line_id long, line string")
+    rows = rows.select("*", F.length("line").alias("length"), word_parity(F.col("line")).alias("words"))
+    x, y = rows.alias("x"), rows.alias("y")
+    most = F.greatest(F.floor(F.least("x.length", "y.length") / 20), F.lit(1))
+    every = x.join(y, (F.col("x.line_id") < F.col("y.line_id")) & (F.levenshtein("x.line", "y.line") <= most))
+    want = {tuple(r) for r in every.select("x.line_id", "y.line_id").collect()}
+    assert len(want) > 60 and {tuple(r) for r in near_pairs(rows, 1, 20).collect()} == want
+
+
 def test_repeated_lines_go_after_the_first(spark):
     line = "this line stands in several documents of the corpus"
     rows = [(1, f"{line}\nshort\n{line}", "a"), (2, f"short\n{line}.\nown line of document two, kept as it is", "a"), (3, None, "b"), (4, "", "b"), (None, line, "b")]
