@@ -33,7 +33,7 @@ from ..schema import KEY, STATE_COLUMNS, STATE_SCHEMA, check_feed
 from ..session import scratch_path, snapshot
 from ..sources.stores import RUN_BATCH, HistoryLog, StatusStore, read_back
 from ..sources.tables import Tables
-from .run import reconcile_batch
+from .run import finish_stopped_runs, reconcile_batch
 
 PROGRESS_SCHEMA = T.StructType(
     [T.StructField("step", T.StringType()), T.StructField("phase", T.StringType())]
@@ -78,6 +78,7 @@ class Replay:
         unless the progress record says it is done. ``step_rows`` may be
         None when the step is known to be staged already."""
         with self.store.claim():
+            finish_stopped_runs(self.store, self.log)
             self._apply_claimed(step, step_rows, fail_after_history)
 
     def _apply_claimed(self, step: str, step_rows: DataFrame | None, fail_after_history: bool) -> None:

@@ -3,23 +3,24 @@
 The run resolves every record, finds the changed (key, status) pairs, builds
 the current-state and history rows from them, appends history and then
 upserts the current state. Both outputs are computed once, from the state as
-it was before the run, and checkpointed before the first write; history is
-written first and is retry-safe, so a run that stops between the two writes
-can simply be run again.
+it was before the run, and written to the work folder before the first write to
+either table. The table's journal then names them until both writes are done. A
+run that stops in between is finished from them, by its own retry or by the next
+run on the table, never computed again from a state it has half changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.changes import changed_rows, current_rows, detect_changes, history_rows, run_changes
-from ..operators.resolve import match_stored, resolve_matched
+from ..operators.resolve import MATCHED, STORED_STATUS, match_stored, resolve_matched
 from ..schema import check_audit_columns, check_feed
-from ..session import snapshot
+from ..session import scratch_path
 from ..sources.stores import HistoryLog, StatusStore
 from ..sources.tables import RunParameters, check_parameters, run_parameters
 
@@ -114,35 +115,111 @@ def reconcile(
     check_feed(feed)
     check_audit_columns(feed)
     with store.claim():
-        return _reconcile_claimed(feed, store, log, params, on_foreign_sponsor)
+        finished = finish_stopped_runs(store, log, params)
+        return finished or _reconcile_claimed(feed, store, log, params, on_foreign_sponsor)
+
+
+RUNS = "runs"  # journal records of runs whose writes have begun
+
+
+@dataclass(frozen=True)
+class StagedRun:
+    """What a run is about to write: its parameters, the folders of its resolved
+    and changed rows, and its counts."""
+
+    log: str
+    sponsor_id: str
+    event_id: str
+    batch_id: int | None
+    run_micros: int
+    received_micros: int | None
+    matched: str
+    changed: str
+    counts: dict[str, int]
+
+    def params(self) -> RunParameters:
+        return RunParameters(self.batch_id, self.sponsor_id, self.event_id, self.run_micros, self.received_micros)
+
+    def result(self, spark: SparkSession) -> RunResult:
+        """The run's frames, read from its folders; nothing is written."""
+        matched, changed = spark.read.parquet(self.matched), spark.read.parquet(self.changed)
+        names = ", ".join(f"{name} bigint" for name in self.counts)
+        return RunResult(
+            resolved=matched.drop(MATCHED, STORED_STATUS),
+            changes=detect_changes(matched),
+            current=current_rows(changed, self.event_id, self.params().run_ts()),
+            history=history_rows(changed),
+            counts=spark.createDataFrame([tuple(self.counts.values())], names),
+            history_written=False,
+            current_written=False,
+        )
+
+    def write(self, store: StatusStore, log: HistoryLog) -> RunResult:
+        """Append history, then upsert the current state. Doing so again, whole
+        or after a stop at any point, changes nothing more."""
+        result, params = self.result(store.spark), self.params()
+        result.history_written = log.append_run(
+            result.history, params.event_id, params.batch_id, params.run_ts(), params.filed()
+        )
+        result.current_written = store.upsert(result.current)
+        return result
+
+
+def finish_stopped_runs(store: StatusStore, log: HistoryLog, params: RunParameters | None = None) -> RunResult | None:
+    """Finish the writes of runs that stopped during them, oldest first. The
+    caller holds the store's claim.
+
+    Returns the result of the run that ``params`` asks for if it was among them,
+    or if a later run has finished it in the meantime: it must not run again. A
+    run asked for once more after that is a new one.
+    """
+    asked = params and (params.event_id, params.batch_id)
+    result = None
+    for name, record in store.journal.records(RUNS).items():
+        staged = StagedRun(**record)
+        if staged.log != log.path:
+            raise ValueError(f"a run that appends to {staged.log} must be finished first")
+        written = staged.write(store, log)
+        own = store.journal.close(RUNS, name)
+        if asked == (staged.event_id, staged.batch_id):
+            result = written
+            if not own:
+                store.journal.mark(RUNS, name, "returned")
+    if asked and result is None:
+        for name, record in store.journal.records(RUNS, closed=True).items():
+            staged = StagedRun(**record)
+            if asked == (staged.event_id, staged.batch_id) and store.journal.mark(RUNS, name, "returned"):
+                return staged.result(store.spark)
+    return result
 
 
 def _reconcile_claimed(
     feed: DataFrame, store: StatusStore, log: HistoryLog, params: RunParameters, on_foreign_sponsor: str
 ) -> RunResult:
+    spark = store.spark
     scoped = store.scoped(params.sponsor_id)
     if on_foreign_sponsor == "fail":
         foreign = feed.where(F.col("sponsor_id").isNotNull() & (F.col("sponsor_id") != F.lit(params.sponsor_id)))
         if not foreign.isEmpty():
             raise ForeignSponsorError(f"feed for sponsor {params.sponsor_id!r} holds other sponsors' records")
-    if feed.isEmpty():  # nothing to look up, snapshot or write
+    if feed.isEmpty():  # nothing to look up, stage or write
         resolved, changes, changed, current, history = plan_run(feed, scoped, params)
         counts = run_counts(feed, scoped, resolved, changes, changed, params.sponsor_id)
         return RunResult(resolved, changes, current, history, counts, False, False)
-    # The lookup join runs once; everything the writes need comes from this
-    # snapshot, taken before the first write changes the state it read.
-    matched = snapshot(resolve_matched(match_stored(feed, scoped)))
+    # The lookup join runs once; everything the writes need comes from its
+    # written result.
+    matched_path, changed_path = scratch_path(spark, "matched"), scratch_path(spark, "changed")
+    resolve_matched(match_stored(feed, scoped)).write.parquet(matched_path)
+    matched = spark.read.parquet(matched_path)
     resolved = matched.select(*feed.columns, "status")
     changes = detect_changes(matched)
-    changed = snapshot(changed_rows(resolved, changes))
-    # The counts are one row; taken now, they describe the state as read.
-    counted = run_counts(resolved, scoped, resolved, changes, changed, params.sponsor_id)
-    counts = counted.sparkSession.createDataFrame(counted.collect(), counted.schema)
-    current = current_rows(changed, params.event_id, params.run_ts())
-    history = history_rows(changed)
-    history_written = log.append_run(history, params.event_id, params.batch_id, params.run_ts())
-    current_written = store.upsert(current)
-    return RunResult(resolved, changes, current, history, counts, history_written, current_written)
+    changed_rows(resolved, changes).write.parquet(changed_path)
+    counted = run_counts(resolved, scoped, resolved, changes, spark.read.parquet(changed_path), params.sponsor_id)
+    staged = StagedRun(log.path, matched=matched_path, changed=changed_path, counts=counted.first().asDict(), **asdict(params))
+    record = store.journal.open(RUNS, asdict(staged))
+    result = staged.write(store, log)
+    store.journal.close(RUNS, record)
+    return result
 
 
 def reconcile_batch(

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_MADE: set[str] = set()  # folders that this process named
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -33,7 +34,18 @@ def work_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder name under the work dir that no other run uses."""
-    return f"{work_dir(spark)}/statusflow/{name}-{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/statusflow/{name}-{uuid.uuid4().hex}"
+    _MADE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that nothing needs any more. One that
+    another process made stays."""
+    if path in _MADE:
+        _MADE.remove(path)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:

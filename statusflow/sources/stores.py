@@ -1,27 +1,24 @@
 """The two tables a run writes, and the guarded append.
 
-* :class:`StatusStore` is the current-state table: a Parquet folder
-  partitioned by sponsor and a hash bucket of ``platform_id``. Parquet has
-  no upsert, so a run rewrites only the partitions its rows touch, with
-  dynamic partition overwrite; every other partition stays as it is. The
-  sponsor partition value is a copy of ``sponsor_id``, used for pruning
+* :class:`StatusStore` is the current-state table, partitioned by sponsor and
+  a hash bucket of ``platform_id``. Files have no upsert, so a run rewrites
+  only the partitions its rows touch; every other partition stays as it is.
+  The sponsor partition value is a copy of ``sponsor_id``, used for pruning
   only; the id itself stays a data column, so '007' and '' read back
   exactly as written.
-* :class:`HistoryLog` is the append-only change log, partitioned by the
-  month of the run.
+* :class:`HistoryLog` is the append-only change log, partitioned by month.
   Each appended row carries the run's event id and roster file id, so a
   retried append can see what its first attempt already wrote.
+
+Both take a folder of Parquet files by its path, or a table of a catalog in any
+format (:mod:`statusflow.sources.places`).
 """
 
 from __future__ import annotations
 
-import threading
-import time
-from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,14 +26,16 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators.changes import pick_winners
 from ..schema import KEY, STATE_COLUMNS, STATE_SCHEMA
-from ..session import scratch_path, snapshot
+from ..session import discard, scratch_path, snapshot
+from .journal import Journal
+from .places import MissingTableError, Place, place_of
 
 SPONSOR_PART = "sponsor_part"
 BUCKET = "key_bucket"
 RUN_EVENT = "run_event_id"
 RUN_BATCH = "run_batch_id"
 RUN_DATE = "run_month"
-OVERWRITE_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("done", T.BooleanType())])
+OVERWRITE = "overwrites"  # records of partitions about to be replaced
 LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 
@@ -62,45 +61,6 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType = STATE_SCHEM
         return spark.createDataFrame([], schema)
 
 
-_THREAD_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
-
-
-@contextmanager
-def table_claim(spark: SparkSession, table: str, wait_seconds: float) -> Iterator[None]:
-    """Hold the only right to change a table folder.
-
-    Threads of one application wait for a lock, other applications for the
-    claim file, which is created only if absent. A job that was killed leaves
-    its file behind; later jobs then fail after ``wait_seconds``, naming it.
-    """
-    deadline = time.monotonic() + wait_seconds
-    lock = _THREAD_LOCKS[table]
-    if not lock.acquire(timeout=wait_seconds):
-        raise TimeoutError(f"another run still holds {table}")
-    try:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/_claim")
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        while not _created(fs, path):
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"another run still holds {table}; if none is alive, remove {path}")
-            time.sleep(0.5)
-        try:
-            yield
-        finally:
-            fs.delete(path, False)
-    finally:
-        lock.release()
-
-
-def _created(fs, path) -> bool:
-    try:
-        return fs.createNewFile(path)
-    except Py4JJavaError:
-        if fs.exists(path):  # another application was faster
-            return False
-        raise
-
-
 class StatusStore:
     """Current-state table, one row per (sponsor_id, platform_id).
 
@@ -118,28 +78,35 @@ class StatusStore:
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        where: str | Place,
         buckets: int | None = None,
         rows_per_bucket: int = 4_000_000,
         earlier: DataFrame | None = None,
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.place = place_of(spark, where)
+        self.path = self.place.name
+        self.journal = Journal(spark, f"{self.place.control}/_journal")
         self.rows_per_bucket = rows_per_bucket
         self._buckets = buckets
         self.earlier = earlier
 
-    def claim(self, wait_seconds: float = 3600) -> AbstractContextManager[None]:
+    @contextmanager
+    def claim(self, wait_seconds: float = 3600, stale_seconds: float = 120) -> Iterator[None]:
         """The right to change this table. A run holds it from reading the
         state to its last write, so runs that overlap take turns. It covers
-        all sponsors, as a roster file may hold records of another one."""
+        all sponsors, as a roster file may hold records of another one. A job
+        that was killed loses its claim after ``stale_seconds``; what it left
+        half replaced is whole again before the claim's holder reads anything."""
         self._stored()  # fails if there is no table, which a claim would create
-        return table_claim(self.spark, self.path, wait_seconds)
+        with self.journal.claim(wait_seconds, stale_seconds):
+            self._finish_overwrites()
+            yield
 
     @property
     def buckets(self) -> int:
         if self._buckets is None:
-            layout = read_back(self.spark, f"{self.path}/_layout", LAYOUT_SCHEMA).collect()
+            layout = read_back(self.spark, f"{self.place.control}/_layout", LAYOUT_SCHEMA).collect()
             if not layout:
                 raise ValueError(f"no current-state table at {self.path}")
             self._buckets = int(layout[0].buckets)
@@ -168,8 +135,8 @@ class StatusStore:
     def _stored(self) -> DataFrame:
         # A wrong path must fail: as an empty table it would make every member new.
         if self.earlier is None:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        own = read_back(self.spark, self.path, self.schema)
+            return self.place.read(self.schema)
+        own = read_place(self.place, self.schema)
         moved = own.select(F.col(SPONSOR_PART).alias("moved_part"), F.col(BUCKET).alias("moved_bucket")).distinct()
         same = F.col(SPONSOR_PART).eqNullSafe(F.col("moved_part")) & (F.col(BUCKET) == F.col("moved_bucket"))
         return self._with_parts(self.earlier).join(moved, same, "left_anti").unionByName(own)
@@ -188,19 +155,13 @@ class StatusStore:
             .select(*STATE_COLUMNS)
         )
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        (
-            rows.repartition(SPONSOR_PART, BUCKET)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SPONSOR_PART, BUCKET)
-            .parquet(self.path)
-        )
+    def _write(self, rows: DataFrame) -> None:
+        self.place.replace(rows.repartition(SPONSOR_PART, BUCKET), [SPONSOR_PART, BUCKET])
 
     def initialize(self, rows: DataFrame) -> "StatusStore":
         """Create the table from a snapshot with the 12 state columns."""
         self._lay_out(rows)
-        self._write(self._with_parts(rows), "overwrite")
+        self.place.create(self._with_parts(rows).repartition(SPONSOR_PART, BUCKET), [SPONSOR_PART, BUCKET])
         return self
 
     def continue_from(self, rows: DataFrame) -> "StatusStore":
@@ -215,7 +176,7 @@ class StatusStore:
             largest = rows.groupBy("sponsor_id").count().agg(F.max("count")).collect()[0][0] or 0
             self._buckets = max(1, -(-largest // self.rows_per_bucket))
         self.spark.createDataFrame([(self._buckets,)], LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/_layout"
+            f"{self.place.control}/_layout"
         )
 
     def upsert(self, new_rows: DataFrame) -> bool:
@@ -229,54 +190,70 @@ class StatusStore:
         partitions are checkpointed before the overwrite, so the write never
         reads the files it replaces.
         """
-        self._finish_overwrite()
-        winners = snapshot(self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS))), "winners")
+        self._finish_overwrites()
+        picked = scratch_path(self.spark, "winners")
+        self._with_parts(pick_winners(new_rows.select(*STATE_COLUMNS))).write.parquet(picked)
+        winners = self.spark.read.schema(self.schema).parquet(picked)
         # The touched partition list is bounded by sponsors x buckets, not by
         # the data, so it may come to the driver and be broadcast.
         touched = [(r[0], r[1]) for r in winners.select(SPONSOR_PART, BUCKET).distinct().collect()]
         if not touched:
+            discard(self.spark, picked)
             return False
         parts = T.StructType([T.StructField(SPONSOR_PART, T.StringType()), T.StructField(BUCKET, T.IntegerType())])
         touched_df = self.spark.createDataFrame(touched, parts)
-        any_null = any(s is None for s, _ in touched)
-        stored = (
-            self._stored()
-            .where(
-                F.col(SPONSOR_PART).isin(sorted({s for s, _ in touched if s is not None}))
-                | (F.col(SPONSOR_PART).isNull() & F.lit(any_null))
-            )
+        stored = self._stored()
+        if self.place.replaces_partitions:
+            stored = self._in_partitions(stored, touched, F.broadcast(touched_df))
+        kept = stored.join(winners.select(*KEY), KEY, "left_anti")
+        path = scratch_path(self.spark, "merged")
+        kept.unionByName(winners).write.parquet(path)
+        self.journal.open(OVERWRITE, {"merged": path})
+        self._finish_overwrites()
+        discard(self.spark, picked)
+        return True
+
+    @staticmethod
+    def _in_partitions(stored: DataFrame, touched: list[tuple[str | None, int]], touched_df: DataFrame) -> DataFrame:
+        """Stored rows of the touched partitions. The filters on sponsor and
+        bucket skip folders; the one on the id skips row groups of a state that
+        is kept elsewhere, without these partitions."""
+        sponsors = sorted({s for s, _ in touched if s is not None})
+        any_null = F.lit(len(sponsors) < len({s for s, _ in touched}))
+        sponsor_id = F.col("sponsor_id")
+        return (
+            stored.where(sponsor_id.isin(sponsors) | (any_null & (sponsor_id.isNull() | (sponsor_id == ""))))
+            .where(F.col(SPONSOR_PART).isin(sponsors) | (any_null & F.col(SPONSOR_PART).isNull()))
             .where(F.col(BUCKET).isin(sorted({b for _, b in touched})))
             .alias("s")
             .join(
-                F.broadcast(touched_df.alias("t")),
+                touched_df.alias("t"),
                 F.col(f"s.{SPONSOR_PART}").eqNullSafe(F.col(f"t.{SPONSOR_PART}"))
                 & (F.col(f"s.{BUCKET}") == F.col(f"t.{BUCKET}")),
                 "left_semi",
             )
         )
-        kept = stored.join(winners.select(*KEY), KEY, "left_anti")
-        path = scratch_path(self.spark, "merged")
-        kept.unionByName(winners).write.parquet(path)
-        self._log_overwrite(path, done=False)
-        self._finish_overwrite()
-        return True
-
-    def _log_overwrite(self, path: str, done: bool) -> None:
-        entry = self.spark.createDataFrame([(path, done)], OVERWRITE_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_overwrites")
 
-    def _finish_overwrite(self) -> None:
-        """Write merged partitions that were logged but not yet put in place.
+    def _finish_overwrites(self) -> None:
+        """Write merged partitions that were noted but not yet put in place.
         An overwrite removes a partition before the new one stands, so a stop
-        in between is repaired from the merged rows at the next upsert."""
-        log = read_back(self.spark, f"{self.path}/_overwrites", OVERWRITE_SCHEMA)
-        for row in log.groupBy("path").agg(F.max("done").alias("done")).where(~F.col("done")).collect():
-            self._write(self.spark.read.parquet(row["path"]), "overwrite")
-            self._log_overwrite(row["path"], done=True)
+        in between is repaired from the merged rows."""
+        for name, record in self.journal.records(OVERWRITE).items():
+            self._write(self.spark.read.parquet(record["merged"]))
+            self.journal.close(OVERWRITE, name)
+            discard(self.spark, record["merged"])
+
+
+def read_place(place: Place, schema: T.StructType) -> DataFrame:
+    """A stored table, empty if it was never written."""
+    try:
+        return place.read(schema)
+    except (AnalysisException, MissingTableError):
+        return place.spark.createDataFrame([], schema)
 
 
 def run_month(run_ts: F.Column) -> F.Column:
-    """The history partition of a run: the first day of its month in UTC,
+    """The history partition of a time: the first day of its month in UTC,
     whatever the session's time zone."""
     return F.trunc(F.to_date(F.to_utc_timestamp(run_ts, F.current_timezone())), "month")
 
@@ -289,9 +266,10 @@ class HistoryLog:
     run appended here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, where: str | Place, earlier: DataFrame | None = None):
         self.spark = spark
-        self.path = path
+        self.place = place_of(spark, where)
+        self.path = self.place.name
         self.earlier = earlier
 
     @property
@@ -306,7 +284,14 @@ class HistoryLog:
         )
 
     def _stored(self) -> DataFrame:
-        return read_back(self.spark, self.path, self.schema)
+        return read_place(self.place, self.schema)
+
+    def _append(self, rows: DataFrame) -> bool:
+        """Append rows unless there are none."""
+        if rows.isEmpty():
+            return False
+        self.place.append(rows, [RUN_DATE])
+        return True
 
     def read(self) -> DataFrame:
         logged = self._stored().select(*STATE_COLUMNS)
@@ -326,35 +311,44 @@ class HistoryLog:
             F.lit(None).cast("bigint").alias(RUN_BATCH),
             F.lit(None).cast("date").alias(RUN_DATE),
         )
-        tagged.write.mode("overwrite").partitionBy(RUN_DATE).parquet(self.path)
+        self.place.create(tagged, [RUN_DATE])
         return self
 
-    def logged_for_run(self, event_id: str, batch_id: int | None) -> DataFrame:
-        """Rows an earlier attempt of the same run already appended. A retry
-        may run in another month, so every month is searched; row-group
-        statistics skip what other runs wrote."""
+    def logged_for_run(self, event_id: str, batch_id: int | None, filed: F.Column | None = None) -> DataFrame:
+        """Rows an earlier attempt of the same run already appended. Without
+        ``filed`` every month is searched, as a retry may run in another one."""
+        stored = self._stored()
+        if filed is not None:
+            stored = stored.where(F.col(RUN_DATE) == run_month(filed))
         return (
-            self._stored()
-            .where(F.col(RUN_EVENT) == F.lit(event_id))
+            stored.where(F.col(RUN_EVENT) == F.lit(event_id))
             .where(F.col(RUN_BATCH).eqNullSafe(F.lit(batch_id).cast("bigint")))
             .select(*STATE_COLUMNS)
         )
 
-    def append_run(self, rows: DataFrame, event_id: str, batch_id: int | None, run_ts: F.Column) -> bool:
+    def append_run(
+        self, rows: DataFrame, event_id: str, batch_id: int | None, run_ts: F.Column, filed: F.Column | None = None
+    ) -> bool:
         """Append one run's history rows, tagged with its event id and file,
         leaving out rows already logged for that run (a multiset difference,
         so the run's own repeats are kept). Appending the same run twice, or
-        after a failed attempt, adds nothing the second time."""
-        # Appending never replaces files, so the difference can be computed
-        # by the same job that appends to the folder it reads.
-        missing = rows.select(*STATE_COLUMNS).exceptAll(self.logged_for_run(event_id, batch_id))
+        after a failed attempt, adds nothing the second time.
+
+        ``filed`` is a time that every attempt of the run gives alike, such as
+        the file's arrival. The rows then go to the partition of its month, and
+        only that one is searched for earlier attempts."""
+        logged = self.logged_for_run(event_id, batch_id, filed)
+        missing = rows.select(*STATE_COLUMNS)
+        if not logged.isEmpty():
+            # written first: a table can't be appended to while it is read
+            missing = snapshot(missing.exceptAll(logged), "unlogged")
         tagged = missing.select(
             *STATE_COLUMNS,
             F.lit(event_id).alias(RUN_EVENT),
             F.lit(batch_id).cast("bigint").alias(RUN_BATCH),
-            run_month(run_ts).alias(RUN_DATE),
+            run_month(run_ts if filed is None else filed).alias(RUN_DATE),
         )
-        return append_rows(tagged, self.path, [RUN_DATE])
+        return self._append(tagged)
 
     def append_tagged(self, tagged: DataFrame, check_logged: bool = True) -> bool:
         """Append rows that already carry their run tags (several runs at
@@ -364,7 +358,7 @@ class HistoryLog:
         # Spread by run so each task writes few month folders.
         tagged = tagged.repartition(RUN_DATE, RUN_BATCH)
         if not check_logged:
-            return append_rows(tagged, self.path, [RUN_DATE])
+            return self._append(tagged)
         runs = tagged.select(RUN_EVENT, RUN_BATCH, RUN_DATE).distinct()
         # Run dates bound the partitions an earlier attempt could have
         # written; only those are read back.
@@ -376,4 +370,4 @@ class HistoryLog:
         )
         cols = [*STATE_COLUMNS, RUN_EVENT, RUN_BATCH, RUN_DATE]
         missing = tagged.select(*cols).exceptAll(logged.select(*cols))
-        return append_rows(missing, self.path, [RUN_DATE])
+        return self._append(snapshot(missing, "unlogged"))

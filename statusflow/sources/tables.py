@@ -103,18 +103,24 @@ def empty_feed(spark: SparkSession) -> DataFrame:
 @dataclass(frozen=True)
 class RunParameters:
     """What a run needs besides its feed: the sponsor whose state it reads,
-    the event id it stamps and its run time (epoch microseconds, UTC)."""
+    the event id it stamps, its run time and when its file was received (epoch
+    microseconds, UTC; the run time where that is not known)."""
 
     batch_id: int | None
     sponsor_id: str
     event_id: str
     run_micros: int
+    received_micros: int | None = None
 
     def run_ts(self) -> Column:
         """The run time as a timestamp cut to whole seconds, one value for
         every row of the run."""
         return F.date_trunc("second", F.timestamp_micros(F.lit(self.run_micros)))
 
+    def filed(self) -> Column | None:
+        """When the file was received: the same for every attempt of the run."""
+        return None if self.received_micros is None else F.timestamp_micros(F.lit(self.received_micros))
+
 
 def to_micros(ts: dt.datetime) -> int:
     """Epoch microseconds of a datetime; a naive one is read as UTC."""
@@ -147,9 +153,7 @@ def run_parameters(feed_runs: DataFrame, batch_id: int, run_ts: dt.datetime | No
         raise RunParameterError(f"roster file {batch_id} is {'unknown' if not row else 'listed twice'}")
     sponsor, event, micros = row[0]
     check_parameters(sponsor, event)
-    if run_ts is not None:
-        micros = to_micros(run_ts)
-    return RunParameters(batch_id, sponsor, event, micros)
+    return RunParameters(batch_id, sponsor, event, micros if run_ts is None else to_micros(run_ts), micros)
 
 
 def latest_batch_id(feed_runs: DataFrame) -> int:

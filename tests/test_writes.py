@@ -157,8 +157,8 @@ def test_upsert_recovers_from_a_stop_inside_the_overwrite(spark, monkeypatch):
     change = _state(spark, [("p1", "S", "m1", "terminated")])
     write = StatusStore._write
 
-    def stops_half_way(self, rows, mode):
-        write(self, rows.limit(0).union(rows.where("platform_id = 'p1'")), mode)  # p2 is gone for now
+    def stops_half_way(self, rows):
+        write(self, rows.where("platform_id = 'p1'"))  # p2 is gone for now
         raise RuntimeError("stopped")
 
     monkeypatch.setattr(StatusStore, "_write", stops_half_way)
