@@ -58,6 +58,9 @@ class Replay:
         rows = read_back(self.spark, f"{self.work}/progress", PROGRESS_SCHEMA).collect()
         return {(r.step, r.phase) for r in rows}
 
+    def is_done(self, step: str) -> bool:
+        return (step, "done") in self._progress()
+
     def _mark(self, step: str, phase: str) -> None:
         self.spark.createDataFrame([(step, phase)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.work}/progress"

@@ -24,6 +24,7 @@ from ..operators.resolve import MATCHED, STORED_STATUS, match_stored as lookup_s
 from ..operators.resolve import resolved_preview as preview
 from ..schema import BLANKED_AUDIT_COLUMNS, FEED_COLUMNS, KEY, STATE_COLUMNS
 from ..session import scratch_path
+from ..sources.places import CatalogTable
 from ..sources.stores import HistoryLog, StatusStore, append_rows as guarded_append, read_back
 from ..sources.tables import RunParameters, Tables, latest_batch_id, run_parameters, sponsor_scope
 from .run import plan_run, reconcile, run_counts as stage_counts
@@ -339,3 +340,32 @@ def reconcile_batch(spark: SparkSession, tables_dir: str, batch_id: int | None =
 
 
 RECONCILE_BATCH_SQL = UPSERT_CURRENT_SQL
+
+
+def reconcile_other_store(
+    spark: SparkSession,
+    tables_dir: str,
+    batch_id: int | None = None,
+    run_ts: dt.datetime | None = None,
+    current: CatalogTable | None = None,
+    history: CatalogTable | None = None,
+) -> DataFrame:
+    """The whole run on tables of a catalog, kept in another format than
+    Parquet. Both are created here from the stored tables; the defaults are new
+    ORC tables in the work folder. Returns the current-state table."""
+    run = RunInputs(spark, tables_dir, batch_id, run_ts)
+    current = current or _work_table(spark, "member_status")
+    history = history or _work_table(spark, "status_history")
+    store = StatusStore(spark, current).initialize(run.state)
+    log = HistoryLog(spark, history).initialize(run.tables.status_history())
+    reconcile(run.feed, store, log, run.params)
+    return store.read()
+
+
+def _work_table(spark: SparkSession, name: str, fmt: str = "orc") -> CatalogTable:
+    path = scratch_path(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    return CatalogTable(spark, fmt, "default", table, {"path": path}, control_folder=f"{path}_control")
+
+
+RECONCILE_OTHER_STORE_SQL = RECONCILE_BATCH_SQL

@@ -90,6 +90,15 @@ FEED_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+FEED_LANDINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("sponsor_id", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("completed_at", T.TimestampType()),
+    ]
+)
+
 SPONSORS_SCHEMA = T.StructType(
     [
         T.StructField("sponsor_id", T.StringType()),
@@ -106,6 +115,7 @@ TABLE_SCHEMAS = {
     "status_history": STATE_SCHEMA,
     "member_feed": FEED_SCHEMA,
     "feed_runs": FEED_RUNS_SCHEMA,
+    "feed_landings": FEED_LANDINGS_SCHEMA,
     "sponsors": SPONSORS_SCHEMA,
 }
 

@@ -21,6 +21,7 @@ EXACT_OPTIONS = {
     "csv": {
         **_MICROSECONDS,
         "multiLine": "true",
+        "lineSep": "\n",
         "quoteAll": "true",
         "escape": '"',
         "nullValue": "\x01",

@@ -79,6 +79,9 @@ class Tables:
     def feed_runs(self) -> DataFrame:
         return self.read("feed_runs")
 
+    def feed_landings(self) -> DataFrame:
+        return self.read("feed_landings")
+
     def sponsors(self) -> DataFrame:
         return self.read("sponsors")
 

@@ -8,7 +8,7 @@ files.
   record makes a re-run micro-batch finish its writes instead of repeating
   them.
 * :func:`start_status_counts` keeps running counts of resolved statuses per
-  file sponsor, a stateful streaming aggregation.
+  file sponsor.
 * :func:`start_quarantine` diverts records the job cannot key or that carry
   another sponsor's id into a quarantine table and writes the rest to an
   accepted table, idempotently per micro-batch.
@@ -27,6 +27,7 @@ from ..operators.feed_checks import is_foreign, with_file_sponsor
 from ..operators.resolve import resolve_each_file
 from ..plans.replay import Replay
 from ..schema import FEED_SCHEMA, KEY
+from ..session import snapshot
 from ..sources.stores import append_rows, read_back
 
 EPOCH = "epoch_id"
@@ -45,13 +46,15 @@ class UnregisteredFileError(RuntimeError):
     """Records landed before their file was registered."""
 
 
-def all_registered(batch: DataFrame, feed_runs: DataFrame) -> DataFrame:
-    """``feed_runs``, after checking that it names every file of the batch.
-    Failing leaves the micro-batch to be tried again; no record is lost."""
-    missing = batch.select("batch_id").distinct().join(feed_runs, "batch_id", "left_anti").limit(5).collect()
+def files_of(batch: DataFrame, feed_runs: DataFrame) -> DataFrame:
+    """The ``feed_runs`` rows of the files in a micro-batch, read from it once.
+    A file that is not registered fails the micro-batch, which leaves it to be
+    tried again; no record is lost."""
+    ids = snapshot(batch.select("batch_id").distinct(), "batch-files")
+    missing = ids.join(feed_runs, "batch_id", "left_anti").limit(5).collect()
     if missing:
         raise UnregisteredFileError(f"files not registered yet: {[r[0] for r in missing]}")
-    return feed_runs
+    return snapshot(feed_runs.join(ids, "batch_id", "left_semi"), "batch-runs")
 
 
 class FileOrderError(RuntimeError):
@@ -101,8 +104,8 @@ def start_reconcile_stream(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         step = f"epoch-{epoch_id:012d}"
-        runs = all_registered(batch, feed_runs())
-        check_arrival_order(replay, step, runs.join(batch.select("batch_id").distinct(), "batch_id", "left_semi"))
+        runs = files_of(batch, feed_runs())
+        check_arrival_order(replay, step, runs)
         rows = replay.file_rows(batch, runs)
         replay.apply_step(step, rows, fail_after_history=(epoch_id == fail_after_history_in_epoch))
 
@@ -111,30 +114,52 @@ def start_reconcile_stream(
     return writer.start()
 
 
-def resolved_status_counts(stream: DataFrame, feed_runs: DataFrame, state: DataFrame) -> DataFrame:
-    """Streaming resolution of each record against its file sponsor's stored
-    state as given, counted per (file sponsor, status). Both joins are
-    stream-static; the aggregate keeps one small state row per group."""
-    rows = with_file_sponsor(stream, feed_runs)
-    resolved = resolve_each_file(rows, state)
-    return resolved.groupBy(F.col("file_sponsor_id").alias("sponsor_id"), "status").agg(
-        F.count(F.lit(1)).alias("records")
-    )
-
-
-def start_status_counts(counts: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the running counts in a Parquet table: the whole (small) result
-    is rewritten each micro-batch, so the table always holds the latest
-    counts and a re-run micro-batch rewrites the same rows."""
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("sponsor_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("records", T.LongType()),
+        T.StructField(EPOCH, T.LongType()),
+    ]
+)
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+def start_status_counts(
+    stream: DataFrame,
+    feed_runs: Callable[[], DataFrame],
+    state: Callable[[], DataFrame],
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep running counts of resolved statuses per file sponsor. Each record is
+    resolved against its file sponsor's stored state; ``feed_runs`` and ``state``
+    are called for each micro-batch, so files registered after the start count
+    too. A micro-batch adds its counts to those of the one before and writes the
+    sums to a partition of its own, which a repeated one replaces."""
+
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        resolved = resolve_each_file(with_file_sponsor(batch, files_of(batch, feed_runs())), state())
+        new = resolved.groupBy(F.col("file_sponsor_id").alias("sponsor_id"), "status").agg(F.count(F.lit(1)).alias("records"))
+        both = new.unionByName(status_counts(batch.sparkSession, target, before=epoch_id))
+        sums = both.groupBy("sponsor_id", "status").agg(F.sum("records").alias("records"))
+        sums = snapshot(sums.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")), "status-counts")
+        sums.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(target)
+
+    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def status_counts(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The latest running counts, or those that micro-batch ``before`` found."""
+    stored = read_back(spark, target, COUNTS_SCHEMA)
+    if before is not None:
+        stored = stored.where(F.col(EPOCH) < before)
+    last = stored.agg(F.max(EPOCH)).first()[0]
+    return stored.where(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
+
+
 def quarantine_reason(file_sponsor: F.Column) -> F.Column:
     """Why a record cannot go to a run: a NULL key part, an empty key part
     (blank-padded ids are not empty), or another sponsor's id; the first
@@ -161,7 +186,7 @@ def start_quarantine(
     is called for each micro-batch."""
 
     def split(batch: DataFrame, epoch_id: int) -> None:
-        rows = with_file_sponsor(batch, all_registered(batch, feed_runs())).withColumn("reason", quarantine_reason(F.col("file_sponsor_id")))
+        rows = with_file_sponsor(batch, files_of(batch, feed_runs())).withColumn("reason", quarantine_reason(F.col("file_sponsor_id")))
         rows = rows.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).persist()
         try:
             bad = rows.where(F.col("reason").isNotNull()).select("batch_id", "record_no", *KEY, "reason", EPOCH)

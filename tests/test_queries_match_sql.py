@@ -37,6 +37,7 @@ QUERIES = {
     "append_history": (run_reports.append_history, run_reports.APPEND_HISTORY_SQL),
     "upsert_current": (run_reports.upsert_current, run_reports.UPSERT_CURRENT_SQL),
     "reconcile_batch": (run_reports.reconcile_batch, run_reports.RECONCILE_BATCH_SQL),
+    "reconcile_other_store": (run_reports.reconcile_other_store, run_reports.RECONCILE_OTHER_STORE_SQL),
     "reconcile_empty_batch": (drills.reconcile_empty_batch, drills.RECONCILE_EMPTY_BATCH_SQL),
     "reconcile_retry_after_failure": (drills.reconcile_retry_after_failure, drills.RECONCILE_RETRY_AFTER_FAILURE_SQL),
     "termination_flag": (feed_reports.termination_flag_column, feed_reports.TERMINATION_FLAG_SQL),
@@ -68,7 +69,7 @@ QUERIES = {
 }
 
 # Queries that copy and rewrite whole tables run on the smallest scale only.
-WRITERS = {"append_history", "upsert_current", "reconcile_batch", "reconcile_empty_batch", "reconcile_retry_after_failure"}
+WRITERS = {"append_history", "upsert_current", "reconcile_batch", "reconcile_other_store", "reconcile_empty_batch", "reconcile_retry_after_failure"}
 
 
 def _dirs(root: str) -> list[str]:
