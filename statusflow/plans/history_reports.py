@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history as H
+from ..operators import periods
 from ..schema import STATE_COLUMNS
 from ..sources.tables import Tables, to_micros
 
@@ -136,3 +137,81 @@ SELECT coalesce(m.platform_id, l.platform_id) AS platform_id, coalesce(m.sponsor
        CASE WHEN m.platform_id IS NULL THEN 'not_current' ELSE 'status_differs' END AS drift
 FROM member_status m FULL OUTER JOIN latest l ON m.platform_id = l.platform_id AND m.sponsor_id = l.sponsor_id
 WHERE m.platform_id IS NULL OR (l.platform_id IS NOT NULL AND m.status IS DISTINCT FROM l.status)"""
+
+
+def status_at_record_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster record with the member's logged status at the record's own
+    effective time, to judge late records by what held then."""
+    t = Tables(spark, tables_dir)
+    records = t.member_feed().select("batch_id", "record_no", "platform_id", "sponsor_id", "transaction_date")
+    return periods.status_at(records, t.status_history())
+
+
+# One status per key and instant: the first ascending, NULL last.
+_POINTS_SQL = """
+points AS (
+  SELECT platform_id, sponsor_id, transaction_date AS ts, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform_id, sponsor_id, transaction_date ORDER BY status ASC NULLS LAST) AS rn
+    FROM status_history WHERE transaction_date IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+STATUS_AT_RECORD_TIME_SQL = f"""
+WITH {_POINTS_SQL}
+SELECT f.batch_id, f.record_no, f.platform_id, f.sponsor_id, f.transaction_date,
+       p.status AS logged_status, p.ts AS logged_at
+FROM member_feed f ASOF LEFT JOIN points p
+  ON f.platform_id = p.platform_id AND f.sponsor_id = p.sponsor_id AND f.transaction_date >= p.ts"""
+
+
+def conflicting_status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a person was terminated at one sponsor while active at
+    another, according to the history log."""
+    return periods.conflicting_periods(Tables(spark, tables_dir).status_history())
+
+
+CONFLICTING_STATUS_PERIODS_SQL = f"""
+WITH {_POINTS_SQL}, standings AS (
+  SELECT platform_id, sponsor_id, ts, CASE WHEN status = 'terminated' THEN 't'
+         WHEN status IN ('claimed', 'unclaimed') THEN 'a' ELSE 'o' END AS standing FROM points
+), starts AS (
+  SELECT * FROM standings
+  QUALIFY standing IS DISTINCT FROM lag(standing) OVER (PARTITION BY platform_id, sponsor_id ORDER BY ts)
+), periods AS (
+  SELECT *, lead(ts) OVER (PARTITION BY platform_id, sponsor_id ORDER BY ts) AS until FROM starts
+)
+SELECT t.platform_id, t.sponsor_id AS terminated_sponsor_id, a.sponsor_id AS active_sponsor_id,
+       greatest(t.ts, a.ts) AS overlap_from, least(t.until, a.until) AS overlap_to
+FROM periods t JOIN periods a ON t.platform_id = a.platform_id AND t.sponsor_id <> a.sponsor_id
+WHERE t.standing = 't' AND a.standing = 'a'
+  AND (t.until IS NULL OR a.ts < t.until) AND (a.until IS NULL OR t.ts < a.until)"""
+
+
+def time_to_termination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long members stay enrolled before termination, per sponsor, with
+    those still enrolled counted as not yet terminated."""
+    return periods.enrolment_survival(Tables(spark, tables_dir).status_history())
+
+
+TIME_TO_TERMINATION_SQL = """
+WITH dated AS (SELECT * FROM status_history WHERE transaction_date IS NOT NULL),
+starts AS (
+  SELECT platform_id, sponsor_id, min(transaction_date) AS start FROM dated WHERE status = 'unclaimed' GROUP BY ALL
+), members AS (
+  SELECT s.sponsor_id, s.start,
+         (SELECT min(transaction_date) FROM dated d WHERE d.platform_id = s.platform_id AND d.sponsor_id = s.sponsor_id
+            AND d.status = 'terminated' AND d.transaction_date >= s.start) AS until
+  FROM starts s
+), days AS (
+  SELECT sponsor_id, until IS NOT NULL AS ended,
+         (epoch_us(coalesce(until, (SELECT max(transaction_date) FROM dated))) - epoch_us(start)) // 86400000000 AS day
+  FROM members
+), risks AS (
+  SELECT sponsor_id, day, sum(count(*)) OVER (PARTITION BY sponsor_id ORDER BY day DESC)::BIGINT AS at_risk,
+         count(*) FILTER (ended) AS terminated
+  FROM days GROUP BY sponsor_id, day
+)
+SELECT r.sponsor_id, r.day, r.at_risk, r.terminated,
+       (SELECT product(1 - o.terminated / o.at_risk) FROM risks o
+        WHERE o.sponsor_id = r.sponsor_id AND o.day <= r.day AND o.terminated > 0) AS still_enrolled
+FROM risks r WHERE r.terminated > 0"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..schema import KNOWN_STATUSES, TERMINATED
+from ..session import snapshot
 from ..sources.tables import Tables, filtered_scan as apply_predicate, latest_batch_id, run_parameters
 from ..sources.tables import sponsor_scope as scope
 
@@ -116,3 +118,42 @@ SELECT platform_id, count(DISTINCT sponsor_id) AS sponsors,
        count(*) FILTER (WHERE status IN ('claimed', 'unclaimed')) AS active,
        count(*) FILTER (WHERE status IS NULL OR status NOT IN ('claimed', 'unclaimed', 'terminated')) AS other
 FROM member_status GROUP BY platform_id HAVING count(DISTINCT sponsor_id) >= 2"""
+
+
+def linked_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People who seem to be registered more than once: platform ids that share
+    a sponsor's member number in the roster files or the stored state, directly
+    or through others, each with its group and the group's size.
+
+    Each id is linked to the smallest one of its member number, never to all
+    others, so a number that very many rows carry costs no more than its rows.
+    """
+    t = Tables(spark, tables_dir)
+    parts = ["platform_id", "sponsor_id", "member_id"]
+    rows = t.member_feed().select(*parts).unionByName(t.member_status().select(*parts))
+    for part in parts:
+        rows = rows.where(F.trim(part) != "")
+    rows = snapshot(rows.distinct(), "memberships")
+    first = rows.groupBy("sponsor_id", "member_id").agg(F.min("platform_id").alias("b"), F.max("platform_id").alias("last"))
+    shared = first.where("b <> last").drop("last")
+    groups = components(rows.join(shared, ["sponsor_id", "member_id"]).select(F.col("platform_id").alias("a"), "b"))
+    groups = snapshot(groups, "groups")
+    sizes = groups.groupBy("component").agg(F.count("node").alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("platform_id"), F.col("component").alias("group_id"), "group_size")
+
+
+LINKED_MEMBERSHIPS_SQL = """
+WITH RECURSIVE numbers AS (
+  SELECT DISTINCT platform_id, sponsor_id, member_id
+  FROM (SELECT platform_id, sponsor_id, member_id FROM member_feed
+        UNION ALL SELECT platform_id, sponsor_id, member_id FROM member_status)
+  WHERE trim(platform_id, ' ') <> '' AND trim(sponsor_id, ' ') <> '' AND trim(member_id, ' ') <> ''
+), links AS (
+  SELECT DISTINCT x.platform_id AS a, y.platform_id AS b
+  FROM numbers x JOIN numbers y ON x.sponsor_id = y.sponsor_id AND x.member_id = y.member_id AND x.platform_id <> y.platform_id
+), reached AS (
+  SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+), groups AS (
+  SELECT a AS platform_id, least(a, min(b)) AS group_id FROM reached GROUP BY a
+)
+SELECT platform_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""

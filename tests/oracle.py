@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pandas as pd
 
-TABLES = ["feed_runs", "member_feed", "member_status", "status_history", "sponsors", "orders"]
+TABLES = ["feed_runs", "feed_landings", "member_feed", "member_status", "status_history", "sponsors", "orders"]
 
 
 def duck(tables_dir: str):

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from statusflow.plans import drills, feed_reports, history_reports, run_reports, state_reports
+from statusflow.streaming import silence
 
 from .oracle import duck, rows
 
@@ -65,6 +66,11 @@ QUERIES = {
         history_reports.REBUILD_CURRENT_FROM_HISTORY_SQL,
     ),
     "status_as_of": (history_reports.status_as_of, history_reports.STATUS_AS_OF_SQL),
+    "status_at_record_time": (history_reports.status_at_record_time, history_reports.STATUS_AT_RECORD_TIME_SQL),
+    "conflicting_status_periods": (history_reports.conflicting_status_periods, history_reports.CONFLICTING_STATUS_PERIODS_SQL),
+    "time_to_termination": (history_reports.time_to_termination, history_reports.TIME_TO_TERMINATION_SQL),
+    "linked_memberships": (state_reports.linked_memberships, state_reports.LINKED_MEMBERSHIPS_SQL),
+    "silent_sponsors": (silence.silent_sponsors, silence.SILENT_SPONSORS_SQL),
     "current_vs_history_drift": (history_reports.current_vs_history_drift, history_reports.CURRENT_VS_HISTORY_DRIFT_SQL),
 }
 
