@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from statusflow.llm.components import components
+from statusflow.operators.components import components
 from statusflow.llm.tables import small_side
 from statusflow.llm.wordhash import mix, shingle_set
 from statusflow.session import snapshot
