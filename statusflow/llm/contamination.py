@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from statusflow.llm.wordhash import mix
+from statusflow.session import snapshot
 
-Q = 12  # characters of a q-gram
 EDITS = 0.05  # edits allowed for each character of an item
+Q = 10  # characters of a q-gram: as many as leave the bound positive for any item
 ITEMS_AT_ONCE = 20_000  # benchmark items sent to the tasks in one pass
 _FILTER_BITS = 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +43,7 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     two = one[:-1] * _STEP + one[1:]
     four = two[:-2] * _STEP**2 + two[2:]
     eight = four[:-4] * _STEP**4 + four[4:]
-    return mix(eight[:-4] * _STEP**4 + four[8:])
+    return mix(eight[:-2] * _STEP**2 + two[8:])
 
 
 class Items:
@@ -50,8 +52,7 @@ class Items:
     def __init__(self, items: list[tuple]):
         self.ids = [key for key, _ in items]
         self.codes = [_codes(normalised(text)) for _, text in items]
-        # The edit budget is cut for short items so that the bound stays positive.
-        self.budget = [min(int(len(c) * EDITS), max(0, (len(c) - Q) // Q)) for c in self.codes]
+        self.budget = [int(len(c) * EDITS) for c in self.codes]
         self.need = np.array([max(1, len(c) - Q + 1 - k * Q) for c, k in zip(self.codes, self.budget)])
         grams = [qgrams(c) for c in self.codes]
         sizes = [len(g) for g in grams]
@@ -144,12 +145,14 @@ def find_leaks(
     for n in range(passes):
         chosen = items.filter(F.pmod(F.xxhash64("item", "item_text"), F.lit(passes)) == n) if passes > 1 else items
         block = [tuple(r) for r in chosen.collect()]
-        found = rows.mapInArrow(_searcher(block), schema)
+        found = rows.mapInArrow(_searcher(block, to_arrow_type(items.schema["item"].dataType)), schema)
+        if passes > 1:  # so that only one pass's items are held at a time
+            found = snapshot(found, "leaks")
         out = found if out is None else out.union(found)
     return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "edits")
 
 
-def _searcher(block: list[tuple]):
+def _searcher(block: list[tuple], item_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Items(block)
         for batch in batches:
@@ -161,7 +164,7 @@ def _searcher(block: list[tuple]):
             if hits:
                 ids, found, edits = zip(*hits)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, batch.column(0).type), pa.array(found), pa.array(edits, pa.int32())],
+                    [pa.array(ids, batch.column(0).type), pa.array(found, item_type), pa.array(edits, pa.int32())],
                     ["id", "item", "edits"],
                 )
 

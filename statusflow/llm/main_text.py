@@ -206,9 +206,12 @@ def extract_main_text(pages: DataFrame, labelled: DataFrame, html_col: str = "ht
     block); at most ``sample_pages`` of it, chosen by a hash, train the field.
     White space in a block becomes one space, blocks are joined by a line
     feed. NULL, empty and wholly unrelated pages give an empty text; repeated
-    rows are read one by one.
+    rows are read one by one. Without labelled pages there is nothing to learn
+    from: that raises ValueError.
     """
     sample = hashed_sample(labelled.select("html", "labels"), "html", sample_pages).collect()
+    if not sample:
+        raise ValueError("main text needs labelled pages to learn from")
     model = train((r["html"], r["labels"]) for r in sample)
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
     rows = pages.select(*kept, F.col(html_col).alias("text"))

@@ -90,9 +90,14 @@ def pack(
     rows = rows.withColumn("slot", F.pmod(F.xxhash64(id_col), F.lit(slices)).cast("long"))
     # Packed lengths are at least 1: an empty text still takes a place.
     padded = rounded_length(F.greatest(F.col("n_tokens"), F.lit(1)))
+    padded = F.when(F.col("n_tokens") <= token_budget, F.least(padded, F.lit(token_budget))).otherwise(padded)
     counted = snapshot(rows.groupBy(padded.alias("padded"), "slot").agg(F.count("*").alias("n")), "lengths")
     histogram = counted.groupBy("padded").agg(F.sum("n").alias("n")).toPandas().sort_values("padded")
-    bounds = optimal_bounds(histogram["padded"].to_numpy(), histogram["n"].to_numpy(), buckets) or [1]
+    # Rows over the budget are batches of their own. They get the last bucket, so
+    # that no other row is padded to more than the budget.
+    fits = histogram[histogram["padded"] <= token_budget]
+    over = [int(histogram["padded"].max())] if len(fits) < len(histogram) else []
+    bounds = optimal_bounds(fits["padded"].to_numpy(), fits["n"].to_numpy(), max(1, buckets - len(over))) + over or [1]
 
     def bound_of(size: Column) -> Column:
         bound = F.lit(bounds[-1]).cast("long")
