@@ -14,7 +14,7 @@ from statusflow.streaming.silence import silences, start_silence_watch
 HOURS = {"A": [0, 10, 20, 30, 100, 100, 110], "B": range(0, 130, 5), "C": [0, 1, 2, 3], "D": [0, 1, 2]}
 
 
-@pytest.mark.parametrize("cuts", [[200], [1, 25, 59, 62, 101, 200]])
+@pytest.mark.parametrize("cuts", [[200], [1, 25, 59, 66, 101, 200]])
 def test_reports_do_not_depend_on_the_batches(spark, cuts):
     log = sorted((h, i, s) for s, hours in HOURS.items() for i, h in enumerate(hours))
     rows = spark.createDataFrame([(n, s, h * 3600) for n, (h, _, s) in enumerate(log)], "batch_id long, sponsor_id string, received_at long")
