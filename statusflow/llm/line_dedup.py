@@ -16,6 +16,7 @@ from statusflow.llm.tables import small_side
 from statusflow.session import snapshot
 
 CHARS_PER_EDIT = 20  # a line may differ by one edit in so many characters
+BUSY = 64  # lines with a block in common that are first compared with one of them
 MIN_CHARS = 30  # shorter lines recur by chance, and go only together with a neighbour
 
 
@@ -89,16 +90,6 @@ def probe_keys(line: Column, length: Column, edits: int, chars_per_edit: int | N
     return F.concat(block_keys(line, own, True), below)
 
 
-def word_parity(line: Column) -> Column:
-    """Parity of the number of words on each of 64 bits. An edit changes at
-    most three words (two that become one, or one that becomes two)."""
-    return F.aggregate(
-        F.split(line, " "),
-        F.lit(0).cast("long"),
-        lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(word).bitwiseAND(63))),
-    )
-
-
 def without_shared_ends(left: Column, right: Column) -> Column:
     """Struct of ``left`` and ``right`` without the start and the end they
     have in common, which no least edit touches. Steps of halving size take
@@ -128,24 +119,24 @@ def within_edits(left: Column, right: Column, edits: Column | int) -> Column:
     return F.call_function("levenshtein", left, right, limit) >= 0
 
 
-def split_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def split_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     """``id``, ``place`` and ``line`` of every line long enough to compare."""
     rows = docs.select(docs[id_col].alias("id"), F.posexplode(F.split(docs[text_col], "\n")).alias("place", "line"))
-    return rows.filter(F.length("line") >= MIN_CHARS)
+    return rows.filter((F.length("line") >= min_chars) & F.col("line").rlike(r"\S"))
 
 
-def repeated_short_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def repeated_short_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     """``id`` and ``place`` of short lines that stood beside the same line
     before. Blank lines are passed over."""
     lines = F.transform(F.split(docs[text_col], "\n"), lambda line, i: F.struct(i.alias("place"), line.alias("line")))
     rows = docs.select(docs[id_col].alias("id"), F.filter(lines, lambda x: x["line"].rlike(r"\S")).alias("lines"))
     after = F.transform("lines", lambda x, i: F.struct(x.alias("x"), F.get("lines", i + 1).alias("y")))
     both = rows.select("id", F.explode(after).alias("two")).select("id", "two.x", "two.y")
-    both = both.filter(F.col("y").isNotNull() & (F.least(F.length("x.line"), F.length("y.line")) < MIN_CHARS)).select(
+    both = both.filter(F.col("y").isNotNull() & (F.least(F.length("x.line"), F.length("y.line")) < min_chars)).select(
         "id",
         F.col("x.place").alias("at"),
         F.xxhash64("x.line", F.lit("\n"), "y.line").alias("key"),
-        F.transform(F.filter(F.array("x", "y"), lambda x: F.length(x["line"]) < MIN_CHARS), lambda x: x["place"]).alias("places"),
+        F.transform(F.filter(F.array("x", "y"), lambda x: F.length(x["line"]) < min_chars), lambda x: x["place"]).alias("places"),
     )
     both = snapshot(both, "neighbours")
     first = both.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -153,25 +144,11 @@ def repeated_short_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFra
     return both.join(first, "key").filter("id <> first.id or at <> first.at").select("id", F.explode("places").alias("place"))
 
 
-def near_pairs(lines: DataFrame, edits: int, chars_per_edit: int | None = None) -> DataFrame:
-    """Ids ``a``, ``b`` of different lines within ``edits`` of each other, or
-    one edit in ``chars_per_edit`` characters of the shorter if that is more.
-    ``lines``: ``line_id``, ``line``, ``length``, ``words`` (word parity)."""
-    limits = edits, chars_per_edit
-    lines = lines.withColumn("most", allowed_edits(F.col("length"), *limits))
-    own = lines.select("line_id", "words", "most", F.explode(index_keys(F.col("line"), F.col("length"), *limits)).alias("key"))
-    probes = lines.select("line_id", "words", F.explode(F.array_distinct(probe_keys(F.col("line"), F.col("length"), *limits))).alias("key"))
-    x, y = own.alias("x"), probes.alias("y")
-    met = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.line_id") != F.col("y.line_id"))
-        & (F.bit_count(F.col("x.words").bitwiseXOR(F.col("y.words"))) <= 3 * F.col("x.most")),
-    )
-    low, high = F.least("x.line_id", "y.line_id"), F.greatest("x.line_id", "y.line_id")
-    pairs = snapshot(met.select(low.alias("a"), high.alias("b")).distinct(), "line-pairs")
+def within_limit(lines: DataFrame, pairs: DataFrame, edits: int, chars_per_edit: int | None) -> DataFrame:
+    """Those ``pairs`` of line ids ``a``, ``b`` whose lines are near enough."""
     wanted = small_side(snapshot(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids"))
-    texts = snapshot(lines.join(wanted, "line_id", "left_semi").select("line_id", "line", "most"), "line-texts")
+    texts = lines.join(wanted, "line_id", "left_semi").select("line_id", "line")
+    texts = snapshot(texts.withColumn("most", allowed_edits(F.length("line"), edits, chars_per_edit)), "line-texts")
     left = texts.select(F.col("line_id").alias("a"), F.col("line").alias("left"), F.col("most").alias("left_most"))
     right = texts.select(F.col("line_id").alias("b"), F.col("line").alias("right"), F.col("most").alias("right_most"))
     rest = pairs.join(left, "a").join(right, "b").select(
@@ -180,53 +157,80 @@ def near_pairs(lines: DataFrame, edits: int, chars_per_edit: int | None = None)
     return rest.filter(within_edits(F.col("rest.left"), F.col("rest.right"), F.col("most"))).select("a", "b")
 
 
-def repeated_lines(docs: DataFrame, id_col: str, text_col: str, edits: int) -> DataFrame:
+def near_pairs(lines: DataFrame, edits: int, chars_per_edit: int | None = None, later: bool = False) -> DataFrame:
+    """Ids ``a``, ``b`` of different lines within ``edits`` of each other, or
+    one edit in ``chars_per_edit`` characters of the shorter if that is more.
+    ``lines``: ``line_id``, ``line``, and with ``later`` their place ``at``.
+
+    Then only as many pairs are needed as show which lines have an earlier one
+    near. Many lines may be made from one template: those with a block in common
+    are first compared with the earliest of them, and two lines for which that
+    has found an earlier one are not compared with each other.
+    """
+    limits = edits, chars_per_edit
+    length = F.length("line")
+    own = lines.select("line_id", length.alias("length"), F.explode(index_keys(F.col("line"), length, *limits)).alias("key"))
+    probes = lines.select("line_id", length.alias("length"), F.explode(F.array_distinct(probe_keys(F.col("line"), length, *limits))).alias("key"))
+    found = None
+    if later:
+        busy = own.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > BUSY).select("key")
+        busy = snapshot(busy, "busy-blocks")
+        if not busy.isEmpty():
+            members = snapshot(own.select("key", "line_id").join(small_side(busy), "key"), "busy-lines")
+            placed = members.join(lines.select("line_id", "at"), "line_id")
+            first = placed.groupBy("key").agg(F.min(F.struct("at", "line_id")).alias("first")).select("key", F.col("first.line_id").alias("a"))
+            pairs = members.join(first, "key").select("a", F.col("line_id").alias("b")).filter("a <> b").distinct()
+            found = snapshot(within_limit(lines, snapshot(pairs, "template-pairs"), *limits), "template-lines")
+            known = small_side(snapshot(found.select(F.col("b").alias("line_id"), F.lit(True).alias("known")).distinct(), "known-lines"))
+            own, probes = own.join(known, "line_id", "left"), probes.join(known, "line_id", "left")
+    x, y = own.alias("x"), probes.alias("y")
+    most = allowed_edits(F.least("x.length", "y.length"), *limits)
+    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.line_id") != F.col("y.line_id")) & (F.abs(F.col("x.length") - F.col("y.length")) <= most)
+    if found is not None:
+        meet = meet & (F.col("x.known").isNull() | F.col("y.known").isNull())
+    low, high = F.least("x.line_id", "y.line_id"), F.greatest("x.line_id", "y.line_id")
+    pairs = snapshot(x.join(y, meet).select(low.alias("a"), high.alias("b")).distinct(), "line-pairs")
+    near = within_limit(lines, pairs, *limits)
+    return near if found is None else near.union(found)
+
+
+def repeated_lines(docs: DataFrame, id_col: str, text_col: str, edits: int, min_chars: int) -> DataFrame:
     """``id`` and ``places`` of the lines of each document to remove."""
-    where = F.struct("id", "place", "line")
-    lines = split_lines(docs, id_col, text_col).groupBy(F.xxhash64("line").alias("line_id"))
-    lines = lines.agg(F.min(where).alias("first"), F.count("*").alias("copies"))
-    lines = snapshot(
-        lines.select(
-            "line_id", "copies", F.col("first.id").alias("first_id"), F.col("first.place").alias("first_place"),
-            F.col("first.line").alias("line"), F.length("first.line").alias("length"),
-            word_parity(F.col("first.line")).alias("words"),
-        ),
-        "lines",
-    )
+    # Texts stay where they are: copies are counted by the hashes of lines.
+    lines = split_lines(docs, id_col, text_col, min_chars).withColumns({"line_id": F.xxhash64("line"), "at": F.struct("id", "place")})
+    copied = lines.groupBy("line_id").agg(F.min("at").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    copied = small_side(snapshot(copied.select("line_id", "first"), "copied-lines"))
+    marked = lines.join(copied, "line_id", "left")
+    once = marked.filter("first is null or at = first").select("line_id", "line", "at")
     # A line goes if one within the distance comes earlier in the corpus.
-    pairs = near_pairs(lines, edits, CHARS_PER_EDIT)
-    order = lines.select("line_id", F.struct("first_id", "first_place").alias("at"))
-    ends = pairs.join(order.select(F.col("line_id").alias("a"), F.col("at").alias("left")), "a").join(
+    pairs = snapshot(near_pairs(once, edits, CHARS_PER_EDIT, later=True), "near-pairs")
+    ends = small_side(snapshot(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "near-ends"))
+    order = snapshot(once.select("line_id", "at").join(ends, "line_id", "left_semi"), "near-places")
+    both = pairs.join(order.select(F.col("line_id").alias("a"), F.col("at").alias("left")), "a").join(
         order.select(F.col("line_id").alias("b"), F.col("at").alias("right")), "b"
     )
-    later = ends.select(F.when(F.col("left") < F.col("right"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
-    later = snapshot(later.withColumn("near", F.lit(True)), "near-lines")
-    gone = lines.select("line_id", "copies", "first_id", "first_place").join(small_side(later), "line_id", "left")
-    gone = snapshot(gone.filter("copies > 1 or near"), "repeated-lines")
-    hits = (
-        split_lines(docs, id_col, text_col)
-        .select("id", "place", F.xxhash64("line").alias("line_id"))
-        .join(small_side(gone), "line_id")
-        .filter("near or id <> first_id or place <> first_place")
-    )
-    hits = hits.select("id", "place").union(repeated_short_lines(docs, id_col, text_col))
+    later = both.select(F.when(F.col("left") < F.col("right"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
+    later = small_side(snapshot(later.withColumn("near", F.lit(True)), "near-lines"))
+    hits = marked.select("id", "place", "line_id", "at", "first").join(later, "line_id", "left").filter("near or at <> first")
+    hits = hits.select("id", "place").union(repeated_short_lines(docs, id_col, text_col, min_chars))
     return hits.groupBy("id").agg(F.collect_set("place").alias("places"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with later copies and near copies of lines taken out of the
     text, and the columns ``n_lines`` and ``n_removed`` added (or replaced).
 
-    A line of at least ``MIN_CHARS`` characters goes if an equal or similar one
+    A line of at least ``min_chars`` characters goes if an equal or similar one
     (at most one edit in ``CHARS_PER_EDIT`` characters of the shorter, or
     ``edits`` if that is more) comes earlier: in a row with a smaller id,
     or higher up in the same text. A shorter line goes if it and the line before
-    or after it, blank ones aside, stand together earlier. Rows that share an id
+    or after it, blank ones aside, stand together earlier; with ``min_chars`` 1
+    there are no such lines, and each is compared by itself. Rows that share an id
     count as one document, so a repeated row loses no line to its copy. NULL
     texts stay NULL, with no lines; a text may end up empty. Rows without an
     id are compared with nothing and stay as they are.
     """
-    places = snapshot(repeated_lines(docs.filter(docs[id_col].isNotNull()), id_col, text_col, edits), "removals")
+    places = snapshot(repeated_lines(docs.filter(docs[id_col].isNotNull()), id_col, text_col, edits, min_chars), "removals")
     gone = small_side(places, 200_000).select(F.struct("id", "places").alias("_gone"))
     rows = docs.drop("n_lines", "n_removed").join(gone, docs[id_col] == F.col("_gone.id"), "left")
     removed = F.greatest(F.size("_gone.places"), F.lit(0))

@@ -15,7 +15,7 @@ from statusflow.llm import jaccard
 from statusflow.llm.contamination import find_leaks
 from statusflow.llm.jaccard import signatures, similar_groups
 from statusflow.llm.licences import scan_licences
-from statusflow.llm.line_dedup import drop_repeated_lines, near_pairs, within_edits, without_shared_ends, word_parity
+from statusflow.llm.line_dedup import drop_repeated_lines, near_pairs, within_edits, without_shared_ends
 from statusflow.llm.main_text import extract_main_text, leaf_blocks
 from statusflow.llm.packing import optimal_bounds, pack, word_count
 from statusflow.llm.quality import judge_quality, keep_good, learn_rules, text_counts
@@ -148,7 +148,6 @@ def test_near_lines_are_all_found(spark):
             at = rng.randrange(len(base))
             lines.add(base[:at] + rng.choice(["", "q", "é"]) + base[at + rng.randrange(2) :])
     rows = spark.createDataFrame(list(enumerate(sorted(lines))), "line_id long, line string")
-    rows = rows.select("*", F.length("line").alias("length"), word_parity(F.col("line")).alias("words"))
     for edits in (1, 2):
         x, y = rows.alias("x"), rows.alias("y")
         every = x.join(y, (F.col("x.line_id") < F.col("y.line_id")) & (F.levenshtein("x.line", "y.line") <= edits))
@@ -167,8 +166,7 @@ def test_edits_grow_with_the_length_of_lines(spark):
                 at = rng.randrange(len(line))
                 line = line[:at] + rng.choice(["", "q", "é"]) + line[at + rng.randrange(2) :]
             lines.add(line)
-    rows = spark.createDataFrame(list(enumerate(sorted(lines))), "line_id long, line string")
-    rows = rows.select("*", F.length("line").alias("length"), word_parity(F.col("line")).alias("words"))
+    rows = spark.createDataFrame(list(enumerate(sorted(lines))), "line_id long, line string").withColumn("length", F.length("line"))
     x, y = rows.alias("x"), rows.alias("y")
     most = F.greatest(F.floor(F.least("x.length", "y.length") / 20), F.lit(1))
     every = x.join(y, (F.col("x.line_id") < F.col("y.line_id")) & (F.levenshtein("x.line", "y.line") <= most))
