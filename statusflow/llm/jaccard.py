@@ -134,7 +134,8 @@ def signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for _, shingles in _texts(batches, width):
             if len(shingles) and (key := set_id(shingles)) not in seen:
                 seen.add(key)
-                found = signatures(shingles, percent).view(np.int64)
+                # 48 bits keep chance matches rare, and less of them is moved.
+                found = (signatures(shingles, percent) >> np.uint64(16)).view(np.int64)
                 if len(found):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found), pa.array(np.full(len(found), key))], ["signature", "set_id"]
@@ -321,7 +322,10 @@ def similar_groups(
     members = shared.select("signature", "set_id").join(large.select("signature"), "signature", "left_semi")
     members = members.union(large.select("signature", "first")).join(cluster, "set_id", "left")
     members = members.withColumn("cluster", F.coalesce("cluster", "set_id"))
-    mixed = members.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).filter("low <> high")
+    # Similar texts share many signatures. Of those with the same sets, one is enough.
+    same = F.bit_xor(F.xxhash64("set_id")).alias("same"), F.count("*").alias("n")
+    mixed = members.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), *same).filter("low <> high")
+    mixed = mixed.groupBy("same", "n").agg(F.min("signature").alias("signature"))
     # Half of each sketch is enough here and halves what is shuffled.
     half = small_side(sketches.select("set_id", "size", *[f"b{i}" for i in range(WORDS_OF_BITS // 2)]), 200_000)
     members = snapshot(members.join(mixed.select("signature"), "signature", "left_semi"), "members").join(half, "set_id")
