@@ -8,6 +8,8 @@ matches, so that a later, weaker rule does not report them again.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,8 +105,68 @@ RULES = [
     ("ALL-RIGHTS-RESERVED", ["reserved"]),
 ]
 
+#: Licences that an SPDX line may name, besides those above.
+SPDX_NAMES = """
+0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-1.1 Artistic-2.0 BSL-1.0 BSD-4-Clause CC0-1.0 CC-BY-3.0 CC-BY-4.0
+CC-BY-SA-3.0 CC-BY-SA-4.0 CC-BY-NC-4.0 CC-BY-NC-SA-4.0 CC-BY-NC-ND-4.0 CC-BY-ND-4.0 CDDL-1.0 EPL-1.0 EPL-2.0
+EUPL-1.2 GPL-2.0-or-later GPL-3.0-or-later LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later MIT-0
+MPL-1.1 MS-PL OFL-1.1 PSF-2.0 Unlicense WTFPL Zlib
+""".split()
+
+#: How statements and titles name a licence, normalised.
+WRITTEN_NAMES = {
+    "MIT": ["mit", "mit license", "mit licence"],
+    "Apache-2.0": ["apache license 2 0", "apache license version 2 0", "apache 2 0 license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license"],
+    "ISC": ["isc license"],
+    "MPL-2.0": ["mozilla public license 2 0", "mozilla public license version 2 0"],
+    "GPL-2.0": ["gpl v2", "gplv2", "gnu gpl v2", "gnu general public license v2 0"],
+    "GPL-3.0": ["gpl v3", "gplv3", "gnu gpl v3", "gnu general public license v3 0"],
+    "AGPL-3.0": ["gnu affero general public license version 3", "gnu agpl v3"],
+    "LGPL-3.0": ["gnu lesser general public license version 3", "gnu lgpl v3"],
+}
+STATEMENTS = ["licensed under the", "licensed under", "released under the", "distributed under the", "this project is licensed under the", "this software is licensed under the"]
+TITLES = {
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license version 2 1 february 1999",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+    "Apache-2.0": "apache license version 2 0 january 2004",
+}
+
+
+def _plain(name: str) -> str:
+    return re.sub("[^a-z0-9+]+", " ", name.lower()).strip()
+
+
+def _add_names() -> None:
+    """Add the sentences that name a licence, and a rule for each licence."""
+    named = {f"spdx license identifier {_plain(name)}": name for name in SPDX_NAMES}
+    named |= {f"{start} {words}": name for name, ways in WRITTEN_NAMES.items() for words in ways for start in STATEMENTS}
+    named |= {title: name for name, title in TITLES.items()}
+    for sentence, name in named.items():
+        SENTENCES.setdefault(sentence, f"named-{name}")
+    last = len(RULES) - 3  # before the rules for what is left over
+    RULES[last:last] = [(name, [f"named-{name}"]) for name in sorted(set(named.values()))]
+
+
+_add_names()
+
+#: Rewordings that bring a sentence into its known form: holders' names in the
+#: third BSD condition, each licence of an SPDX expression on a line of its own,
+#: and pointers to a licence file after a statement.
+REWORDED = [
+    (r"(?is)neither the names? of (?:(?!neither the).){1,300}? nor the names of (?:its|the|their|any)?[\s#*/]*contributors[\s#*/]+may",
+     "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"(?<=SPDX-License-Identifier:[^\n]{1,200}) WITH [\w.-]+", ""),
+    (r"(?<=SPDX-License-Identifier:[^\n]{1,200}) (?:OR|AND) ", "\nSPDX-License-Identifier: "),
+    (r"(?i)(licensed under [^\n,;:.]{1,60} licen[sc]e)[,;]? \(?(?:see|found in|as found in) [^\n]*", "$1."),
+]
+
 #: Every known sentence holds one of these; texts without any are not split.
-CUES = r"(?i)licen[sc]e|permission|redistribution|software|all rights reserved"
+CUES = r"(?i)licen[sc]e|permission|redistribution|software|all rights reserved|released under|distributed under"
 
 #: A sentence ends at . ! ? ; or : before white space; "4.0", "v." and
 #: "Identifier:" do not end one.
@@ -140,13 +202,16 @@ def _in_lines(text: Column) -> Column:
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in text order."""
+    cued = text.rlike(CUES)
+    for pattern, plain in REWORDED:
+        text = F.regexp_replace(text, pattern, plain)
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
     likely = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUES))
     found = F.flatten(
         F.transform(likely, lambda s: F.when(_normal(s).isin(list(SENTENCES)), F.array(_normal(s))).otherwise(_in_lines(s)))
     )
     ids = F.transform(found, lambda s: F.element_at(known, s))
-    return F.when(text.rlike(CUES), ids).otherwise(F.array().cast("array<string>"))
+    return F.when(cued, ids).otherwise(F.array().cast("array<string>"))
 
 
 def licences_of(ids: Column) -> Column:

@@ -168,9 +168,9 @@ def near_pairs(lines: DataFrame, edits: int, chars_per_edit: int | None = None,
     has found an earlier one are not compared with each other.
     """
     limits = edits, chars_per_edit
-    length = F.length("line")
-    own = lines.select("line_id", length.alias("length"), F.explode(index_keys(F.col("line"), length, *limits)).alias("key"))
-    probes = lines.select("line_id", length.alias("length"), F.explode(F.array_distinct(probe_keys(F.col("line"), length, *limits))).alias("key"))
+    lines, length = lines.withColumn("length", F.length("line")), F.col("length")
+    own = lines.select("line_id", "length", F.explode(index_keys(F.col("line"), length, *limits)).alias("key"))
+    probes = lines.select("line_id", "length", F.explode(F.array_distinct(probe_keys(F.col("line"), length, *limits))).alias("key"))
     found = None
     if later:
         busy = own.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > BUSY).select("key")
