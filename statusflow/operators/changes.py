@@ -60,16 +60,17 @@ def detect_changes(resolved_matched: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(resolved: DataFrame, changes: DataFrame) -> DataFrame:
-    """Pair every resolved record that has a non-NULL key with each change
-    of its key: n records and m changes of a key give n x m rows, status
-    taken from the change. NULL-key records fall away here.
+def changed_rows(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """Pair every record that has a non-NULL key with each change of its key:
+    n records and m changes of a key give n x m rows, status taken from the
+    change. NULL-key records fall away here. Records need no status of their
+    own, so those of the feed will do.
 
     ``changes`` holds at most four rows per key, so the join is driven by
     the records side; adaptive execution broadcasts the change set when it
     is small and splits a skewed key of the records side otherwise.
     """
-    keyed = resolved.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull()).drop("status")
+    keyed = records.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull()).drop("status")
     return keyed.join(changes, KEY, "inner")
 
 
@@ -125,9 +126,10 @@ def merge_current(state: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def run_changes(feed: DataFrame, scoped_state: DataFrame):
-    """Resolution, change detection and change pairing for one run, sharing
-    the single lookup join. Returns (resolved, changes, changed)."""
+    """Resolution, change detection and change pairing for one run. Returns
+    (resolved, changes, changed), none of which looks up the state more than
+    once: the changes are paired with the feed's own records."""
     matched = resolve_matched(match_stored(feed, scoped_state))
     resolved = matched.select(*feed.columns, "status")
     changes = detect_changes(matched)
-    return resolved, changes, changed_rows(resolved, changes)
+    return resolved, changes, changed_rows(feed, changes)

@@ -42,23 +42,39 @@ def odd_flag(flag: Column) -> Column:
     return flag.isNotNull() & ~flag.isin(*PLAIN_FLAG_VALUES)
 
 
+def differs(col: str) -> Column:
+    """Whether a group holds more than one value of a column, NULL counting as
+    one. Takes only its least and greatest value and a count."""
+    some_null = F.count(col) < F.count(F.lit(1))
+    return (F.count(col) > 0) & (some_null | (F.min(col) != F.max(col)))
+
+
 def distinct_with_null(col: str) -> Column:
     """Number of distinct values, NULL counting as one value: wrapping the
     value in a struct keeps NULL rows in ``count(DISTINCT ...)``."""
     return F.count_distinct(F.struct(F.col(col)))
 
 
-def conflicting_keys(feed: DataFrame) -> DataFrame:
-    """Keys repeated inside one file whose records disagree in flag, member
-    id or group code (NULL equal to NULL). Grouped with partial aggregation,
-    so a key repeated many times is combined on the map side."""
+def disagreeing_keys(feed: DataFrame) -> DataFrame:
+    """File and key of records that disagree in flag, member id or group code
+    (NULL equal to NULL), found by sums that combine on the map side."""
     keyed = feed.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull())
-    grouped = keyed.groupBy("batch_id", *KEY).agg(
-        F.count(F.lit(1)).alias("records"),
-        distinct_with_null("is_terminated").alias("flag_values"),
-        distinct_with_null("member_id").alias("member_ids"),
-        distinct_with_null("sub_client").alias("sub_clients"),
+    disagree = differs("is_terminated") | differs("member_id") | differs("sub_client")
+    return keyed.groupBy("batch_id", *KEY).agg(disagree.alias("disagree")).where("disagree").drop("disagree")
+
+
+def conflicting_keys(feed: DataFrame) -> DataFrame:
+    """Keys repeated inside one file whose records disagree, with the number of
+    records, flags and member ids. Counting distinct values multiplies the rows
+    it is given, so only records of keys that disagree get there."""
+    key = ["batch_id", *KEY]
+    return (
+        feed.select(*key, "is_terminated", "member_id")
+        .join(disagreeing_keys(feed), key, "left_semi")
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            distinct_with_null("is_terminated").alias("flag_values"),
+            distinct_with_null("member_id").alias("member_ids"),
+        )
     )
-    return grouped.where(
-        (F.col("flag_values") > 1) | (F.col("member_ids") > 1) | (F.col("sub_clients") > 1)
-    ).select("batch_id", *KEY, "records", "flag_values", "member_ids")

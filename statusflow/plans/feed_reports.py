@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.status import termination_flag
+from ..operators.baselines import SCALE, with_baseline
 from ..operators.changes import is_change
 from ..operators.feed_checks import (
     conflicting_keys,
+    disagreeing_keys,
     empty_key,
     is_foreign,
     null_key,
@@ -153,7 +155,7 @@ def feed_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     with ``feed_runs`` as a handful of rows; the file's sponsor then decides
     which of those rows are foreign. Repeats come from distinct record
     numbers (copies share ``(batch_id, record_no)``) and conflicting keys
-    from :func:`conflicting_keys`, each aggregated per file.
+    from :func:`disagreeing_keys`, each aggregated per file.
     """
     t = Tables(spark, tables_dir)
     runs = t.feed_runs()
@@ -183,7 +185,7 @@ def feed_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     distinct_records = feed.groupBy("batch_id").agg(F.count_distinct("record_no").alias("distinct_records"))
-    conflicts = conflicting_keys(feed).groupBy("batch_id").agg(F.count(F.lit(1)).alias("conflicting_keys"))
+    conflicts = disagreeing_keys(feed).groupBy("batch_id").agg(F.count(F.lit(1)).alias("conflicting_keys"))
     counts = ["records", "repeated", "null_key", "empty_key", "foreign", "conflicting_keys", "null_flags", "odd_flags"]
     return (
         runs.select("batch_id", "sponsor_id")
@@ -548,3 +550,50 @@ def approx_feed_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
     return rows.groupBy(F.col("file_sponsor_id").alias("sponsor_id")).agg(q.alias("q")).select(
         "sponsor_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
     )
+
+
+EARLIER_FILES = 5  # a sponsor's files before one of them can be judged
+SPREADS = 5  # how many times the usual spread a file may be off
+
+
+def suspicious_roster_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster files whose share of terminations is far from that of the
+    sponsor's earlier files. To be looked at before they are applied: no later
+    file undoes a wrong termination.
+
+    The share is counted per 1,000 records, rounded down. ``usual_share`` is the
+    median share of the sponsor's earlier files and ``spread`` their median
+    distance from it. Neither is moved much by a few faulty files, so those count
+    like all others. Files without records are passed over.
+    """
+    t = Tables(spark, tables_dir)
+    gone = F.count_if(F.coalesce(termination_flag(F.col("is_terminated")), F.lit(False)))
+    records = F.count(F.lit(1))
+    files = t.member_feed().groupBy("batch_id").agg(
+        records.alias("records"), F.floor(gone * SCALE / records).cast("bigint").alias("share")
+    )
+    runs = t.feed_runs().select("batch_id", "sponsor_id", F.unix_micros("received_at").alias("received"))
+    judged = with_baseline(runs.join(files, "batch_id"), "sponsor_id", "received", "batch_id", "share")
+    off = (F.col("n_before") >= EARLIER_FILES) & (F.abs(F.col("share") - F.col("usual")) > SPREADS * F.col("spread"))
+    return judged.where(off).select(
+        "batch_id", "sponsor_id", "records", "share", F.col("usual").alias("usual_share"), "spread"
+    )
+
+
+SUSPICIOUS_ROSTER_FILES_SQL = f"""
+WITH files AS (
+  SELECT r.batch_id, r.sponsor_id, r.received_at, count(*) AS records,
+         count(*) FILTER (WHERE f.is_terminated IN ('true', 'TRUE')) * 1000 // count(*) AS share
+  FROM feed_runs r JOIN member_feed f ON f.batch_id = r.batch_id
+  GROUP BY r.batch_id, r.sponsor_id, r.received_at
+), earlier AS (
+  SELECT a.batch_id, a.sponsor_id, a.records, a.share, list_sort(list(b.share)) AS shares
+  FROM files a JOIN files b ON a.sponsor_id = b.sponsor_id AND (b.received_at, b.batch_id) < (a.received_at, a.batch_id)
+  GROUP BY a.batch_id, a.sponsor_id, a.records, a.share
+), usual AS (
+  SELECT *, shares[(len(shares) + 1) // 2] AS usual_share FROM earlier WHERE len(shares) >= {EARLIER_FILES}
+), judged AS (
+  SELECT *, list_sort([abs(x - usual_share) for x in shares])[(len(shares) + 1) // 2] AS spread FROM usual
+)
+SELECT batch_id, sponsor_id, records, share, usual_share, spread
+FROM judged WHERE abs(share - usual_share) > {SPREADS} * spread"""

@@ -32,6 +32,12 @@ def test_run_reads_only_its_sponsor_and_file(spark, data_root):
     assert "ReadSchema: struct<platform_id:string,sponsor_id:string,status:string>" in text
 
 
+def test_rows_to_write_look_up_the_state_once(spark, data_root):
+    text = plan(run_reports.current_rows(spark, f"{data_root}/sf0.001"))
+    assert text.count("member_status.parquet") == 1
+    assert text.count("Join") == 2  # the lookup, and the records of changed keys
+
+
 @pytest.mark.parametrize(
     "fn",
     [

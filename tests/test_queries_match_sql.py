@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from statusflow.plans import drills, feed_reports, history_reports, run_reports, state_reports
+from statusflow.plans import archive, drills, feed_reports, history_reports, run_reports, state_reports
 from statusflow.streaming import silence
 
 from .oracle import duck, rows
@@ -57,6 +57,8 @@ QUERIES = {
     "members_absent_from_feed": (feed_reports.members_absent_from_feed, feed_reports.MEMBERS_ABSENT_FROM_FEED_SQL),
     "resolve_all_batches": (feed_reports.resolve_all_batches, feed_reports.RESOLVE_ALL_BATCHES_SQL),
     "run_change_summary": (feed_reports.run_change_summary, feed_reports.RUN_CHANGE_SUMMARY_SQL),
+    "suspicious_roster_files": (feed_reports.suspicious_roster_files, feed_reports.SUSPICIOUS_ROSTER_FILES_SQL),
+    "archive_terminated_members": (archive.archive_terminated_members, archive.ARCHIVE_TERMINATED_MEMBERS_SQL),
     "dedupe_status_history": (history_reports.dedupe_status_history, history_reports.DEDUPE_STATUS_HISTORY_SQL),
     "member_status_timeline": (history_reports.member_status_timeline, history_reports.MEMBER_STATUS_TIMELINE_SQL),
     "status_transitions": (history_reports.status_transitions, history_reports.STATUS_TRANSITIONS_SQL),
