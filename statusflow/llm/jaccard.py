@@ -27,20 +27,26 @@ from statusflow.session import snapshot
 
 BAND_STEP = 1.5  # each size band reaches this many times as far as the last
 SMALL_SET = 128  # sets up to this size enumerate subsets of parts
+SPARE = 0.3  # partitions beyond those that differences can spoil, as a share of them
 WORDS_OF_BITS = 16  # 64-bit words of the parity sketch
 BLOCK_SHINGLES = 300_000  # shingles of a block of sets that are compared with each other
 
 
+def most_differences(size: int, other: int, percent: int) -> int:
+    """In how many shingles two similar sets of these sizes can differ."""
+    # |r - s| + |s - r| <= (1 - t) / (1 + t) * (|r| + |s|)
+    return (size + other) * (100 - percent) // (100 + percent)
+
+
 class Band:
     """Signatures of all sets whose partner has at most ``top`` shingles."""
 
     def __init__(self, number: int, top: int, percent: int):
-        # |r - s| + |s - r| <= (1 - t) / (1 + t) * (|r| + |s|)
-        self.differences = 2 * top * (100 - percent) // (100 + percent)
+        self.top, self.percent = top, percent
         self.parts, self.spoilt = (3, 1) if top <= SMALL_SET else (1, 0)
         # A partition misses only if more than ``spoilt`` of its parts differ.
-        self.bad = self.differences // (self.spoilt + 1)
-        self.partitions = self.bad + 1 + int(self.bad * 0.15)
+        bad = most_differences(top, top, percent) // (self.spoilt + 1)
+        self.partitions = bad + 1 + int(bad * SPARE)
         n = self.partitions * self.parts
         self.edges = np.array([i * (1 << 64) // n for i in range(1, n)], dtype=np.uint64)
         chosen = list(combinations(range(self.parts), self.parts - self.spoilt))
@@ -52,12 +58,16 @@ class Band:
         cut = np.concatenate(([0], np.searchsorted(shingles, self.edges), [len(shingles)]))
         total = np.diff(sums[cut]).reshape(self.partitions, self.parts) @ self.subsets
         count = np.diff(cut).reshape(self.partitions, self.parts).astype(np.uint64) @ self.subsets
-        # Subsets with few shingles match by chance. They may be left out as
-        # long as some partition that must match has none of them.
-        fewest = count.min(axis=1)
-        spare = self.partitions - self.bad
-        least = next((m for m in (3, 2, 1) if np.count_nonzero(fewest < m) < spare), 0)
-        return mix(total ^ self.salts)[count >= least]
+        found = mix(total ^ self.salts)
+        # Subsets with few shingles match by chance. Each set leaves out as many
+        # partitions as leave one that must match. Equal subsets rank equally, so
+        # of two sets the one that asks for more keeps a match that both have.
+        rank = (np.minimum(count, np.uint64(1 << 20)) << np.uint64(40)) | (found >> np.uint64(24))
+        size = len(shingles)
+        partner = min(self.top, size * 100 // self.percent)
+        bad = most_differences(size, partner, self.percent) // (self.spoilt + 1)
+        least = np.partition(rank.min(axis=1), self.partitions - bad - 1)[self.partitions - bad - 1]
+        return found[rank >= least]
 
 
 @cache
