@@ -69,3 +69,14 @@ def test_report_scans_are_pruned(spark, data_root):
     assert "ReadSchema: struct<sponsor_id:string,status:string>" in text
     text = plan(state_reports.filtered_scan(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(status,terminated)" in text
+
+
+def shuffles(df) -> int:
+    text = plan(df)
+    return len([line for line in text[text.find("Initial Plan") + 1 :].splitlines() if "Exchange hashpartitioning" in line])
+
+
+def test_an_upsert_moves_the_state_once(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    store = StatusStore(spark, scratch_path(spark, "s")).initialize(t.member_status())
+    assert shuffles(store._replaced(store._stored(), store._stored())) == 1
