@@ -12,6 +12,16 @@ from ..schema import KEY
 PLAIN_FLAG_VALUES = ("true", "TRUE", "false", "FALSE")
 
 
+#: Up to so many files their details (about 100 bytes each) go to every executor,
+#: so that the feed isn't shuffled for them; those of more files are joined by shuffle.
+BROADCAST_FILES = 2_000_000
+
+
+def few_files(runs: DataFrame) -> DataFrame:
+    """``runs``, one row per file, to be broadcast if there are not too many."""
+    return F.broadcast(runs) if runs.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES else runs
+
+
 def with_file_sponsor(feed: DataFrame, feed_runs: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Attach each record's file sponsor (and any other ``feed_runs``
     columns) by ``batch_id``. ``feed_runs`` has one row per file, so it is

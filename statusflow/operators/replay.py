@@ -22,9 +22,8 @@ So the state before any event is the value of the last constant before it
 (the key's first event counts as one, its output computed exactly from the
 stored state) toggled once per toggle event in between. Such "set, then
 toggle k times" functions compose associatively, so the running composite
-is taken with window aggregates within arrival chunks of a key, and the
-chunk composites are chained per key: no per-row Python, and no task holds
-all of a hot key's events.
+is taken with window aggregates over a key's events: no per-row Python. A key
+has at most one event per file, however often the file repeats it.
 """
 
 from __future__ import annotations
@@ -58,14 +57,15 @@ def file_events(rows: DataFrame) -> DataFrame:
     """One row per (file, key) with a non-NULL key: the flag kinds present,
     the member id and group code a written row would carry (the smallest
     pair, NULLs first), and the file's run parameters. ``rows`` is the feed
-    joined to ``feed_runs`` (``file_sponsor_id``, ``process_event_id``,
-    ``received_at``). A partial aggregate: repeated keys combine map-side."""
+    joined to ``feed_runs`` (``file_sponsor_id``, ``received_at``). They come
+    placed by key, so that :func:`fold_events` moves none of them again."""
     flag = F.col("is_terminated").cast("string")
     term = flag.isin(*TERMINATION_VALUES)
     keyed = rows.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull())
-    # The file's sponsor, event id and arrival depend on batch_id alone, so
-    # grouping by them too costs nothing and carries them through.
-    return keyed.groupBy("batch_id", *KEY, "file_sponsor_id", "process_event_id", "received_at").agg(
+    # The file's sponsor and arrival depend on batch_id alone, so grouping by
+    # them too carries them through. Its event id is long and random text that
+    # only written rows need; they get it later.
+    return keyed.repartition(*KEY).groupBy("batch_id", *KEY, "file_sponsor_id", "received_at").agg(
         F.max(F.coalesce(term, F.lit(False))).alias("has_t"),
         F.max(flag.isNull()).alias("has_n"),
         F.max(F.coalesce(~term, F.lit(False))).alias("has_o"),
@@ -139,34 +139,35 @@ def _prefixes(df: DataFrame, part: list[str], order: list[str], c: str, k: str,
     ).drop(f"{out}_cum", f"{out}_base")
 
 
-def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "month") -> DataFrame:
+def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = None) -> DataFrame:
     """Each event with its key's state code before and after it, its change
     set (codes) and whether it writes. Events of a key are ordered by the
     file's arrival time, ties by file id.
 
-    A key's events are cut into chunks by arrival ``chunk`` ('day', 'hour',
-    ...), so a key that appears in a great many files is spread over many
-    tasks: running composites are taken within each chunk, chunk composites
-    are chained per key (one row per chunk), and each event then combines
-    the state entering its chunk with the composite before it in the chunk.
-    ``chunk=None`` keeps each key's events in one window partition.
+    Each key's events are one window partition, so events and state are
+    shuffled by key once and all the rest happens in place. Where some keys
+    appear in too many files for one task, ``chunk`` ('month', 'day', ...)
+    cuts a key's events by arrival, at the price of several more shuffles:
+    running composites are taken within each chunk, chunk composites are
+    chained per key (one row per chunk), and each event then combines the
+    state entering its chunk with the composite before it in the chunk.
     """
-    stored = state.select(*KEY, F.col("status").alias("stored_status"), F.lit(True).alias("stored"))
-    chunk_col = F.date_trunc(chunk, F.col("received_at")) if chunk else F.timestamp_seconds(F.lit(0))
-    events = events.withColumn("chunk", chunk_col)
-    # A key's first event is the first of its earliest chunk; the earliest
-    # chunk is a plain min, aggregated on the map side.
-    first = events.groupBy(*KEY).agg(F.min("chunk").alias("first_chunk"))
-    per_key = first.join(stored, KEY, "left").select(
-        *KEY, "first_chunk", state_code(F.col("stored_status"), F.coalesce(F.col("stored"), F.lit(False))).alias("s0")
-    )
+    stored = state.select(*KEY, state_code(F.col("status"), F.lit(True)).alias("s0"))
     in_scope = F.col("sponsor_id") == F.col("file_sponsor_id")
     t, n, o = F.col("has_t"), F.col("has_n"), F.col("has_o")
-    ev = events.join(per_key, KEY, "inner").withColumn("in_scope", in_scope)
+    part = [*KEY, "chunk"] if chunk else KEY
     if chunk:
-        ev = ev.repartition(*KEY, "chunk")
-    local = Window.partitionBy(*KEY, "chunk").orderBy(*ORDER)
-    ev = ev.withColumn("is_first", (F.col("chunk") == F.col("first_chunk")) & (F.row_number().over(local) == 1))
+        events = events.withColumn("chunk", F.date_trunc(chunk, F.col("received_at")))
+        # A key's first event is the first of its earliest chunk; the earliest
+        # chunk is a plain min, aggregated on the map side.
+        first = events.groupBy(*KEY).agg(F.min("chunk").alias("first_chunk"))
+        ev = events.join(first.join(stored, KEY, "left"), KEY, "inner").repartition(*part)
+        earliest = F.col("chunk") == F.col("first_chunk")
+    else:
+        ev, earliest = events.join(stored, KEY, "left"), F.lit(True)
+    ev = ev.withColumns({"in_scope": in_scope, "s0": F.coalesce("s0", F.lit(ABSENT))})
+    local = Window.partitionBy(*part).orderBy(*ORDER)
+    ev = ev.withColumn("is_first", earliest & (F.row_number().over(local) == 1))
     is_first = F.col("is_first")
     first_after = _after(F.col("s0"), _change_flags(F.col("s0"), in_scope, t, n, o))
     # On settled states every event sets a constant, leaves the state alone
@@ -179,7 +180,7 @@ def fold_events(events: DataFrame, state: DataFrame, chunk: str | None = "month"
     )
     toggle = F.when(~is_first & in_scope & t & n, 1).otherwise(0)
     ev = ev.withColumns({"fc": const, "fk": toggle})
-    ev = _prefixes(ev, [*KEY, "chunk"], ORDER, "fc", "fk", "local")
+    ev = _prefixes(ev, part, ORDER, "fc", "fk", "local")
     if chunk:
         # A chunk's composite is the running composite at its last event.
         whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -214,13 +215,26 @@ def run_time(received_at: Column) -> Column:
     return F.date_trunc("second", received_at)
 
 
-def replay_history(folded: DataFrame, rows: DataFrame) -> DataFrame:
+def writing_events(folded: DataFrame) -> DataFrame:
+    """The events of :func:`fold_events` that write, with what
+    :func:`replay_history` and :func:`replay_current` read of them."""
+    return folded.where("writes").select(*KEY, *ORDER, "changes", "after", "who")
+
+
+def event_ids(rows: DataFrame) -> DataFrame:
+    """``batch_id`` and ``process_event_id`` of each file with records."""
+    return rows.select("batch_id", "process_event_id").distinct()
+
+
+def replay_history(writing: DataFrame, rows: DataFrame, runs: DataFrame) -> DataFrame:
     """History rows of every writing event: each of the file's records of
     the key, once per change, with the feed's own audit values; plus the
-    run tags (event id, file id, run date)."""
-    writes = folded.where("writes").select("batch_id", *KEY, F.explode("changes").alias("code"))
-    recs = rows.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull())
+    run tags (event id, file id, run date). ``runs`` gives each ``batch_id``
+    its ``process_event_id``."""
+    writes = writing.select("batch_id", *KEY, F.explode("changes").alias("code"))
+    recs = rows.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull()).drop("process_event_id")
     joined = recs.join(writes, ["batch_id", *KEY], "inner").withColumn("status", status_of(F.col("code")))
+    joined = joined.join(runs.select("batch_id", "process_event_id"), "batch_id")
     return joined.select(
         *STATE_COLUMNS,
         F.col("process_event_id").alias(RUN_EVENT),
@@ -229,20 +243,20 @@ def replay_history(folded: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def replay_current(folded: DataFrame) -> DataFrame:
+def replay_current(writing: DataFrame, runs: DataFrame) -> DataFrame:
     """Each written key's row from its last writing event: the new status,
     the smallest member id and group code of the file's records, and that
     run's audit stamp. Taken with ``max`` over the arrival order, which
-    combines on the map side."""
-    last = folded.where("writes").groupBy(*KEY).agg(
-        F.max(F.struct(*[F.col(c) for c in ORDER], F.col("after"), F.col("who"), F.col("process_event_id"))).alias("l")
-    )
+    combines on the map side. ``runs`` gives each ``batch_id`` its
+    ``process_event_id``."""
+    last = writing.groupBy(*KEY).agg(F.max(F.struct(*ORDER, "after", "who")).alias("l"))
+    last = last.withColumn("batch_id", F.col("l.batch_id")).join(runs.select("batch_id", "process_event_id"), "batch_id")
     stamp = {
         "created_by": F.lit(JOB_CREATED_BY),
         "cw_user_id": F.lit(""),
         "cw_user_identity_id": F.lit(""),
         "cw_user_uuid": F.lit(""),
-        "event_id": F.col("l.process_event_id"),
+        "event_id": F.col("process_event_id"),
         "member_id": F.col("l.who.member_id"),
         "solr_query": F.lit(""),
         "status": status_of(F.col("l.after")),
@@ -252,4 +266,4 @@ def replay_current(folded: DataFrame) -> DataFrame:
     return last.select(*[F.col(c) if c in KEY else stamp[c].alias(c) for c in STATE_COLUMNS])
 
 
-__all__ = ["file_events", "fold_events", "replay_current", "replay_history"]
+__all__ = ["event_ids", "file_events", "fold_events", "replay_current", "replay_history", "writing_events"]

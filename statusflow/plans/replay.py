@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.status import termination_flag
-from ..operators.changes import merge_current
-from ..operators.feed_checks import with_file_sponsor
-from ..operators.replay import file_events, fold_events, replay_current, replay_history
+from ..operators.feed_checks import few_files, with_file_sponsor
+from ..operators.replay import event_ids, file_events, fold_events, replay_current, replay_history, writing_events
 from ..schema import KEY, STATE_COLUMNS, STATE_SCHEMA, check_feed
 from ..session import scratch_path, snapshot
+from ..sources.places import SMALL_FILES
 from ..sources.stores import RUN_BATCH, HistoryLog, StatusStore, read_back
 from ..sources.tables import Tables
 from .run import finish_stopped_runs, reconcile_batch
@@ -40,6 +40,11 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
+def with_file_details(feed: DataFrame, feed_runs: DataFrame) -> DataFrame:
+    """Feed records with their file's sponsor, event id and arrival."""
+    return with_file_sponsor(feed, few_files(feed_runs), ["process_event_id", "received_at"])
+
+
 class Replay:
     """Resumable application of roster files in arrival order.
 
@@ -74,7 +79,7 @@ class Replay:
     def file_rows(self, feed: DataFrame, feed_runs: DataFrame) -> DataFrame:
         """Feed records with their file's sponsor, event id and arrival."""
         check_feed(feed)
-        return with_file_sponsor(feed, feed_runs, ["process_event_id", "received_at"])
+        return with_file_details(feed, feed_runs)
 
     def apply_step(self, step: str, step_rows: DataFrame | None, fail_after_history: bool = False) -> None:
         """Apply one step's files (``step_rows`` from :meth:`file_rows`),
@@ -94,16 +99,17 @@ class Replay:
         # appended some of its rows already.
         resumed = (step, "staged") in progress
         if not resumed:
-            folded = snapshot(fold_events(file_events(step_rows), self.store.read()), "folded")
-            replay_history(folded, step_rows).write.mode("overwrite").parquet(f"{staged}/history")
-            replay_current(folded).write.mode("overwrite").parquet(f"{staged}/current")
+            writing = folded_writes(step_rows, self.store.read())
+            runs = few_files(snapshot(event_ids(step_rows), "event-ids"))
+            replay_history(writing, step_rows, runs).write.mode("overwrite").options(**SMALL_FILES).parquet(f"{staged}/history")
+            replay_current(writing, runs).write.mode("overwrite").options(**SMALL_FILES).parquet(f"{staged}/current")
             self._mark(step, "staged")
         history = self.spark.read.schema(self.log.schema).parquet(f"{staged}/history")
         current = self.spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/current")
         self.log.append_tagged(history, check_logged=resumed)
         if fail_after_history:
             raise StepInterrupted(step)
-        self.store.upsert(current.select(*STATE_COLUMNS))
+        self.store.upsert(current.select(*STATE_COLUMNS), one_per_key=True)
         self._mark(step, "done")
 
     def run(self, feed: DataFrame, feed_runs: DataFrame, stop_after_steps: int | None = None) -> int:
@@ -125,6 +131,12 @@ class Replay:
         return done
 
 
+def folded_writes(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The writing events of files applied in arrival order to ``state``, kept
+    as a table of their own, as several results are made from them."""
+    return snapshot(writing_events(fold_events(file_events(rows), state)), "writing-events")
+
+
 class StepInterrupted(RuntimeError):
     """Raised on purpose after a step's history append, to drill a stop
     between the two writes."""
@@ -171,8 +183,8 @@ def replay_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     appends, each with its file's id, to audit a replay run by run. Nothing
     is written to either table."""
     t = Tables(spark, tables_dir)
-    rows = with_file_sponsor(t.member_feed(), t.feed_runs(), ["process_event_id", "received_at"])
-    history = replay_history(snapshot(fold_events(file_events(rows), t.member_status()), "folded"), rows)
+    rows = with_file_details(t.member_feed(), t.feed_runs())
+    history = replay_history(folded_writes(rows, t.member_status()), rows, few_files(t.feed_runs()))
     return history.select(F.col(RUN_BATCH).alias("batch_id"), *STATE_COLUMNS)
 
 
@@ -203,8 +215,10 @@ def withdraw_roster_file(spark: SparkSession, tables_dir: str, batch_id: int | N
     corrected.run(feed, runs.where(~withdrawn))
 
     rows = corrected.file_rows(feed, runs)
-    written = replay_current(snapshot(fold_events(file_events(rows), t.member_status()), "folded"))
-    before = merge_current(t.member_status(), written).select(*KEY, F.col("status").alias("status_before"))
+    written = replay_current(folded_writes(rows, t.member_status()), few_files(runs)).select(*KEY, "status")
+    written = snapshot(written, "written-statuses")
+    kept = t.member_status().select(*KEY, "status").join(written.select(*KEY), KEY, "left_anti")
+    before = kept.unionByName(written).withColumnRenamed("status", "status_before")
     after = corrected.store.read().select(
         *[F.col(k).alias(f"after_{k}") for k in KEY], F.col("status").alias("status_after"), F.lit(True).alias("present")
     )

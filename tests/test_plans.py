@@ -8,7 +8,9 @@ import pytest
 
 from statusflow.operators.changes import pick_winners, run_changes
 from statusflow.operators.history import latest_per_key
+from statusflow.operators.replay import file_events, fold_events
 from statusflow.plans import feed_reports, history_reports, run_reports, state_reports
+from statusflow.plans.replay import with_file_details
 from statusflow.session import scratch_path
 from statusflow.sources.stores import StatusStore
 from statusflow.sources.tables import Tables, latest_batch_id, run_parameters
@@ -76,6 +78,12 @@ def shuffles(df) -> int:
     return len([line for line in text[text.find("Initial Plan") + 1 :].splitlines() if "Exchange hashpartitioning" in line])
 
 
+def test_a_replay_moves_events_and_state_once(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    rows = with_file_details(t.member_feed(), t.feed_runs())
+    assert shuffles(fold_events(file_events(rows), t.member_status().hint("merge"))) == 2
+
+
 def test_an_upsert_moves_the_state_once(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     store = StatusStore(spark, scratch_path(spark, "s")).initialize(t.member_status())
