@@ -20,6 +20,7 @@ from ..operators.feed_checks import (
     conflicting_keys,
     disagreeing_keys,
     empty_key,
+    few_files,
     is_foreign,
     null_key,
     odd_flag,
@@ -453,23 +454,27 @@ RESOLVE_ALL_BATCHES_SQL = f"""WITH {RESOLVE_ALL_SQL_CTES}
 SELECT batch_id, record_no, platform_id, sponsor_id, is_terminated, stored_status, status FROM resolved"""
 
 
+TASK_RECORDS = 250_000  # roster records that one task counts
+
+
 def run_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster file, what a run would write if applied alone to the
     stored state: changes by new status, new keys and current rows.
 
     Records of one file and key whose flags fall in the same class
     (termination, NULL, anything else) resolve alike, so the feed is first
-    counted per (file, key, flag class) on the map side; a key repeated in
-    a huge file reaches the state join as at most three rows per file.
+    counted per (file, key, flag class). It is dealt out by key, once for all
+    that follows, in parts of a fixed size: a task's memory stays the same
+    however large the feed is.
     A key's change count m and record count n give its n x m current rows.
     """
     t = Tables(spark, tables_dir)
     flag = F.col("is_terminated")
     flag_class = F.when(termination_flag(flag), F.lit("true")).when(flag.isNotNull(), F.lit("false"))
-    classes = t.member_feed().groupBy("batch_id", *KEY, flag_class.alias("is_terminated")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    resolved = resolve_each_file(with_file_sponsor(classes, t.feed_runs()), t.member_status())
+    feed = t.member_feed().select("batch_id", *KEY, flag_class.alias("is_terminated"))
+    feed = feed.repartition(-(-feed.count() // TASK_RECORDS) or 1, *KEY)
+    classes = feed.groupBy("batch_id", *KEY, "is_terminated").agg(F.count(F.lit(1)).alias("n"))
+    resolved = resolve_each_file(with_file_sponsor(classes, few_files(t.feed_runs())), t.member_status())
     per_status = resolved.groupBy("batch_id", *KEY, "status").agg(
         F.sum("n").alias("n"),
         F.max(is_change(F.col(MATCHED), F.col("status"), F.col(STORED_STATUS)).cast("int")).alias("change"),

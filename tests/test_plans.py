@@ -4,6 +4,8 @@ on the map side."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from statusflow.operators.changes import pick_winners, run_changes
@@ -88,3 +90,10 @@ def test_an_upsert_moves_the_state_once(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     store = StatusStore(spark, scratch_path(spark, "s")).initialize(t.member_status())
     assert shuffles(store._replaced(store._stored(), store._stored())) == 1
+
+
+def test_parts_of_the_change_summary_keep_their_size(spark, data_root, monkeypatch):
+    monkeypatch.setattr(feed_reports, "TASK_RECORDS", 100)
+    d = f"{data_root}/sf0.001"
+    parts = -(-Tables(spark, d).member_feed().count() // 100)
+    assert re.search(rf"hashpartitioning\(platform_id#\d+, sponsor_id#\d+, {parts}\), REPARTITION_BY_NUM", plan(feed_reports.run_change_summary(spark, d)))
