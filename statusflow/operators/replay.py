@@ -41,6 +41,9 @@ STATUS_OF_CODE = {CLAIMED: "claimed", UNCLAIMED: "unclaimed", TERMINATED: "termi
 
 ORDER = ["received_at", "batch_id"]
 
+#: A file's records are handled in so many places, however large it is.
+FILE_PARTS = 8
+
 
 def state_code(status: Column, exists: Column) -> Column:
     return (
@@ -231,9 +234,16 @@ def replay_history(writing: DataFrame, rows: DataFrame, runs: DataFrame) -> Data
     the key, once per change, with the feed's own audit values; plus the
     run tags (event id, file id, run date). ``runs`` gives each ``batch_id``
     its ``process_event_id``."""
-    writes = writing.select("batch_id", *KEY, F.explode("changes").alias("code"))
-    recs = rows.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull()).drop("process_event_id")
-    joined = recs.join(writes, ["batch_id", *KEY], "inner").withColumn("status", status_of(F.col("code")))
+    writes = writing.select("batch_id", *KEY, F.col("changes").alias("found"))
+    recs = rows.where(F.col("platform_id").isNotNull() & F.col("sponsor_id").isNotNull())
+    recs = recs.select("batch_id", *[c for c in STATE_COLUMNS if c != "status"], "received_at")
+    # Records meet their changes file by file, not spread by key: a file's records
+    # repeat its long event id and other texts, which side by side take little room.
+    both = recs.unionByName(writes, allowMissingColumns=True)
+    both = both.withColumn("part", F.pmod(F.xxhash64(*KEY), F.lit(FILE_PARTS)).cast("int")).repartition("batch_id", "part")
+    same_key = Window.partitionBy("batch_id", "part", *KEY)
+    joined = both.withColumn("codes", F.flatten(F.collect_list("found").over(same_key))).where(F.col("found").isNull())
+    joined = joined.withColumn("code", F.explode("codes")).withColumn("status", status_of(F.col("code")))
     joined = joined.join(runs.select("batch_id", "process_event_id"), "batch_id")
     return joined.select(
         *STATE_COLUMNS,

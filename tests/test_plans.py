@@ -10,10 +10,10 @@ import pytest
 
 from statusflow.operators.changes import pick_winners, run_changes
 from statusflow.operators.history import latest_per_key
-from statusflow.operators.replay import file_events, fold_events
+from statusflow.operators.replay import event_ids, file_events, fold_events, replay_history, writing_events
 from statusflow.plans import feed_reports, history_reports, run_reports, state_reports
 from statusflow.plans.replay import with_file_details
-from statusflow.session import scratch_path
+from statusflow.session import scratch_path, snapshot
 from statusflow.sources.stores import StatusStore
 from statusflow.sources.tables import Tables, latest_batch_id, run_parameters
 
@@ -86,6 +86,16 @@ def test_a_replay_moves_events_and_state_once(spark, data_root):
     assert shuffles(fold_events(file_events(rows), t.member_status().hint("merge"))) == 2
 
 
+def test_a_replay_moves_the_records_of_a_file_together(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    rows = with_file_details(t.member_feed(), t.feed_runs())
+    writing = snapshot(writing_events(fold_events(file_events(rows), t.member_status())), "writing")
+    history = replay_history(writing, rows, snapshot(event_ids(rows), "event-ids"))
+    text = plan(history)
+    # However small the changes are, so that what is moved grows with the records.
+    assert re.search(r"hashpartitioning\(batch_id#\d+L, part#\d+, \d+\)", text) and shuffles(history) == 1
+
+
 def test_an_upsert_moves_the_state_once(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     store = StatusStore(spark, scratch_path(spark, "s")).initialize(t.member_status())
