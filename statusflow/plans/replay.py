@@ -214,19 +214,17 @@ def withdraw_roster_file(spark: SparkSession, tables_dir: str, batch_id: int | N
     corrected = open_replay(spark, tables_dir)
     corrected.run(feed, runs.where(~withdrawn))
 
-    rows = corrected.file_rows(feed, runs)
-    written = replay_current(folded_writes(rows, t.member_status()), few_files(runs)).select(*KEY, "status")
+    # A file changes only the keys that its records name, so no others are compared.
+    keys = snapshot(feed.join(runs.where(withdrawn), "batch_id", "left_semi").select(*KEY).distinct(), "withdrawn-keys")
+    state, rows = (df.join(keys, KEY, "left_semi") for df in (t.member_status(), corrected.file_rows(feed, runs)))
+    written = replay_current(folded_writes(rows, state), few_files(runs)).select(*KEY, "status")
     written = snapshot(written, "written-statuses")
-    kept = t.member_status().select(*KEY, "status").join(written.select(*KEY), KEY, "left_anti")
+    kept = state.select(*KEY, "status").join(written.select(*KEY), KEY, "left_anti")
     before = kept.unionByName(written).withColumnRenamed("status", "status_before")
-    after = corrected.store.read().select(
-        *[F.col(k).alias(f"after_{k}") for k in KEY], F.col("status").alias("status_after"), F.lit(True).alias("present")
-    )
-    same_key = F.col("platform_id").eqNullSafe(F.col("after_platform_id")) & F.col("sponsor_id").eqNullSafe(
-        F.col("after_sponsor_id")
-    )
+    after = corrected.store.read().join(keys, KEY, "left_semi")
+    after = after.select(*KEY, F.col("status").alias("status_after"), F.lit(True).alias("present"))
     return (
-        before.join(after, same_key, "left")
+        before.join(after, KEY, "left")
         .where(F.col("present").isNull() | ~F.col("status_before").eqNullSafe(F.col("status_after")))
         .select(*KEY, "status_before", "status_after", F.col("present").isNull().alias("removed"))
     )

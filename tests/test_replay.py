@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from statusflow.plans import replay as replay_plans
 from statusflow.plans.replay import (
     Replay,
     StepInterrupted,
@@ -186,3 +187,18 @@ def test_withdrawn_file_leaves_the_state_of_a_replay_without_it(spark, data_root
     want = {(*k, s, after.get(k), k not in after) for k, s in before.items() if k not in after or after[k] != s}
     got = [tuple(r) for r in withdraw_roster_file(spark, d).collect()]
     assert len(got) == len(want) and set(got) == want and want
+
+
+def test_withdrawal_compares_only_members_of_the_file(spark, data_root, tables, monkeypatch):
+    folded = []
+    fold = replay_plans.folded_writes
+    monkeypatch.setattr(replay_plans, "folded_writes", lambda rows, state: folded.append((rows, state)) or fold(rows, state))
+    runs, feed = tables.feed_runs(), tables.member_feed()
+    batch_id = most_terminating_file(feed, runs)
+    withdraw_roster_file(spark, f"{data_root}/sf0.001", batch_id)
+    event = runs.where(F.col("batch_id") == batch_id).first().process_event_id
+    files = runs.where(F.col("process_event_id") == event)
+    named = {tuple(r) for r in feed.join(files, "batch_id", "left_semi").select("platform_id", "sponsor_id").collect()}
+    for df in folded[-1]:
+        keys = {tuple(r) for r in df.select("platform_id", "sponsor_id").collect()}
+        assert keys and keys <= named
