@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from statusflow.llm import line_dedup
-from statusflow.llm.line_dedup import CHARS_PER_EDIT, MIN_CHARS, drop_repeated_lines
+from statusflow.llm.line_dedup import CHARS_PER_EDIT, MIN_CHARS, drop_repeated_lines, without_lone_keys
 
 
 def _distance(a, b, most):
@@ -59,3 +60,17 @@ def test_every_line_by_itself(spark):
     docs = spark.createDataFrame([(1, "yes\n\nno thanks"), (2, "well\nyes\n\nso")], "doc_id long, text string")
     assert [r.text for r in drop_repeated_lines(docs, min_chars=1).orderBy("doc_id").collect()] == ["yes\n\nno thanks", "well\n\nso"]
     assert drop_repeated_lines(docs.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("most_words, share", [(9, 0.2), (24, 0.12)])
+def test_keys_that_no_block_has_are_not_compared(spark, monkeypatch, most_words, share):
+    monkeypatch.setattr(line_dedup, "MOST_WORDS", most_words)
+    rows = spark.range(100_000).select("id", F.xxhash64("id").alias("key"))
+    kept = {r.id for r in without_lone_keys(rows, rows.filter("id < 5000").select("key")).collect()}
+    assert set(range(5000)) <= kept and len(kept) < 5000 + 95_000 * share
+
+
+def test_line_of_one_character_over_and_over(spark):
+    texts = {1: "x" * 20_000, 2: "x" * 19_500, 3: "x" * 15_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
